@@ -1,4 +1,4 @@
-"""Checking scorer answers against the three-part analysis schema, as Spark expressions.
+"""Checking scorer answers against the three-part analysis schema.
 
 An answer must be one JSON object holding ``innovativeness``, ``proactiveness`` and
 ``risk_taking``, each an object with ``score``, ``reason_description`` and ``present``.
@@ -9,12 +9,21 @@ Extra keys are ignored. The checks are lenient in the way a typed model loader i
 * ``reason_description``: any string, the empty string included;
 * ``present``: a boolean, the numbers 0 and 1, or one of the words below in any case.
 
-The JSON is parsed once into a VARIANT, so every check stays inside the JVM.
+``check_answer`` holds the rules for one answer; ``validate_responses`` applies it to a
+column through an Arrow-batched pandas UDF, one call per batch of answers. The UDF's
+output is a boundary the optimizer does not push filters through, which keeps plans that
+filter on ``valid`` small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+import json
+import math
+import re
+
+import pandas as pd
+from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 # The three dimensions and the column prefix each one gets in the flat result layout.
 DIMENSIONS = (("innovativeness", "innov"), ("proactiveness", "proact"), ("risk_taking", "risk"))
@@ -24,92 +33,112 @@ FIELDS = ("score", "reason_description", "present")
 TRUE_WORDS = ("true", "yes", "on", "y", "t", "1")
 FALSE_WORDS = ("false", "no", "off", "n", "f", "0")
 
-NUMERIC_TYPE = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
-NUMBER_TEXT = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$"
-
 VALUE_COLUMNS = tuple(f"{prefix}_{suffix}" for _, prefix in DIMENSIONS
                       for suffix in ("score", "reason", "present"))
 
+_NUMBER_TEXT = re.compile(r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$")
+_INVALID = object()
 
-def _type(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
+CHECK_SCHEMA = StructType(
+    [StructField("valid", BooleanType())]
+    + [StructField(c, IntegerType() if c.endswith("_score") else
+                   BooleanType() if c.endswith("_present") else StringType()) for c in VALUE_COLUMNS]
+    + [StructField("error", StringType()), StructField("error_kind", StringType())])
 
-def _is_numeric(v: Column) -> Column:
-    return _type(v).rlike(NUMERIC_TYPE)
 
+def _reject_constant(name):
+    raise ValueError(f"not a JSON number: {name}")
 
-def _whole_in_range(d: Column, low: int, high: int) -> Column:
-    return d.isNotNull() & (d == F.floor(d)) & (d >= low) & (d <= high)
 
+def _score(v):
+    if isinstance(v, bool):
+        return int(v)
+    if isinstance(v, int):
+        return v if 0 <= v <= 10 else _INVALID
+    if isinstance(v, float):
+        return int(v) if math.isfinite(v) and v.is_integer() and 0 <= v <= 10 else _INVALID
+    if isinstance(v, str) and _NUMBER_TEXT.match(v):
+        x = float(v)
+        return int(x) if x.is_integer() and 0 <= x <= 10 else _INVALID
+    return _INVALID
 
-def _score(v: Column) -> tuple[Column, Column]:
-    """(ok, value) for a score variant."""
-    t = _type(v)
-    as_double = F.try_variant_get(v, "$", "double")
-    as_string = F.try_variant_get(v, "$", "string")
-    text_double = F.when(as_string.rlike(NUMBER_TEXT), F.trim(as_string).try_cast("double"))
-    number = (F.when(_is_numeric(v), as_double)
-              .when(t == "STRING", text_double)
-              .when(t == "BOOLEAN", as_double))
-    ok = F.coalesce(_whole_in_range(number, 0, 10), F.lit(False))
-    return ok, F.when(ok, number.cast("int"))
 
+def _reason(v):
+    return v if isinstance(v, str) else _INVALID
 
-def _reason(v: Column) -> tuple[Column, Column]:
-    ok = F.coalesce(_type(v) == "STRING", F.lit(False))
-    return ok, F.when(ok, F.try_variant_get(v, "$", "string"))
 
-
-def _present(v: Column) -> tuple[Column, Column]:
-    t = _type(v)
-    as_double = F.try_variant_get(v, "$", "double")
-    word = F.lower(F.try_variant_get(v, "$", "string"))
-    flag = (F.when(t == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
-            .when(_is_numeric(v) & (as_double == 1), F.lit(True))
-            .when(_is_numeric(v) & (as_double == 0), F.lit(False))
-            .when((t == "STRING") & word.isin(*TRUE_WORDS), F.lit(True))
-            .when((t == "STRING") & word.isin(*FALSE_WORDS), F.lit(False)))
-    return flag.isNotNull(), flag
+def _present(v):
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (int, float)) and v in (0, 1):
+        return bool(v)
+    if isinstance(v, str):
+        word = v.lower()
+        if word in TRUE_WORDS:
+            return True
+        if word in FALSE_WORDS:
+            return False
+    return _INVALID
 
 
 _CHECKS = {"score": _score, "reason_description": _reason, "present": _present}
-
-
-def validate_response(response: Column) -> Column:
-    """A struct with ``valid``, ``error_kind``, ``error`` and the nine normalized values.
+_SHORT = {"score": "score", "reason_description": "reason", "present": "present"}
+
+
+def check_answer(text: str | None) -> dict:
+    """valid, the nine normalized values, error (first failing path) and error_kind."""
+    out = {c: None for c in VALUE_COLUMNS}
+    try:
+        doc = json.loads(text, parse_constant=_reject_constant) if text is not None else None
+    except (ValueError, RecursionError):
+        doc = None
+    if not isinstance(doc, dict):
+        return {"valid": False, **out, "error": "response", "error_kind": "not_json"}
+    first_error, any_missing = None, False
+    for dim, prefix in DIMENSIONS:
+        if dim not in doc:
+            any_missing = True
+            first_error = first_error or dim
+            continue
+        part = doc[dim]
+        if not isinstance(part, dict):
+            first_error = first_error or dim
+            continue
+        for fld in FIELDS:
+            if fld not in part:
+                any_missing = True
+                first_error = first_error or f"{dim}.{fld}"
+                continue
+            value = _CHECKS[fld](part[fld])
+            if value is _INVALID:
+                first_error = first_error or f"{dim}.{fld}"
+            else:
+                out[f"{prefix}_{_SHORT[fld]}"] = value
+    if first_error is not None:
+        return {"valid": False, **{c: None for c in VALUE_COLUMNS}, "error": first_error,
+                "error_kind": "missing_field" if any_missing else "bad_value"}
+    return {"valid": True, **out, "error": None, "error_kind": None}
+
+
+@F.pandas_udf(CHECK_SCHEMA)
+def _check_answers(texts: pd.Series) -> pd.DataFrame:
+    rows = [check_answer(t) for t in texts]
+    frame = pd.DataFrame(rows, columns=[f.name for f in CHECK_SCHEMA.fields])
+    for c in VALUE_COLUMNS:
+        if c.endswith("_score"):
+            frame[c] = frame[c].astype("Int32")
+        elif c.endswith("_present"):
+            frame[c] = frame[c].astype("boolean")
+    return frame
+
+
+def validate_responses(df: DataFrame, response: str = "response") -> DataFrame:
+    """``df`` plus ``valid``, the nine normalized values, ``error`` and ``error_kind``.
 
     ``error`` names the first failing path (``response`` when the text is not one JSON
     object); ``error_kind`` is ``not_json``, ``missing_field`` (some required key is
     absent) or ``bad_value``. Values are all null unless the answer is valid.
     """
-    doc = F.try_parse_json(response)
-    is_object = F.coalesce(_type(doc).startswith("OBJECT<"), F.lit(False))
-    failures = []   # (path, missing, bad) in checking order
-    values = {}
-    for dim, prefix in DIMENSIONS:
-        dim_v = F.try_variant_get(doc, f"$.{dim}", "variant")
-        dim_missing = dim_v.isNull()
-        dim_bad = ~dim_missing & ~_type(dim_v).startswith("OBJECT<")
-        failures.append((dim, dim_missing, dim_bad))
-        for fld in FIELDS:
-            fv = F.try_variant_get(doc, f"$.{dim}.{fld}", "variant")
-            ok, value = _CHECKS[fld](fv)
-            missing = ~dim_missing & ~dim_bad & fv.isNull()
-            bad = ~dim_missing & ~dim_bad & fv.isNotNull() & ~ok
-            failures.append((f"{dim}.{fld}", missing, bad))
-            short = {"score": "score", "reason_description": "reason", "present": "present"}[fld]
-            values[f"{prefix}_{short}"] = value
-    first_error = F.when(~is_object, F.lit("response"))
-    for path, missing, bad in failures:
-        first_error = first_error.when(missing | bad, F.lit(path))
-    any_missing = F.lit(False)
-    for _, missing, _ in failures:
-        any_missing = any_missing | missing
-    valid = first_error.isNull()
-    kind = (F.when(~is_object, F.lit("not_json"))
-            .when(any_missing, F.lit("missing_field"))
-            .when(~valid, F.lit("bad_value")))
-    fields = [valid.alias("valid"), kind.alias("error_kind"), first_error.alias("error")]
-    fields += [F.when(valid, values[c]).alias(c) for c in VALUE_COLUMNS]
-    return F.struct(*fields)
+    keep = [F.col(c) for c in df.columns]
+    checked = df.select(*keep, _check_answers(F.col(response)).alias("_v"))
+    return checked.select(*keep, "_v.valid", *[f"_v.{c}" for c in VALUE_COLUMNS], "_v.error", "_v.error_kind")

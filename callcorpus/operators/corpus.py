@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from callcorpus.functions.html import article_text
 from callcorpus.functions.paths import file_of, folder_of
 from callcorpus.functions.text import url_period
 from callcorpus.operators.links import explode_links, transcript_keys
 
-ARTICLE_SCHEMA = "found boolean, text string"
+ARTICLE_SCHEMA = StructType([StructField("found", BooleanType()), StructField("text", StringType())])
 
 
 @F.pandas_udf(ARTICLE_SCHEMA)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from callcorpus.functions.paths import file_of, folder_of
-from callcorpus.functions.validation import VALUE_COLUMNS, validate_response
+from callcorpus.functions.validation import VALUE_COLUMNS, validate_responses
 
 KEY = ["folder", "file"]
 RESULT_COLUMNS = ["folder", "file", *VALUE_COLUMNS]
@@ -72,9 +72,7 @@ def build_prompts(pending: DataFrame, rubric: str = DEFAULT_RUBRIC) -> DataFrame
 
 def validate_model_responses(responses: DataFrame) -> DataFrame:
     """One row per answer: response_id, path, valid, the nine values, error, error_kind."""
-    checked = responses.select("response_id", "path", validate_response(F.col("response")).alias("v"))
-    return checked.select("response_id", "path", "v.valid", *[f"v.{c}" for c in VALUE_COLUMNS],
-                          "v.error", "v.error_kind")
+    return validate_responses(responses.select("response_id", "path", "response")).drop("response")
 
 
 def flatten_analysis(validated: DataFrame) -> DataFrame:
@@ -145,8 +143,8 @@ def rescore_candidates(transcript_files: DataFrame, responses: DataFrame) -> Dat
 
 def response_rejects_by_model(responses: DataFrame) -> DataFrame:
     """model, error_kind, n: answers counted by model and validation outcome."""
-    checked = responses.select("model", validate_response(F.col("response")).alias("v"))
-    kind = F.coalesce(F.col("v.error_kind"), F.lit("valid"))
+    checked = validate_responses(responses.select("model", "response"))
+    kind = F.coalesce(F.col("error_kind"), F.lit("valid"))
     return checked.groupBy("model", kind.alias("error_kind")).agg(F.count("*").alias("n"))
 
 
