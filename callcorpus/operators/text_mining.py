@@ -61,12 +61,17 @@ def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
 # -- near duplicates --------------------------------------------------------------------
 
 def shingle_hashes(text_col: str = "text", k: int = SHINGLE_WORDS):
-    """Distinct 64-bit hashes of the k-word shingles of a text; null when it has fewer than k words."""
-    w = words(text_col)
-    n = F.size(w)
-    shingles = F.transform(F.sequence(F.lit(0), n - k),
-                           lambda i: F.xxhash64(F.concat_ws(" ", F.slice(w, i + 1, k))))
-    return F.when(n >= k, F.array_distinct(shingles))
+    """Distinct 64-bit hashes of the k-word shingles of a text; null when it has fewer than k words.
+
+    The word array is bound once per row (a one-element ``transform`` acts as a let), so
+    the per-position lambda reads it instead of splitting the text again.
+    """
+    def from_words(w):
+        n = F.size(w)
+        shingles = F.transform(F.sequence(F.lit(0), n - k),
+                               lambda i: F.xxhash64(F.concat_ws(" ", F.slice(w, i + 1, k))))
+        return F.when(n >= k, F.array_distinct(shingles))
+    return F.transform(F.array(words(text_col)), from_words)[0]
 
 
 def near_duplicate_transcripts(documents: DataFrame, threshold: float = 0.7, bands: int = 10,
