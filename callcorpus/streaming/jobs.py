@@ -4,8 +4,8 @@
   micro-batch runs the same incremental scoring as the batch job against one result
   table and ledger, so a key is scored once across batches, retries and restarts.
 * ``ingest_request_log_stream``: the request log is cleaned as it arrives. The first copy
-  of a request is kept; copies arriving within the de-duplication window are dropped,
-  with the keys remembered in checkpointed state until the watermark passes.
+  of a request is kept; copies arriving within the de-duplication window are dropped.
+  The emitted table is the de-duplication state, read back for recent days only.
 * ``quota_usage_stream``: running minute and day usage per (account, model) over the
   cleaned stream, with the batch replay as the step function and the window state kept
   in checkpointed streaming state. Requests older than a key's last applied request are
@@ -78,62 +78,67 @@ def score_transcripts_stream(spark: SparkSession, files_source: str, ledger: Dat
 
 # -- request log ------------------------------------------------------------------------------
 
-_SEEN_SCHEMA = StructType([StructField("first_ingested_us", LongType())])
-
-
 def _to_us(values: pd.Series, session_tz: str) -> np.ndarray:
     return qt._as_utc_micros(values, session_tz)
 
 
-def _first_copy(session_tz: str, window_us: int):
-    def keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if rows.empty:
-            return
-        rows = rows.sort_values(["ingested_at"], kind="stable")
-        first_us = int(_to_us(rows["ingested_at"].iloc[:1], session_tz)[0])
-        if state.exists:
-            return
-        state.update((first_us,))
-        state.setTimeoutTimestamp(first_us // 1000 + window_us // 1000)
-        yield rows.iloc[:1]
-    return keep_first
+def _already_written(spark: SparkSession, path: str, batch_id: int) -> bool:
+    try:
+        return spark.read.parquet(path).where(F.col("batch_id") == batch_id).limit(1).count() > 0
+    except Exception:
+        return False
 
 
 def ingest_request_log_stream(spark: SparkSession, log_source: str, catalog: DataFrame, root: str,
                               dedupe_window: str = "1 hour", max_files_per_trigger: int = 10) -> DataFrame:
     """Clean the request log as it arrives; returns the clean rows written so far.
 
-    Invalid rows go to ``root``/quarantine with their reason; clean first copies go to
-    ``root``/clean. Both queries keep checkpoints under ``root``.
+    Each micro-batch classifies rows, keeps the earliest-ingested copy of every valid
+    request in the batch, and drops requests already emitted within ``dedupe_window``
+    before them. The emitted table, partitioned by ingest day, is the de-duplication
+    state: only its recent days are read. A batch replayed after a failure finds its
+    rows already written (by batch id) and writes nothing. Invalid rows go to
+    ``root``/quarantine with their reason.
     """
     stream = file_stream(spark, log_source, LOG_SCHEMA, max_files_per_trigger)
     names = broadcast_if_small(catalog.select(F.col("name").alias("_m")))
-    judged = stream.join(names, F.col("model") == F.col("_m"), "left")
-    reason = (F.when(F.col("request_id").isNull() | F.col("account").isNull() | F.col("model").isNull()
-                     | F.col("ts").isNull() | F.col("ingested_at").isNull() | F.col("outcome").isNull(),
-                     F.lit("missing_field"))
-              .when(~F.col("outcome").isin(*qt.OUTCOMES), F.lit("unknown_outcome"))
-              .when(F.col("_m").isNull(), F.lit("unknown_model")))
-    judged = judged.withColumn("reason", reason).drop("_m")
-
-    quarantine = (judged.where(F.col("reason").isNotNull()).writeStream.format("parquet")
-                  .option("path", f"{root}/quarantine").option("checkpointLocation", f"{root}/checkpoint_quarantine")
-                  .trigger(availableNow=True).start())
-
-    window_us = int(pd.Timedelta(dedupe_window).total_seconds() * 1_000_000)
-    session_tz = spark.conf.get("spark.sql.session.timeZone")
-    valid = judged.where(F.col("reason").isNull()).drop("reason").withWatermark("ingested_at", dedupe_window)
-    firsts = valid.groupBy("request_id").applyInPandasWithState(
-        _first_copy(session_tz, window_us), LOG_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    clean = (firsts.writeStream.format("parquet").option("path", f"{root}/clean")
-             .option("checkpointLocation", f"{root}/checkpoint_clean").trigger(availableNow=True).start())
-    quarantine.awaitTermination()
-    clean.awaitTermination()
-    return spark.read.schema(LOG_SCHEMA).parquet(f"{root}/clean")
+    clean_path, quarantine_path = f"{root}/clean", f"{root}/quarantine"
+    window = F.expr(f"INTERVAL {dedupe_window}")
+    columns = [f.name for f in LOG_SCHEMA.fields]
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        if _already_written(spark, clean_path, batch_id) or _already_written(spark, quarantine_path, batch_id):
+            return
+        judged = batch.join(names, F.col("model") == F.col("_m"), "left")
+        reason = (F.when(F.col("request_id").isNull() | F.col("account").isNull() | F.col("model").isNull()
+                         | F.col("ts").isNull() | F.col("ingested_at").isNull() | F.col("outcome").isNull(),
+                         F.lit("missing_field"))
+                  .when(~F.col("outcome").isin(*qt.OUTCOMES), F.lit("unknown_outcome"))
+                  .when(F.col("_m").isNull(), F.lit("unknown_model")))
+        judged = judged.withColumn("reason", reason).drop("_m").withColumn("batch_id", F.lit(batch_id))
+        judged.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_path)
+        valid = judged.where(F.col("reason").isNull())
+        firsts = (valid.groupBy("request_id")
+                  .agg(F.min_by(F.struct(*columns), F.struct("ingested_at")).alias("r"))
+                  .select("r.*"))
+        earliest = valid.agg(F.min("ingested_at")).first()[0]
+        if earliest is None:
+            return
+        try:
+            recent = (spark.read.parquet(clean_path)
+                      .where(F.col("ingest_day") >= F.to_date(F.lit(earliest) - window - F.expr("INTERVAL 1 DAY")))
+                      .where(F.col("ingested_at") >= F.lit(earliest) - window)
+                      .select("request_id"))
+            firsts = firsts.join(recent, "request_id", "left_anti")
+        except Exception:
+            pass
+        (firsts.withColumn("batch_id", F.lit(batch_id)).withColumn("ingest_day", F.to_date("ingested_at"))
+         .write.mode("append").partitionBy("ingest_day").parquet(clean_path))
+
+    query = (stream.writeStream.foreachBatch(each_batch)
+             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(clean_path).select(*columns)
 
 
 # -- quota usage ------------------------------------------------------------------------------
