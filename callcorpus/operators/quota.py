@@ -38,13 +38,12 @@ def _catalog(catalog: DataFrame) -> DataFrame:
                                              "requests_per_day", "ranking", "entry_no"))
 
 
-def ingest_request_log(log: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(clean, quarantine, dropped_repeats) of the raw request log.
+def judge_request_log(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every raw row with ``reason`` (null when usable) and ``copy_no`` (1 = earliest ingested).
 
     A row is valid when its key fields are present, its outcome is known and its model is
-    in the catalog. Copies of one request_id that agree on everything but ingested_at
-    collapse to the earliest-ingested copy; requests with an invalid or disagreeing copy
-    are quarantined whole, each row with its reason.
+    in the catalog. Copies of one request_id that agree on everything but ingested_at are
+    one request; a request with an invalid or disagreeing copy has a reason on every row.
     """
     names = _catalog(catalog).select(F.col("model").alias("_m"))
     rows = log.select(*LOG_COLUMNS).join(names, F.col("model") == F.col("_m"), "left")
@@ -55,23 +54,35 @@ def ingest_request_log(log: DataFrame, catalog: DataFrame) -> tuple[DataFrame, D
               .when(F.col("_m").isNull(), F.lit("unknown_model")))
     rows = rows.withColumn("invalid_reason", reason).drop("_m")
     # Rows without a request_id cannot be grouped; they are invalid on their own.
-    no_id = rows.where(F.col("request_id").isNull()).select(*LOG_COLUMNS, F.col("invalid_reason").alias("reason"))
+    no_id = rows.where(F.col("request_id").isNull()).select(
+        *LOG_COLUMNS, F.col("invalid_reason").alias("reason"), F.lit(1).alias("copy_no"))
     with_id = rows.where(F.col("request_id").isNotNull())
     body = F.struct("account", "model", "ts", "outcome", "prompt_chars", "latency_ms")
     w = Window.partitionBy("request_id")
     judged = (with_id.withColumn("_any_invalid", F.max(F.col("invalid_reason").isNotNull()).over(w))
               .withColumn("_conflict", F.min(body).over(w) != F.max(body).over(w))
-              .withColumn("_first", F.row_number().over(w.orderBy("ingested_at"))))
+              .withColumn("copy_no", F.row_number().over(w.orderBy("ingested_at"))))
     final_reason = (F.when(F.col("invalid_reason").isNotNull(), F.col("invalid_reason"))
                     .when(F.col("_any_invalid"), F.lit("invalid_copy"))
                     .when(F.col("_conflict"), F.lit("conflicting_copies")))
-    judged = judged.withColumn("reason", final_reason)
-    clean = judged.where(F.col("reason").isNull() & (F.col("_first") == 1)).select(*LOG_COLUMNS)
-    quarantine = judged.where(F.col("reason").isNotNull()).select(*LOG_COLUMNS, "reason").unionByName(no_id)
-    repeats = judged.where(F.col("reason").isNull() & (F.col("_first") > 1)).select(*LOG_COLUMNS)
+    return judged.select(*LOG_COLUMNS, final_reason.alias("reason"), "copy_no").unionByName(no_id)
+
+
+def split_judged_log(judged: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(clean, quarantine, dropped_repeats) of judged rows."""
+    usable = F.col("reason").isNull()
+    clean = judged.where(usable & (F.col("copy_no") == 1)).select(*LOG_COLUMNS)
+    quarantine = judged.where(~usable).select(*LOG_COLUMNS, "reason")
+    repeats = judged.where(usable & (F.col("copy_no") > 1)).select(*LOG_COLUMNS)
     return clean, quarantine, repeats
 
 
+def ingest_request_log(log: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(clean, quarantine, dropped_repeats) of the raw request log; every raw row lands in
+    exactly one of them. Clean rows are the earliest-ingested copy of each usable request."""
+    return split_judged_log(judge_request_log(log, catalog))
+
+
 def _with_limits(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     return clean.join(_catalog(catalog), "model")
 

@@ -3,12 +3,44 @@ statistics, topic clusters and a cheap surrogate of the scoring model."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from callcorpus.functions.text import words
 from callcorpus.operators.analytics import text_digest
 
 SHINGLE_WORDS = 5
+MINHASH_SEED = 20240607
+
+
+def _minhash_params(n: int):
+    rng = np.random.default_rng(MINHASH_SEED)
+    a = rng.integers(1, 2**63, size=n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    b = rng.integers(0, 2**63, size=n, dtype=np.uint64)
+    return a, b
+
+
+def minhash_signature(n_hashes: int):
+    """A pandas UDF: array of 64-bit shingle hashes -> ``n_hashes`` MinHash values.
+
+    Each hash function is a random odd-multiplier affine map modulo 2**64, a bijection
+    on the already uniformly spread shingle hashes; a row's signature is computed as
+    one vectorised numpy operation.
+    """
+    a, b = _minhash_params(n_hashes)
+
+    @F.pandas_udf(ArrayType(LongType()))
+    def signature(hashes: pd.Series) -> pd.Series:
+        out = []
+        with np.errstate(over="ignore"):
+            for arr in hashes:
+                x = np.asarray(arr, dtype=np.int64).view(np.uint64)
+                mixed = a[:, None] * x[None, :] + b[:, None]
+                out.append((mixed.min(axis=1) >> np.uint64(1)).astype(np.int64))
+        return pd.Series(out)
+    return signature
 
 
 def one_document_per_key(documents: DataFrame) -> DataFrame:
@@ -93,14 +125,13 @@ def near_duplicate_transcripts(documents: DataFrame, threshold: float = 0.7, ban
     rep_docs = docs.join(reps.select(F.col("rep").alias("path")), "path", "left_semi").select("path", "sh")
 
     n_hashes = bands * rows_per_band
-    seeds = F.array(*[F.lit(s) for s in range(1, n_hashes + 1)])
-    sig = F.transform(seeds, lambda s: F.array_min(F.transform(F.col("sh"), lambda h: F.xxhash64(h, s))))
+    sig = minhash_signature(n_hashes)(F.col("sh"))
     band_keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                             lambda b: F.struct(b.alias("band"),
                                                F.xxhash64(F.slice(F.col("sig"), b * rows_per_band + 1,
                                                                   rows_per_band)).alias("bucket")))
-    buckets = (rep_docs.select("path", sig.alias("sig")).select("path", F.explode(band_keys).alias("b"))
-               .select("path", "b.band", "b.bucket"))
+    signed = rep_docs.select("path", sig.alias("sig"))
+    buckets = (signed.select("path", F.explode(band_keys).alias("b")).select("path", "b.band", "b.bucket"))
     a, b = buckets.alias("a"), buckets.alias("b")
     cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
                    & (F.col("a.path") < F.col("b.path")))

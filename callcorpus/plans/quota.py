@@ -38,9 +38,13 @@ def read_model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the log; write clean rows partitioned by UTC day, the quarantine and the repeat count."""
     t = Tables(spark, data_dir)
-    clean, quarantine, repeats = qt.ingest_request_log(t.request_log, t.model_catalog)
     out = new_run_dir(spark, "ingest_request_log")
-    clean.withColumn("day", utc_date("ts")).write.partitionBy("day").parquet(f"{out}/clean")
+    qt.judge_request_log(t.request_log, t.model_catalog).write.parquet(f"{out}/judged")
+    clean, quarantine, repeats = qt.split_judged_log(spark.read.parquet(f"{out}/judged"))
+    # Range-partitioning on (day, request_id) gives each task a contiguous run of days
+    # and splits a busy day over several tasks, so each day folder gets few files.
+    (clean.withColumn("day", utc_date("ts")).repartitionByRange("day", "request_id")
+     .write.partitionBy("day").parquet(f"{out}/clean"))
     quarantine.write.parquet(f"{out}/quarantine")
     repeats.agg(F.count("*").alias("dropped_repeats")).write.parquet(f"{out}/dropped_repeats")
     return spark.read.parquet(f"{out}/clean").select(*qt.LOG_COLUMNS)
