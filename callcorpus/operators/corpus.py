@@ -59,9 +59,10 @@ def link_urls(packed: DataFrame) -> DataFrame:
 
 def fetch_article_pages(urls: DataFrame, article_pages: DataFrame) -> DataFrame:
     """url, ok, html, error for every asked URL, from the fetch snapshot."""
-    good = (F.col("http_status") == 200) & F.col("html").isNotNull()
+    good = F.coalesce((F.col("http_status") == 200) & F.col("html").isNotNull(), F.lit(False))
     order = F.struct("fetched_at", "html")
     per_url = article_pages.groupBy("url").agg(
+        F.count("*").alias("n_rows"),
         F.max(good).alias("ok"),
         F.max_by(F.when(good, F.col("html")), F.when(good, order)).alias("good_html"),
         F.max_by(F.col("error"), order).alias("last_error"))
@@ -69,7 +70,7 @@ def fetch_article_pages(urls: DataFrame, article_pages: DataFrame) -> DataFrame:
     ok = F.coalesce(F.col("ok"), F.lit(False))
     return j.select("url", ok.alias("ok"), F.when(ok, F.col("good_html")).alias("html"),
                     F.when(ok, F.lit(None).cast("string"))
-                    .when(F.col("ok").isNull(), F.lit("not_fetched"))
+                    .when(F.col("n_rows").isNull(), F.lit("not_fetched"))
                     .otherwise(F.col("last_error")).alias("error"))
 
 

@@ -168,7 +168,7 @@ def quote_page_gaps(companies: DataFrame, quote_pages: DataFrame, packed: DataFr
     empty = packed.where(F.col("n_links") == 0).select("symbol", "exchange")
     empty = empty.withColumn("url", quote_url(F.col("symbol"), F.col("exchange"), site))
     fetched = quote_pages.groupBy("url").agg(
-        F.max((F.col("http_status") == 200) & F.col("html").isNotNull()).alias("usable"))
+        F.max(F.coalesce((F.col("http_status") == 200) & F.col("html").isNotNull(), F.lit(False))).alias("usable"))
     gated = page_links.groupBy("url").agg(F.max("has_gate").alias("has_gate"))
     j = empty.join(fetched, "url", "left").join(gated, "url", "left")
     reason = (F.when(is_blank("exchange"), F.lit("no_exchange"))

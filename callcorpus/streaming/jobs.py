@@ -90,7 +90,7 @@ def _already_written(spark: SparkSession, path: str, batch_id: int) -> bool:
 
 
 def ingest_request_log_stream(spark: SparkSession, log_source: str, catalog: DataFrame, root: str,
-                              dedupe_window: str = "1 hour", max_files_per_trigger: int = 10) -> DataFrame:
+                              dedupe_window: str = "1 hour", max_files_per_trigger: int = 100) -> DataFrame:
     """Clean the request log as it arrives; returns the clean rows written so far.
 
     Each micro-batch classifies rows, keeps the earliest-ingested copy of every valid
@@ -186,7 +186,7 @@ def _usage_step(session_tz: str):
 
 
 def quota_usage_stream(spark: SparkSession, clean_source: str, catalog: DataFrame, root: str,
-                       max_files_per_trigger: int = 10) -> DataFrame:
+                       max_files_per_trigger: int = 1000) -> DataFrame:
     """Running window usage per request from a stream of clean log rows; returns rows written."""
     stream = file_stream(spark, clean_source, LOG_SCHEMA, max_files_per_trigger)
     limits = broadcast_if_small(catalog.select(F.col("name").alias("model"), "requests_per_minute",

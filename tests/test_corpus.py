@@ -77,3 +77,10 @@ def test_fetch_article_pages(spark):
     ], "url string, fetched_at timestamp, http_status int, html string, error string")
     assert rows(cp.fetch_article_pages(urls, pages)) == [
         ("u1", True, "h1", None), ("u2", False, None, "not found"), ("u3", False, None, "not_fetched")]
+
+
+def test_fetch_row_without_status_is_a_failure_not_a_missing_page(spark):
+    urls = spark.createDataFrame([("u1",)], "url string")
+    pages = spark.createDataFrame([("u1", T, None, "<html>partial</html>", None)],
+                                  "url string, fetched_at timestamp, http_status int, html string, error string")
+    assert rows(cp.fetch_article_pages(urls, pages)) == [("u1", False, None, None)]
