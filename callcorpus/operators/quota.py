@@ -99,13 +99,32 @@ def _as_utc_micros(values: pd.Series, session_tz: str) -> np.ndarray:
     return values.dt.tz_convert("UTC").astype("datetime64[us, UTC]").astype("int64").to_numpy()
 
 
-def _replay_partition(batches: Iterator[pd.DataFrame], session_tz: str = "UTC") -> Iterator[pd.DataFrame]:
+KEY_ORDER = ("account", "model", "ts", "request_id")
+
+SUMMARY_SCHEMA = ("pid int, minute_start bigint, minute_used bigint, day_start bigint, day_used bigint")
+
+
+def _replay_partition(batches: Iterator[pd.DataFrame], session_tz: str = "UTC", entries: dict | None = None,
+                      summary: bool = False) -> Iterator[pd.DataFrame]:
+    """Replay one range partition, sorted by (account, model, ts, request_id).
+
+    ``entries`` maps a partition id to ((account, model), QuotaState): the state its first
+    key carries in from the partition before. With ``summary`` only the state after the
+    partition's last row is returned, and segments that cannot be the last are skipped.
+    """
+    entries = entries or {}
     states: dict[tuple, QuotaState] = {}
     last_key = None
+    pid = None
     codes = {"ok": OK, "error": ERROR, "exhausted": EXHAUSTED}
     for pdf in batches:
         if pdf.empty:
             continue
+        if pid is None:
+            pid = int(pdf["pid"].iat[0])
+            seed = entries.get(pid)
+            if seed is not None:
+                last_key, states = seed[0], {seed[0]: seed[1]}
         ts = _as_utc_micros(pdf["ts"], session_tz)
         outcome = pdf["outcome"].map(codes).fillna(ERROR).astype("int64").to_numpy()
         acct = pdf["account"].to_numpy()
@@ -113,8 +132,11 @@ def _replay_partition(batches: Iterator[pd.DataFrame], session_tz: str = "UTC")
         change = np.ones(len(pdf), dtype=bool)
         change[1:] = (acct[1:] != acct[:-1]) | (model[1:] != model[:-1])
         bounds = list(np.flatnonzero(change)) + [len(pdf)]
+        segments = list(zip(bounds[:-1], bounds[1:]))
+        if summary:
+            segments = segments[-1:]
         cols = {k: np.empty(len(pdf), dtype=np.int64) for k in ("ms", "mu", "ds", "du")}
-        for a, b in zip(bounds[:-1], bounds[1:]):
+        for a, b in segments:
             key = (acct[a], model[a])
             if key != last_key:
                 states = {}
@@ -124,6 +146,8 @@ def _replay_partition(batches: Iterator[pd.DataFrame], session_tz: str = "UTC")
             states[key] = new_state
             last_key = key
             cols["ms"][a:b], cols["mu"][a:b], cols["ds"][a:b], cols["du"][a:b] = ms, mu, ds, du
+        if summary:
+            continue
         out = pdf[["request_id", "account", "model", "ts", "outcome", "requests_per_minute", "requests_per_day"]].copy()
         out["minute_start"] = pd.to_datetime(cols["ms"], unit="us", utc=True)
         out["minute_used"] = cols["mu"].astype("int32")
@@ -131,20 +155,71 @@ def _replay_partition(batches: Iterator[pd.DataFrame], session_tz: str = "UTC")
         out["day_used"] = cols["du"].astype("int32")
         yield out[["request_id", "account", "model", "ts", "outcome", "minute_start", "minute_used",
                    "day_start", "day_used", "requests_per_minute", "requests_per_day"]]
+    if summary and pid is not None:
+        end = states[last_key]
+        yield pd.DataFrame({"pid": [pid], "minute_start": [end.minute_start], "minute_used": [end.minute_used],
+                            "day_start": [end.day_start], "day_used": [end.day_used]})
+
+
+def _entry_states(bounds: list, exits: dict) -> dict:
+    """Entry state of every partition whose first key continues the previous partition's last."""
+    entries = {}
+    for prev, cur in zip(bounds[:-1], bounds[1:]):
+        if prev.last_key == cur.first_key and prev.pid in exits:
+            entries[cur.pid] = (tuple(cur.first_key), exits[prev.pid])
+    return entries
 
 
-def quota_usage(clean: DataFrame, catalog: DataFrame) -> DataFrame:
+def quota_usage(clean: DataFrame, catalog: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every clean request with its key's minute and day window state right after it.
 
-    Rows are hash-partitioned by (account, model) and sorted by time inside each
-    partition, so each key is replayed as one ordered stream; the sort spills to disk
-    when a key is large. Also carries the key's two limits.
+    Rows are range-partitioned by (account, model, ts, request_id), so a key with many
+    requests is cut by time into several partitions instead of running in one task, and
+    checkpointed in that layout. The windows of a key are a chain, so a partition that
+    continues a key needs the state after the previous partition:
+
+    1. The first and last key of every partition come from a JVM aggregate.
+    2. Partitions whose last key runs on into the next report the state after their last
+       row (a Python pass over only those partitions). When that partition holds only the
+       one key, its end state depends on its own entry state, so those are replayed again
+       with the corrected entry until no entry changes. Chains started at different
+       points meet at a common window start and agree from there on, so this almost
+       always settles after one extra pass; at worst it takes one pass per partition of
+       the longest key.
+    3. Every partition is replayed once with its entry state.
+
+    The states passed between passes are one row per partition. Also carries the key's two
+    limits.
     """
+    from callcorpus.session import materialize
+    spark = clean.sparkSession
     rows = _with_limits(clean.select("request_id", "account", "model", "ts", "outcome"), catalog)
-    ordered = (rows.repartition("account", "model")
-               .sortWithinPartitions("account", "model", "ts", "request_id"))
-    session_tz = clean.sparkSession.conf.get("spark.sql.session.timeZone")
-    return ordered.mapInPandas(lambda it: _replay_partition(it, session_tz), USAGE_SCHEMA)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = materialize(rows.repartitionByRange(n, *KEY_ORDER).sortWithinPartitions(*KEY_ORDER))
+    ordered = ordered.withColumn("pid", F.spark_partition_id())
+    session_tz = spark.conf.get("spark.sql.session.timeZone")
+
+    def replayed(entries: dict, summary: bool, only=None) -> DataFrame:
+        src = ordered if only is None else ordered.where(F.col("pid").isin(sorted(only)))
+        return src.mapInPandas(lambda it: _replay_partition(it, session_tz, entries, summary),
+                               SUMMARY_SCHEMA if summary else USAGE_SCHEMA)
+
+    key = F.struct("account", "model")
+    bounds = sorted(ordered.groupBy("pid").agg(F.min(key).alias("first_key"), F.max(key).alias("last_key"))
+                    .collect(), key=lambda r: r.pid)
+    single = {b.pid for b in bounds if b.first_key == b.last_key}
+    handing_on = {prev.pid for prev, cur in zip(bounds[:-1], bounds[1:]) if prev.last_key == cur.first_key}
+    exits: dict = {}
+    used_entry: dict = {}
+    todo = handing_on
+    while todo:
+        entries = _entry_states(bounds, exits)
+        for r in replayed({p: entries[p] for p in todo if p in entries}, True, todo).collect():
+            exits[r.pid] = QuotaState(r.minute_start, r.minute_used, r.day_start, r.day_used)
+        used_entry.update({p: entries.get(p) for p in todo})
+        entries = _entry_states(bounds, exits)
+        todo = {p for p in handing_on & single if entries.get(p) != used_entry.get(p)}
+    return replayed(_entry_states(bounds, exits), False)
 
 
 def exhaustion_counts(clean: DataFrame) -> DataFrame:

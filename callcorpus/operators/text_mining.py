@@ -84,10 +84,8 @@ def duplicate_transcript_groups(documents: DataFrame, max_rounds: int = 50) -> D
 
 
 def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the session's shared checkpoint folder."""
-    from callcorpus.session import shared_dir
-    shared_dir(spark)
-    return df.checkpoint(eager=True)
+    from callcorpus.session import materialize
+    return materialize(df)
 
 
 # -- near duplicates --------------------------------------------------------------------

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -57,6 +57,16 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint in the session's shared checkpoint folder.
+
+    The result keeps the partitioning of ``df``, and a lost executor is recovered by
+    re-reading the checkpoint, not by recomputing the plan.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder that no earlier run used, under the shared folder, for one job run's outputs."""
     return f"{shared_dir(spark)}/callcorpus/{job}/{uuid.uuid4().hex}"

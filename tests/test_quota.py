@@ -154,3 +154,28 @@ def test_approximate_aggregates_are_within_bounds(spark, sf001):
             ranks = [i for i, v in enumerate(vals) if v == value]
             target = q * n
             assert ranks and min(abs(i - target) for i in ranks) <= 0.01 * n + 1
+
+
+def test_busy_key_split_over_many_partitions_matches_row_by_row(spark):
+    # One busy key spread over many range partitions, one key 12 hours apart (window chains
+    # from neighbouring rows never meet) and a few small keys.
+    rng = random.Random(11)
+    events, t = [], 0
+    for _ in range(300):
+        t += rng.choice([1, 30, 59, 60, 61, 3600, 43_200])
+        events.append(("busy", "m1", t, rng.choice(["ok", "ok", "error", "exhausted"])))
+    events += [("even", "m2", 43_200 * i, "ok") for i in range(60)]
+    events += [("a%d" % (i % 7), "m3", rng.randint(0, 300_000), rng.choice(["ok", "exhausted"])) for i in range(80)]
+    clean = log(spark, events)
+    codes = {"ok": 0, "error": 1, "exhausted": 2}
+    expected = {}
+    for key in {(a, m) for a, m, _, _ in events}:
+        mine = sorted((s, i, o) for i, (a, m, s, o) in enumerate(events) if (a, m) == key)
+        states = brute_force([s * 1_000_000 for s, _, _ in mine], [codes[o] for _, _, o in mine], 2, 25)
+        for (_, i, _), (ms, mu, ds, du) in zip(mine, states):
+            expected[i] = (ms // 1_000_000, mu, ds // 1_000_000, du)
+    for parts in (1, 5, 24):
+        got = {r.request_id: (int((r.minute_start - T0).total_seconds()), r.minute_used,
+                              int((r.day_start - T0).total_seconds()), r.day_used)
+               for r in qt.quota_usage(clean, catalog(spark), partitions=parts).collect()}
+        assert got == expected
