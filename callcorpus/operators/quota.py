@@ -39,14 +39,21 @@ def _catalog(catalog: DataFrame) -> DataFrame:
 
 
 def judge_request_log(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every raw row with ``reason`` (null when usable) and ``copy_no`` (1 = earliest ingested).
+    """Every raw row with ``reason`` (null when usable) and ``copy_no`` (1 for the earliest
+    ingested copy of its request_id, 2 for the others).
 
     A row is valid when its key fields are present, its outcome is known and its model is
     in the catalog. Copies of one request_id that agree on everything but ingested_at are
     one request; a request with an invalid or disagreeing copy has a reason on every row.
+
+    The per-request facts are a grouped aggregate, combined map-side before the shuffle,
+    and joined back to the rows; a request_id with very many copies is then one
+    aggregate row, and AQE splits the skewed side of the join. Rows are numbered at the
+    scan, so copies ingested at the same instant are told apart the same way on a rerun.
     """
     names = _catalog(catalog).select(F.col("model").alias("_m"))
-    rows = log.select(*LOG_COLUMNS).join(names, F.col("model") == F.col("_m"), "left")
+    rows = (log.select(*LOG_COLUMNS).withColumn("_row", F.monotonically_increasing_id())
+            .join(names, F.col("model") == F.col("_m"), "left"))
     reason = (F.when(F.col("request_id").isNull() | F.col("account").isNull() | F.col("model").isNull()
                      | F.col("ts").isNull() | F.col("ingested_at").isNull() | F.col("outcome").isNull(),
                      F.lit("missing_field"))
@@ -58,14 +65,16 @@ def judge_request_log(log: DataFrame, catalog: DataFrame) -> DataFrame:
         *LOG_COLUMNS, F.col("invalid_reason").alias("reason"), F.lit(1).alias("copy_no"))
     with_id = rows.where(F.col("request_id").isNotNull())
     body = F.struct("account", "model", "ts", "outcome", "prompt_chars", "latency_ms")
-    w = Window.partitionBy("request_id")
-    judged = (with_id.withColumn("_any_invalid", F.max(F.col("invalid_reason").isNotNull()).over(w))
-              .withColumn("_conflict", F.min(body).over(w) != F.max(body).over(w))
-              .withColumn("copy_no", F.row_number().over(w.orderBy("ingested_at"))))
+    per_request = with_id.groupBy("request_id").agg(
+        F.max(F.col("invalid_reason").isNotNull()).alias("_any_invalid"),
+        (F.min(body) != F.max(body)).alias("_conflict"),
+        F.min(F.struct("ingested_at", "_row"))["_row"].alias("_first"))
+    judged = with_id.join(per_request, "request_id")
     final_reason = (F.when(F.col("invalid_reason").isNotNull(), F.col("invalid_reason"))
                     .when(F.col("_any_invalid"), F.lit("invalid_copy"))
                     .when(F.col("_conflict"), F.lit("conflicting_copies")))
-    return judged.select(*LOG_COLUMNS, final_reason.alias("reason"), "copy_no").unionByName(no_id)
+    copy_no = F.when(F.col("_row") == F.col("_first"), F.lit(1)).otherwise(F.lit(2))
+    return judged.select(*LOG_COLUMNS, final_reason.alias("reason"), copy_no.alias("copy_no")).unionByName(no_id)
 
 
 def split_judged_log(judged: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
