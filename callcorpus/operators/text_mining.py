@@ -192,10 +192,12 @@ def transcript_topic_clusters(documents: DataFrame, k: int = 8, vocab_size: int
     """path, folder, file, cluster, cluster_terms: k-means over normalised TF-IDF vectors.
 
     cluster_terms names a cluster by the heaviest terms of its centre, so themes can be
-    read and compared with scores.
+    read and compared with scores. The word arrays are checkpointed once: the vocabulary,
+    the document frequencies and the clustering each pass over them.
     """
     from pyspark.ml.clustering import KMeans
     docs = one_document_per_key(documents).select("path", "folder", "file", words("text").alias("words"))
+    docs = _materialize(documents.sparkSession, docs)
     stages, Pipeline = _tfidf_pipeline(vocab_size, min_df)
     model = Pipeline(stages=stages + [KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")]).fit(docs)
     vocab = model.stages[0].vocabulary
