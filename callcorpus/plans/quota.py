@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from callcorpus.operators import quota as qt
 from callcorpus.functions.text import utc_date
-from callcorpus.session import new_run_dir
+from callcorpus.session import materialize, new_run_dir
 from callcorpus.sources.tables import Tables
 
 
-def _clean(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _clean(spark: SparkSession, data_dir: str, reused: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The clean log and the catalog. ``reused``: the job reads the clean log several times
+    (the time of the last request, the replay, the account list), so it is checkpointed once
+    instead of being judged again from the raw log each time."""
     t = Tables(spark, data_dir)
     clean, _, _ = qt.ingest_request_log(t.request_log, t.model_catalog)
-    return clean, t.model_catalog
+    return (materialize(clean) if reused else clean), t.model_catalog
 
 
 def latest_request_time(clean: DataFrame) -> datetime | None:
@@ -60,23 +63,23 @@ def exhaustion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quota_headroom(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    clean, catalog = _clean(spark, data_dir)
+    clean, catalog = _clean(spark, data_dir, reused=True)
     return qt.quota_headroom(clean, catalog, _as_of(clean, as_of)).drop("ranking", "entry_no")
 
 
 def rank_models(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    clean, catalog = _clean(spark, data_dir)
+    clean, catalog = _clean(spark, data_dir, reused=True)
     return qt.rank_models(clean, catalog, _as_of(clean, as_of))
 
 
 def fallback_model(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    clean, catalog = _clean(spark, data_dir)
+    clean, catalog = _clean(spark, data_dir, reused=True)
     return qt.fallback_model(clean, catalog, _as_of(clean, as_of))
 
 
 def select_scoring_model(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     t = Tables(spark, data_dir)
-    clean, catalog = _clean(spark, data_dir)
+    clean, catalog = _clean(spark, data_dir, reused=True)
     ranked = qt.rank_models(clean, catalog, _as_of(clean, as_of))
     accounts = t.request_log.where(F.col("account").isNotNull()).select("account")
     return qt.select_scoring_model(accounts, ranked)
