@@ -94,30 +94,36 @@ def shingle_hashes(text_col: str = "text", k: int = SHINGLE_WORDS):
     """Distinct 64-bit hashes of the k-word shingles of a text; null when it has fewer than k words.
 
     The word array is bound once per row (a one-element ``transform`` acts as a let), so
-    the per-position lambda reads it instead of splitting the text again.
+    the per-position lambda reads it instead of splitting the text again. A shingle's hash
+    chains the hashes of its k words in order, read by position, so no slice or joined
+    string is built per position.
     """
     def from_words(w):
         n = F.size(w)
-        shingles = F.transform(F.sequence(F.lit(0), n - k),
-                               lambda i: F.xxhash64(F.concat_ws(" ", F.slice(w, i + 1, k))))
+        shingles = F.transform(F.sequence(F.lit(1), n - k + 1),
+                               lambda i: F.xxhash64(*[F.element_at(w, i + j) for j in range(k)]))
         return F.when(n >= k, F.array_distinct(shingles))
     return F.transform(F.array(words(text_col)), from_words)[0]
 
 
 def near_duplicate_transcripts(documents: DataFrame, threshold: float = 0.7, bands: int = 10,
-                               rows_per_band: int = 4) -> DataFrame:
+                               rows_per_band: int = 4, agreement: float = 0.6) -> DataFrame:
     """path_a, path_b, similarity for document pairs whose shingle sets have Jaccard >= threshold.
 
     MinHash signatures (bands x rows_per_band values) are cut into bands; documents sharing
-    any band become candidates, and each candidate's Jaccard similarity is then computed
-    exactly from the two shingle-hash sets. With 10 bands of 4 rows a pair at 0.8 is a
-    candidate with probability 0.995. Texts that are exactly equal are collapsed first
-    and their pairs added back at similarity 1.
+    any band become candidates. Candidates whose signatures agree on fewer than
+    ``agreement`` of their positions are dropped (a pair at 0.8 is dropped this way with
+    probability below 0.001 at 40 values), so only the small signatures travel with every
+    candidate. The rest get their Jaccard similarity computed exactly from the two
+    shingle-hash sets. With 10 bands of 4 rows a pair at 0.8 is a candidate with
+    probability 0.995. Texts that are exactly equal are collapsed first and their pairs
+    added back at similarity 1.
     """
+    spark = documents.sparkSession
     docs = one_document_per_key(documents).select("path", "text")
     docs = docs.select("path", text_digest().alias("digest"), shingle_hashes().alias("sh"))
     docs = docs.where(F.col("sh").isNotNull())
-    docs = _materialize(documents.sparkSession, docs)
+    docs = _materialize(spark, docs)
     reps = docs.groupBy("digest").agg(F.min("path").alias("rep"))
     members = docs.join(reps, "digest").select("digest", "path", "rep")
     rep_docs = docs.join(reps.select(F.col("rep").alias("path")), "path", "left_semi").select("path", "sh")
@@ -128,16 +134,21 @@ def near_duplicate_transcripts(documents: DataFrame, threshold: float = 0.7, ban
                             lambda b: F.struct(b.alias("band"),
                                                F.xxhash64(F.slice(F.col("sig"), b * rows_per_band + 1,
                                                                   rows_per_band)).alias("bucket")))
-    signed = rep_docs.select("path", sig.alias("sig"))
+    signed = _materialize(spark, rep_docs.select("path", sig.alias("sig")))
     buckets = (signed.select("path", F.explode(band_keys).alias("b")).select("path", "b.band", "b.bucket"))
     a, b = buckets.alias("a"), buckets.alias("b")
     cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
                    & (F.col("a.path") < F.col("b.path")))
             .select(F.col("a.path").alias("ra"), F.col("b.path").alias("rb")).distinct())
+    ga, gb = signed.alias("ga"), signed.alias("gb")
+    agree = F.aggregate(F.zip_with("ga.sig", "gb.sig", lambda x, y: (x == y).cast("int")), F.lit(0),
+                        lambda acc, v: acc + v)
+    likely = (cand.join(ga, F.col("ra") == F.col("ga.path")).join(gb, F.col("rb") == F.col("gb.path"))
+              .where(agree >= F.lit(int(np.ceil(agreement * n_hashes)))).select("ra", "rb"))
     sa, sb = rep_docs.alias("sa"), rep_docs.alias("sb")
-    scored = (cand.join(sa, F.col("ra") == F.col("sa.path")).join(sb, F.col("rb") == F.col("sb.path"))
-              .select("ra", "rb", (F.size(F.array_intersect("sa.sh", "sb.sh"))
-                                   / F.size(F.array_union("sa.sh", "sb.sh"))).alias("similarity"))
+    inter = F.size(F.array_intersect("sa.sh", "sb.sh"))
+    scored = (likely.join(sa, F.col("ra") == F.col("sa.path")).join(sb, F.col("rb") == F.col("sb.path"))
+              .select("ra", "rb", (inter / (F.size("sa.sh") + F.size("sb.sh") - inter)).alias("similarity"))
               .where(F.col("similarity") >= threshold))
     ma, mb = members.alias("ma"), members.alias("mb")
     across = (scored.join(ma, F.col("ra") == F.col("ma.rep")).join(mb, F.col("rb") == F.col("mb.rep"))
