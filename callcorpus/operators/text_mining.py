@@ -228,10 +228,12 @@ def score_surrogate_model(documents: DataFrame, scores: DataFrame, targets: Data
     """path, folder, file and predicted innov/proact/risk scores for the target documents.
 
     A ridge regression per dimension over TF-IDF features, trained on documents that
-    already have scores (joined by folder and file).
+    already have scores (joined by folder and file). The word arrays are checkpointed
+    once, since the vocabulary, the document frequencies and both feature passes read them.
     """
     from pyspark.ml.regression import LinearRegression
     docs = one_document_per_key(documents).select("path", "folder", "file", words("text").alias("words"))
+    docs = _materialize(documents.sparkSession, docs)
     train = docs.join(scores.select("folder", "file", "innov_score", "proact_score", "risk_score"),
                       ["folder", "file"])
     stages, Pipeline = _tfidf_pipeline(vocab_size, min_df)
