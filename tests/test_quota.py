@@ -179,3 +179,8 @@ def test_busy_key_split_over_many_partitions_matches_row_by_row(spark):
                               int((r.day_start - T0).total_seconds()), r.day_used)
                for r in qt.quota_usage(clean, catalog(spark), partitions=parts).collect()}
         assert got == expected
+
+
+def test_replay_of_an_empty_log_is_empty(spark):
+    clean = log(spark, [("a", "m1", 0, "ok")]).limit(0)
+    assert qt.quota_usage(clean, catalog(spark)).count() == 0
