@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,6 +69,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and return the written table.
+
+    Cuts the lineage like a checkpoint, but each row is computed only once, later reads
+    take only the columns they need, and a lost executor re-reads the files.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder that no earlier run used, under the shared folder, for one job run's outputs."""
     return f"{shared_dir(spark)}/callcorpus/{job}/{uuid.uuid4().hex}"
@@ -75,22 +88,19 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the session's Python workers.
 
-    Zips the installed package once per session into the shared folder and adds it with
-    ``addPyFile``. Not needed when the package is installed on every executor.
+    Zips the package into a temporary file of the driver, once per session, and hands it to
+    ``addPyFile``, which sends it to the executors. Not needed when the package is installed
+    on every executor.
     """
-    import os
-    import zipfile
-
     if spark.conf.get("callcorpus.shipped", "false") == "true":
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{shared_dir(spark)}/callcorpus-package-{uuid.uuid4().hex}.zip"
-    local_target = target[len("file:"):] if target.startswith("file:") else target
-    with zipfile.ZipFile(local_target, "w") as zf:
+    target = os.path.join(tempfile.mkdtemp(prefix="callcorpus-"), "callcorpus-package.zip")
+    with zipfile.ZipFile(target, "w") as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(local_target)
+    spark.sparkContext.addPyFile(os.path.realpath(target))
     spark.conf.set("callcorpus.shipped", "true")
