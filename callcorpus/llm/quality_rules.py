@@ -83,7 +83,7 @@ RULES = (
 
 
 def rank_rules(documents: DataFrame, rules: tuple[Rule, ...] = RULES, sample: int = SAMPLE_DOCUMENTS) -> tuple[Rule, ...]:
-    """The rules by rejections per second, most first, measured on ``sample`` documents.
+    """The rules by rejections per second, most first, measured on about ``sample`` documents.
 
     The sample only sets the order. Whatever the order, a document is kept if no rule rejects it.
     """
@@ -95,7 +95,7 @@ def rank_rules(documents: DataFrame, rules: tuple[Rule, ...] = RULES, sample: in
                 n = sum(rule.rejects(Text(t)) for t in texts)
                 yield pa.RecordBatch.from_pydict({"rule": [i], "seconds": [time.thread_time() - began], "rejected": [n]})
 
-    some = documents.select("text").orderBy(F.xxhash64("doc_id")).limit(sample)
+    some = documents.select("text").sample(min(1.0, sample / max(1, documents.count())), 5)
     measured = some.mapInArrow(measure, "rule long, seconds double, rejected long").groupBy("rule").agg(
         (F.sum("rejected") / (F.sum("seconds") + 1e-6)).alias("gain")).collect()
     gain = {row["rule"]: row["gain"] for row in measured}
