@@ -91,7 +91,8 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int = 3, min_chars:
     for number in range(len(cuts) + 1):
         runs.add(lines.where(F.col("batch") == number))
 
-    dropped = (lines.join(runs.repeated(), KEY).where("doc_id < last").groupBy("doc_id")
+    # Written first, so that the join below can split the partition of a very common line.
+    dropped = (lines.join(store(runs.repeated(), "repeated-lines"), KEY).where("doc_id < last").groupBy("doc_id")
                .agg(F.collect_list("at").alias("__dropped")))
 
     def kept(line):
