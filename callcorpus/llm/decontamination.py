@@ -83,9 +83,12 @@ class ItemIndex:
         order = np.argsort(grams, kind="stable")
         self.grams, self.owner, self.place = grams[order], owner[order], place[order]
         self.repetitions = self._repetitions(recall)
-        self.keys = []
+        self.keys, together = [], np.concatenate(self.items)
         for r in range(self.repetitions):
-            keys = np.concatenate([embedding_keys(x, np.zeros(1, np.int64), len(x), len(x), r) for x in self.items])
+            keys = np.zeros(len(self.items), np.uint64)
+            for size in np.unique(self.sizes):
+                of = np.flatnonzero(self.sizes == size)
+                keys[of] = embedding_keys(together, flat[of], flat[of + 1], int(size), r)
             order = np.argsort(keys, kind="stable")
             self.keys.append((keys[order], order))
 
@@ -120,6 +123,10 @@ class ItemIndex:
         hit = np.flatnonzero(self.grams[np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)] == grams)
         found, entry = self._ranges(self.grams, grams[hit])
         gram, owner = hit[found], self.owner[entry]
+        # An edit spoils at most GRAM grams, so a copy keeps at least this many of the item's.
+        _, pair, times = np.unique(text[gram] * len(self.items) + owner, return_inverse=True, return_counts=True)
+        enough = times[pair] >= self.sizes[owner] - GRAM + 1 - GRAM * allowed_edits(self.sizes[owner])
+        gram, owner, entry = gram[enough], owner[enough], entry[enough]
         start = gram - gram_first[text[gram]] - self.place[entry]
         # An edited copy may be shifted against the item by as many words as there are edits.
         size = self.sizes[owner]
@@ -158,7 +165,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, recall: float
     passage is at most a fifth of the item's words in edits away (none for items under six
     words). Items of one or two words prove nothing and are never found.
 
-    Such a passage shares three words in a row with the item. Around these places, windows of the
+    Such a passage shares many runs of three words with the item. Around these places, windows of the
     item's size are embedded by random walks that turn edits into differing positions; hashes of
     a few sampled positions, repeated until ``recall`` is reached, give the candidates, whose
     edit distance is then computed exactly. Tasks carry at most ``items_per_pass`` items; larger
@@ -171,7 +178,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, recall: float
         index = ItemIndex(items.column("item_id").to_pylist(), items.column("text").combine_chunks(), recall)
 
         def search(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
-            for docs in small_slices(batches):
+            for docs in small_slices(batches, limit=4 << 20):
                 words, first = word_hashes(docs.column("text"))
                 if index.ids and len(words) >= GRAM:
                     rows = [(docs.column("doc_id")[t].as_py(), index.ids[i], at, edits)

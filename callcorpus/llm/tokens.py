@@ -9,7 +9,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 400_000  # words a worker remembers before it starts afresh
+CACHED_WORDS = 1_000_000  # words a worker remembers before it starts afresh
 _UNIT = re.compile(r"\s*\S+|\s+").findall
 _UNSURE = re.compile("[\x1c-\x1f]").search  # white space to Python, not to the tokenizers
 
@@ -39,9 +39,10 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}
         self.bar = "\n" if self._ids("\n").size == 1 else " | "
         self.bar_id = self._ids(self.bar)[0]
+        self.units = _UNIT if self._ids(" ").size else str.split  # some vocabularies drop white space
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def _learn(self, words: set[str]) -> None:
         mark = self.bar.strip() or self.bar
@@ -51,14 +52,15 @@ class WordTokenizer:
         for at in range(0, len(plain), 1000):
             some = plain[at:at + 1000]
             ids = self._ids(self.bar.join(some))
-            parts = np.split(ids, np.flatnonzero(ids == self.bar_id))
-            if len(parts) != len(some):
+            bars = (4 * np.flatnonzero(ids == self.bar_id)).tolist()
+            if len(bars) != len(some) - 1:
                 raise ValueError("the vocabulary joins words across white space")
-            self.known.update((w, p[i > 0:].tobytes()) for i, (w, p) in enumerate(zip(some, parts)))
+            flat = ids.tobytes()
+            self.known.update((w, flat[i:j]) for w, i, j in zip(some, [0, *(b + 4 for b in bars)], [*bars, len(flat)]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        units = [[t] if _UNSURE(t) else _UNIT(t) for t in texts]
+        units = [[t] if _UNSURE(t) else self.units(t) for t in texts]
         new = {u for each in units for u in each if u not in self.known}
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
