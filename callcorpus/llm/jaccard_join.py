@@ -108,7 +108,8 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80,
         F.col("node").alias("doc_id"), "cluster", F.ceil(F.col("size") / block).cast("int").alias("blocks"),
         F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / block)).cast("int").alias("block"),
         (F.pmod(F.xxhash64("node", F.lit(1)), F.col("size")) < SHARED_DOCUMENTS).alias("everywhere")), "jaccard-clusters")
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    # Joined by shuffle at every size: the clustered documents grow with the input.
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).hint("merge")
     units = max(1, dealt.count() // block)
 
     def compare(members: DataFrame) -> DataFrame:

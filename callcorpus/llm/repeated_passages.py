@@ -134,7 +134,7 @@ def find_repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:
 
     spans = regions.select("a", "a_first", "a_last").union(regions.select("b", "b_first", "b_last")).toDF("doc_id", "first", "last")
     spans = spans.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    cut = store(spans.join(documents.select("doc_id", "text"), "doc_id").mapInArrow(
+    cut = store(spans.join(documents.select("doc_id", "text").hint("merge"), "doc_id").mapInArrow(
         _cut, "doc_id long, first long, last long, shingles array<long>"), "passage-shingles")
     side = lambda name: cut.toDF(name, f"{name}_first", f"{name}_last", f"{name}_shingles")
     both = regions.join(side("a"), ["a", "a_first", "a_last"]).join(side("b"), ["b", "b_first", "b_last"])

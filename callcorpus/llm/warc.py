@@ -99,7 +99,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:
                     out.write(compress(page_record(r["page_id"], r["url"], (r["html"] or "").encode(), r["refers_to"], date)))
         yield pa.RecordBatch.from_pydict({"path": [path]})
 
-    return store(pages.join(repeated_pages(pages), "page_id", "left").mapInArrow(write, "path string"), "archives")
+    return store(pages.join(repeated_pages(pages).hint("merge"), "page_id", "left").mapInArrow(write, "path string"), "archives")
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
