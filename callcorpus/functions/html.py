@@ -29,6 +29,10 @@ SCOPE_BOUNDARIES = frozenset("html table td th caption marquee object applet tem
 # Formatting elements: their stray end tags never close a block opened inside them.
 FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 
+# Elements that the end tag of any other element cannot close.
+SPECIAL = CLOSES_P | SCOPE_BOUNDARIES | frozenset("body colgroup head iframe noscript p script select style tbody tfoot "
+                                                  "textarea thead title tr".split())
+
 RAW_TEXT = frozenset(("script", "style"))
 
 # Elements whose start closes an open element of the same group.
@@ -141,7 +145,7 @@ class _TreeReader(HTMLParser):
         if tag in ("body", "html"):
             return
         i = self._find_open({tag})
-        if i < 0:
+        if i < 0 or tag not in SPECIAL and any(e.tag in SPECIAL for e in self.stack[i + 1:]):
             return
         self._flush()
         self._pop_to(i)

@@ -20,7 +20,3 @@ def file_of(path: Column | str) -> Column:
     """Last path segment."""
     return F.try_element_at(path_parts(path), F.lit(-1))
 
-
-def with_key(df, path: str = "path", folder: str = "folder", file: str = "file"):
-    """Add the (folder, file) key of a path column."""
-    return df.withColumn(folder, folder_of(path)).withColumn(file, file_of(path))

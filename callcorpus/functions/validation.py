@@ -50,6 +50,9 @@ def _reject_constant(name):
     raise ValueError(f"not a JSON number: {name}")
 
 
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
 def _score(v):
     if isinstance(v, bool):
         return int(v)
@@ -64,7 +67,8 @@ def _score(v):
 
 
 def _reason(v):
-    return v if isinstance(v, str) else _INVALID
+    """Half of a surrogate pair, as in answers cut off inside an emoji, becomes U+FFFD."""
+    return _LONE_SURROGATE.sub("\ufffd", v) if isinstance(v, str) else _INVALID
 
 
 def _present(v):

@@ -18,7 +18,7 @@ ARTICLE_SCHEMA = StructType([StructField("found", BooleanType()), StructField("t
 def _article_body(html: pd.Series) -> pd.DataFrame:
     found, text = [], []
     for page in html:
-        f, t = article_text(page)
+        f, t = article_text(page) if page is not None else (False, None)
         found.append(f)
         text.append(t)
     return pd.DataFrame({"found": found, "text": text})
@@ -40,7 +40,7 @@ def extract_article_text(article_pages: DataFrame) -> DataFrame:
     """
     latest = latest_pages(article_pages)
     fetched = (F.col("http_status") == 200) & F.col("html").isNotNull()
-    parsed = latest.select("url", F.when(fetched, _article_body(F.col("html"))).alias("b"),
+    parsed = latest.select("url", _article_body(F.when(fetched, F.col("html"))).alias("b"),
                            F.coalesce(fetched, F.lit(False)).alias("fetched"))
     status = (F.when(~F.col("fetched"), F.lit("fetch_failed"))
               .when(~F.col("b.found"), F.lit("no_body"))
@@ -61,7 +61,7 @@ def fetch_article_pages(urls: DataFrame, article_pages: DataFrame) -> DataFrame:
     """url, ok, html, error for every asked URL, from the fetch snapshot."""
     good = F.coalesce((F.col("http_status") == 200) & F.col("html").isNotNull(), F.lit(False))
     order = F.struct("fetched_at", "html")
-    per_url = article_pages.groupBy("url").agg(
+    per_url = article_pages.join(urls.select("url"), "url", "left_semi").groupBy("url").agg(
         F.count("*").alias("n_rows"),
         F.max(good).alias("ok"),
         F.max_by(F.when(good, F.col("html")), F.when(good, order)).alias("good_html"),
@@ -76,6 +76,7 @@ def fetch_article_pages(urls: DataFrame, article_pages: DataFrame) -> DataFrame:
 
 def fetch_failure_report(urls: DataFrame, article_pages: DataFrame, texts: DataFrame | None = None) -> DataFrame:
     """outcome, n_urls: asked URLs classed by their latest fetch."""
+    article_pages = article_pages.join(urls.select("url"), "url", "left_semi")
     if texts is None:
         texts = extract_article_text(article_pages)
     latest = latest_pages(article_pages).select("url", "http_status")
@@ -101,6 +102,12 @@ def pending_downloads(keys: DataFrame, stored: DataFrame) -> DataFrame:
     return keys.join(s, ["symbol", "period"], "left_anti").select("symbol", "url", "pos", "period")
 
 
+def pages_of_pending(packed: DataFrame, article_pages: DataFrame, stored: DataFrame) -> DataFrame:
+    """The fetched pages that a corpus build still needs: those of links whose key isn't stored."""
+    pending = pending_downloads(transcript_keys(explode_links(packed)), stored)
+    return article_pages.join(pending.select("url").distinct(), "url", "left_semi")
+
+
 def one_transcript_per_period(keys: DataFrame, texts: DataFrame) -> DataFrame:
     """symbol, period, url, pos, text: per key, the ok link with the greatest pos, ties by smaller url.
 

@@ -40,7 +40,7 @@ def score_with_model(prompts: DataFrame, scorer_factory: Callable[[], Callable[[
                     answer = client(rec["prompt"], context)
                     outcome, error = "ok", None
                 except Exception as exc:
-                    answer, outcome, error = None, "error", f"{type(exc).__name__}: {exc}"[:1000]
+                    answer, outcome, error = None, "error", f"{type(exc).__name__}: {exc}"
                 latency = int((time.monotonic() - t0) * 1000)
                 out.append((rec["path"], rec["folder"], rec["file"], model, rec["prompt_chars"], started,
                             latency if outcome == "ok" else None, outcome, answer, error))

@@ -101,19 +101,12 @@ USAGE_SCHEMA = ("request_id bigint, account string, model string, ts timestamp,
                 "requests_per_minute int, requests_per_day int")
 
 
-def _as_utc_micros(values: pd.Series, session_tz: str) -> np.ndarray:
-    """Arrow hands timestamps over as wall-clock times of the session time zone."""
-    if values.dt.tz is None:
-        values = values.dt.tz_localize(session_tz)
-    return values.dt.tz_convert("UTC").astype("datetime64[us, UTC]").astype("int64").to_numpy()
-
-
 KEY_ORDER = ("account", "model", "ts", "request_id")
 
 SUMMARY_SCHEMA = ("pid int, minute_start bigint, minute_used bigint, day_start bigint, day_used bigint")
 
 
-def _replay_partition(batches: Iterator[pd.DataFrame], session_tz: str = "UTC", entries: dict | None = None,
+def _replay_partition(batches: Iterator[pd.DataFrame], entries: dict | None = None,
                       summary: bool = False) -> Iterator[pd.DataFrame]:
     """Replay one range partition, sorted by (account, model, ts, request_id).
 
@@ -134,7 +127,7 @@ def _replay_partition(batches: Iterator[pd.DataFrame], session_tz: str = "UTC",
             seed = entries.get(pid)
             if seed is not None:
                 last_key, states = seed[0], {seed[0]: seed[1]}
-        ts = _as_utc_micros(pdf["ts"], session_tz)
+        ts = pdf["us"].to_numpy()
         outcome = pdf["outcome"].map(codes).fillna(ERROR).astype("int64").to_numpy()
         acct = pdf["account"].to_numpy()
         model = pdf["model"].to_numpy()
@@ -158,6 +151,7 @@ def _replay_partition(batches: Iterator[pd.DataFrame], session_tz: str = "UTC",
         if summary:
             continue
         out = pdf[["request_id", "account", "model", "ts", "outcome", "requests_per_minute", "requests_per_day"]].copy()
+        out["ts"] = pd.to_datetime(ts, unit="us", utc=True)
         out["minute_start"] = pd.to_datetime(cols["ms"], unit="us", utc=True)
         out["minute_used"] = cols["mu"].astype("int32")
         out["day_start"] = pd.to_datetime(cols["ds"], unit="us", utc=True)
@@ -202,15 +196,15 @@ def quota_usage(clean: DataFrame, catalog: DataFrame, partitions: int | None = N
     """
     from callcorpus.session import materialize
     spark = clean.sparkSession
-    rows = _with_limits(clean.select("request_id", "account", "model", "ts", "outcome"), catalog)
+    # Python gets times as microseconds, which mean the same in every session time zone.
+    rows = _with_limits(clean.select("request_id", "account", "model", "ts", "outcome", F.unix_micros("ts").alias("us")), catalog)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = materialize(rows.repartitionByRange(n, *KEY_ORDER).sortWithinPartitions(*KEY_ORDER))
     ordered = ordered.withColumn("pid", F.spark_partition_id())
-    session_tz = spark.conf.get("spark.sql.session.timeZone")
 
     def replayed(entries: dict, summary: bool, only=None) -> DataFrame:
         src = ordered if only is None else ordered.where(F.col("pid").isin(sorted(only)))
-        return src.mapInPandas(lambda it: _replay_partition(it, session_tz, entries, summary),
+        return src.mapInPandas(lambda it: _replay_partition(it, entries, summary),
                                SUMMARY_SCHEMA if summary else USAGE_SCHEMA)
 
     key = F.struct("account", "model")
@@ -396,10 +390,10 @@ def latency_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.col("q")[2].cast("int").alias("p99"))
 
 
-def distinct_accounts_daily(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """model, day, n_requests, n_accounts (HyperLogLog++ estimate)."""
+def distinct_accounts_daily(clean: DataFrame) -> DataFrame:
+    """model, day, n_requests, n_accounts, all exact: an estimate would be off even for few accounts."""
     return clean.groupBy("model", utc_date("ts").alias("day")).agg(
         F.count("*").cast("bigint").alias("n_requests"),
-        F.approx_count_distinct("account", rsd).cast("bigint").alias("n_accounts"))
+        F.count_distinct("account").cast("bigint").alias("n_accounts"))
 
 

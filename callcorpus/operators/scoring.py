@@ -101,7 +101,10 @@ def score_transcripts(documents: DataFrame, done: DataFrame, responses: DataFram
     """The eleven result columns for each pending key with an accepted answer."""
     pending_keys = (documents.where(F.col("text").isNotNull()).select(*KEY).distinct()
                     .join(done, KEY, "left_anti"))
-    return accepted_responses(responses).join(pending_keys, KEY, "left_semi").select(*RESULT_COLUMNS)
+    # Only answers for pending keys go on to the check in Python.
+    asked = (responses.withColumns({"folder": folder_of("path"), "file": file_of("path")})
+             .join(pending_keys, KEY, "left_semi").select(responses.columns))
+    return accepted_responses(asked).select(*RESULT_COLUMNS)
 
 
 def scoring_summary(documents: DataFrame, done: DataFrame, scored: DataFrame, n: int = 20) -> DataFrame:
@@ -160,9 +163,3 @@ def merge_ledger(ledger: DataFrame, scored: DataFrame, analysis_results: DataFra
     return (ledger.select(*KEY).unionByName(scored.select(*KEY))
             .unionByName(analysis_results.select(*KEY)).distinct())
 
-
-def latest_per_key(documents: DataFrame) -> DataFrame:
-    """One readable document per (folder, file): the one with the smallest path."""
-    readable = documents.where(F.col("text").isNotNull())
-    w = Window.partitionBy(*KEY).orderBy("path")
-    return readable.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")

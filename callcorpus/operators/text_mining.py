@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from callcorpus.functions.text import words
 from callcorpus.operators.analytics import text_digest
+from callcorpus.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
 MINHASH_SEED = 20240607
@@ -52,35 +53,21 @@ def one_document_per_key(documents: DataFrame) -> DataFrame:
 
 # -- families of duplicates -------------------------------------------------------------
 
-def duplicate_transcript_groups(documents: DataFrame, max_rounds: int = 50) -> DataFrame:
+def duplicate_transcript_groups(documents: DataFrame) -> DataFrame:
     """path, group_id, group_size: connected components of paths linked by equal text or a
     shared (folder, file) key, for components of at least two paths.
 
-    Each path links to two hubs (its text digest and its key). Labels start as the path
-    itself; each round a hub takes the smallest label of its paths and a path the smallest
-    label of its hubs, until nothing changes. Labels are checkpointed every round, so the
-    lineage stays short however many rounds a long chain needs.
+    Every path links to the smallest path with its text and to the smallest with its key.
     """
-    spark = documents.sparkSession
     nodes = documents.where(F.col("text").isNotNull()).select("path", "folder", "file", text_digest().alias("d"))
-    edges = (nodes.select("path", F.concat(F.lit("t:"), "d").alias("hub"))
-             .unionByName(nodes.select("path", F.concat(F.lit("k:"), F.col("folder"), F.lit("\u0000"),
-                                                        F.col("file")).alias("hub")))
-             .where(F.col("hub").isNotNull()))
-    edges = _materialize(spark, edges)
-    labels = _materialize(spark, nodes.select("path", F.col("path").alias("label")))
-    for _ in range(max_rounds):
-        hub_min = edges.join(labels, "path").groupBy("hub").agg(F.min("label").alias("hl"))
-        new = edges.join(hub_min, "hub").groupBy("path").agg(F.min("hl").alias("label"))
-        new = _materialize(spark, new)
-        changed = new.alias("n").join(labels.alias("o"), "path").where(F.col("n.label") != F.col("o.label"))
-        if changed.limit(1).count() == 0:
-            labels = new
-            break
-        labels = new
-    sizes = labels.groupBy("label").agg(F.count("*").alias("group_size")).where(F.col("group_size") >= 2)
-    return labels.join(sizes, "label").select("path", F.col("label").alias("group_id"),
-                                              F.col("group_size").cast("bigint"))
+    edges = None
+    for shared in (["d"], ["folder", "file"]):
+        first = nodes.groupBy(*shared).agg(F.min("path").alias("b"))
+        linked = nodes.join(first, shared).select(F.col("path").alias("a"), "b")
+        edges = linked if edges is None else edges.union(linked)
+    groups = connected_components(edges)
+    sizes = groups.groupBy("component").agg(F.count("*").cast("bigint").alias("group_size"))
+    return groups.join(sizes, "component").select(F.col("node").alias("path"), F.col("component").alias("group_id"), "group_size")
 
 
 def _materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
@@ -190,54 +177,57 @@ def top_terms_by_company(documents: DataFrame, top: int = 10) -> DataFrame:
 
 # -- models -----------------------------------------------------------------------------
 
-def _tfidf_pipeline(vocab_size: int, min_df: float):
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
-    return [CountVectorizer(inputCol="words", outputCol="tf", vocabSize=vocab_size, minDF=min_df),
-            IDF(inputCol="tf", outputCol="tfidf"),
-            Normalizer(inputCol="tfidf", outputCol="features")], Pipeline
+def _tfidf_stages():
+    """Word frequencies hashed into 2**18 places, so that no vocabulary is gathered or cut."""
+    from pyspark.ml.feature import IDF, HashingTF, Normalizer
+    return [HashingTF(inputCol="words", outputCol="tf"), IDF(inputCol="tf", outputCol="tfidf"),
+            Normalizer(inputCol="tfidf", outputCol="features")]
+
+
+def _cluster_terms(clustered: DataFrame, n: int) -> DataFrame:
+    """cluster, cluster_terms: the words most frequent in a cluster against all documents."""
+    terms = clustered.select("cluster", F.explode(F.array_distinct("words")).alias("term")).groupBy("cluster", "term").agg(
+        F.count("*").alias("inside"))
+    everywhere = terms.groupBy("term").agg(F.sum("inside").alias("all"))
+    weight = F.col("inside") * F.log((F.lit(clustered.count()) + 1) / F.col("all"))
+    order = Window.partitionBy("cluster").orderBy(F.desc("weight"), "term")
+    return (terms.join(everywhere, "term").withColumn("weight", weight).withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= n).groupBy("cluster").agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("t"))
+            .select("cluster", F.array_join("t.term", " ").alias("cluster_terms")))
 
 
-def transcript_topic_clusters(documents: DataFrame, k: int = 8, vocab_size: int = 20000,
-                              min_df: float = 2.0, seed: int = 7, terms_per_cluster: int = 8) -> DataFrame:
+def transcript_topic_clusters(documents: DataFrame, k: int = 8, seed: int = 7, terms_per_cluster: int = 8) -> DataFrame:
     """path, folder, file, cluster, cluster_terms: k-means over normalised TF-IDF vectors.
 
-    cluster_terms names a cluster by the heaviest terms of its centre, so themes can be
-    read and compared with scores. The word arrays are checkpointed once: the vocabulary,
-    the document frequencies and the clustering each pass over them.
+    cluster_terms names a cluster by its most distinctive words, so that themes can be
+    read and compared with scores. The word arrays are checkpointed once, as the document
+    frequencies and the clustering both pass over them.
     """
+    from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     docs = one_document_per_key(documents).select("path", "folder", "file", words("text").alias("words"))
     docs = _materialize(documents.sparkSession, docs)
-    stages, Pipeline = _tfidf_pipeline(vocab_size, min_df)
-    model = Pipeline(stages=stages + [KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")]).fit(docs)
-    vocab = model.stages[0].vocabulary
-    centers = model.stages[-1].clusterCenters()
-    labels = []
-    for i, center in enumerate(centers):
-        top = sorted(range(len(center)), key=lambda j: (-center[j], vocab[j]))[:terms_per_cluster]
-        labels.append((i, " ".join(vocab[j] for j in top if center[j] > 0)))
-    spark = documents.sparkSession
-    names = spark.createDataFrame(labels, "cluster int, cluster_terms string")
-    out = model.transform(docs).select("path", "folder", "file", F.col("cluster").cast("int"))
-    return out.join(F.broadcast(names), "cluster").select("path", "folder", "file", "cluster", "cluster_terms")
+    model = Pipeline(stages=_tfidf_stages() + [KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")]).fit(docs)
+    out = _materialize(documents.sparkSession, model.transform(docs).select(
+        "path", "folder", "file", F.col("cluster").cast("int"), "words"))
+    return out.drop("words").join(_cluster_terms(out, terms_per_cluster), "cluster", "left").select(
+        "path", "folder", "file", "cluster", F.coalesce("cluster_terms", F.lit("")).alias("cluster_terms"))
 
 
-def score_surrogate_model(documents: DataFrame, scores: DataFrame, targets: DataFrame,
-                          vocab_size: int = 20000, min_df: float = 2.0, reg: float = 0.1) -> DataFrame:
+def score_surrogate_model(documents: DataFrame, scores: DataFrame, targets: DataFrame, reg: float = 0.1) -> DataFrame:
     """path, folder, file and predicted innov/proact/risk scores for the target documents.
 
     A ridge regression per dimension over TF-IDF features, trained on documents that
     already have scores (joined by folder and file). The word arrays are checkpointed
-    once, since the vocabulary, the document frequencies and both feature passes read them.
+    once, since the document frequencies and both feature passes read them.
     """
+    from pyspark.ml import Pipeline
     from pyspark.ml.regression import LinearRegression
     docs = one_document_per_key(documents).select("path", "folder", "file", words("text").alias("words"))
     docs = _materialize(documents.sparkSession, docs)
     train = docs.join(scores.select("folder", "file", "innov_score", "proact_score", "risk_score"),
                       ["folder", "file"])
-    stages, Pipeline = _tfidf_pipeline(vocab_size, min_df)
-    features = Pipeline(stages=stages).fit(train)
+    features = Pipeline(stages=_tfidf_stages()).fit(train)
     train_f = features.transform(train).select("features", "innov_score", "proact_score", "risk_score").cache()
     target_docs = docs.join(targets.select("folder", "file").distinct(), ["folder", "file"], "left_semi")
     out = features.transform(target_docs).select("path", "folder", "file", "features")

@@ -3,13 +3,15 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from callcorpus.operators import corpus as cp
 from callcorpus.operators import links as lk
 from callcorpus.operators.scoring import read_transcripts as read_transcript_files
-from callcorpus.session import new_run_dir
-from callcorpus.sources.tables import Tables
+from callcorpus.session import materialize, new_run_dir
+from callcorpus.sources.tables import Tables, read_if_written
 from callcorpus.sources.transcript_tree import pick_latest_file, safe_folder
 from callcorpus.sources.transcript_tree import write_transcript_tree as write_tree
 
@@ -37,8 +39,9 @@ def pending_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return cp.crawl_summary(lk.explode_links(t.transcript_links), cp.stored_keys(t.transcript_files.select("path")),
-                            cp.extract_article_text(t.article_pages))
+    stored = cp.stored_keys(t.transcript_files.select("path"))
+    return cp.crawl_summary(lk.explode_links(t.transcript_links), stored,
+                            cp.extract_article_text(cp.pages_of_pending(t.transcript_links, t.article_pages, stored)))
 
 
 def fetch_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,26 +57,23 @@ def build_corpus(spark: SparkSession, packed: DataFrame, article_pages: DataFram
     Writes the documents (``store``) and the crawl report (``store``_report), and returns
     the documents new in this run.
     """
-    texts = cp.extract_article_text(article_pages)
-    texts.write.mode("overwrite").parquet(f"{store}_work/texts")
-    texts = spark.read.parquet(f"{store}_work/texts")
-    try:
-        earlier = spark.read.parquet(store).select(F.col("symbol").alias("folder"),
-                                                   F.concat(F.col("period"), F.lit(".md")).alias("file"))
-        stored = stored.unionByName(earlier).distinct()
-    except Exception:
-        pass
+    earlier = read_if_written(spark, store)
+    if earlier is not None:
+        stored = stored.unionByName(earlier.select(F.col("symbol").alias("folder"), F.concat(
+            F.col("period"), F.lit(".md")).alias("file"))).distinct()
+    texts = materialize(cp.extract_article_text(cp.pages_of_pending(packed, article_pages, stored)))
     exploded = lk.explode_links(packed)
     docs = cp.build_transcript_corpus(packed, article_pages, stored, texts)
-    run_id = F.lit(__import__("uuid").uuid4().hex)
+    run_id = F.lit(uuid4().hex)
     docs.withColumn("run_id", run_id).write.mode("append").parquet(store)
     cp.crawl_summary(exploded, stored, texts).write.mode("append").parquet(f"{store}_report")
     return spark.read.parquet(store).where(F.col("run_id") == run_id).drop("run_id")
 
 
-def build_transcript_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_transcript_corpus(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The documents new in this run; with the ``root`` of an earlier run, it goes on where that stopped."""
     t = Tables(spark, data_dir)
-    store = f"{new_run_dir(spark, 'build_transcript_corpus')}/documents"
+    store = f"{root or new_run_dir(spark, 'build_transcript_corpus')}/documents"
     return build_corpus(spark, t.transcript_links, t.article_pages,
                         cp.stored_keys(t.transcript_files.select("path")), store)
 

@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import _parse_datatype_string
 
@@ -10,7 +12,7 @@ from callcorpus.operators import scoring as sc
 from callcorpus.operators.model_calls import first_recorded_answers, replay_client_factory, score_with_model as call_model
 from callcorpus.session import new_run_dir
 from callcorpus.sources.csv_tables import read_csv, write_csv
-from callcorpus.sources.tables import Tables
+from callcorpus.sources.tables import Tables, read_if_written
 from callcorpus.sources.versioned import read_latest, write_version
 
 RESULT_SCHEMA = ("folder string, file string, innov_score int, innov_reason string, innov_present boolean, "
@@ -72,16 +74,15 @@ def run_scoring(spark: SparkSession, documents: DataFrame, ledger: DataFrame, re
     """
     results_root = f"{root}/analysis_results"
     ledger_root = f"{root}/ledger"
-    try:
-        kept = spark.read.parquet(results_root).select(*sc.RESULT_COLUMNS)
-    except Exception:
-        kept = results_seed.select(*sc.RESULT_COLUMNS).limit(0)
-    all_results = results_seed.select(*sc.RESULT_COLUMNS).unionByName(kept)
+    kept = read_if_written(spark, results_root)
+    all_results = results_seed.select(*sc.RESULT_COLUMNS)
+    if kept is not None:
+        all_results = all_results.unionByName(kept.select(*sc.RESULT_COLUMNS))
     kept_ledger = read_latest(spark, ledger_root)
     all_ledger = ledger if kept_ledger is None else ledger.unionByName(kept_ledger.select(*sc.KEY))
     done = sc.done_keys(all_ledger, all_results)
     scored = sc.score_transcripts(documents, done, responses)
-    run_id = __import__("uuid").uuid4().hex
+    run_id = uuid4().hex
     scored.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(results_root)
     new_rows = spark.read.parquet(results_root).where(F.col("run_id") == run_id).select(*sc.RESULT_COLUMNS)
     write_version(sc.merge_ledger(all_ledger, new_rows, all_results), ledger_root)
@@ -90,9 +91,10 @@ def run_scoring(spark: SparkSession, documents: DataFrame, ledger: DataFrame, re
     return new_rows
 
 
-def score_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_transcripts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The rows new in this run; with the ``root`` of an earlier run, it goes on where that stopped."""
     t, documents, ledger = _inputs(spark, data_dir)
-    root = new_run_dir(spark, "score_transcripts")
+    root = root or new_run_dir(spark, "score_transcripts")
     return run_scoring(spark, documents, ledger, t.analysis_results, t.model_responses, root)
 
 

@@ -21,11 +21,14 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "callcorpus",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume: UTC and AQE on."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs assume: UTC and AQE on.
+
+    ``shuffle_partitions`` is for small local runs; a cluster keeps its own setting.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in {**SESSION_DEFAULTS, "spark.sql.shuffle.partitions": str(shuffle_partitions),
-                       **(extra or {})}.items():
+    partitions = {} if shuffle_partitions is None else {"spark.sql.shuffle.partitions": str(shuffle_partitions)}
+    for key, value in {**SESSION_DEFAULTS, **partitions, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

@@ -22,12 +22,13 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 @contextmanager
-def written_file(address: str) -> Iterator[BinaryIO]:
-    """A new file that appears under ``address`` only when it is complete.
+def written_file(address: str, name: str = "") -> Iterator[BinaryIO]:
+    """A new file that appears under ``address``, or as ``name`` below it, only when it is complete.
 
     A task that runs again, or twice at once, writes the same content and replaces the file.
     """
     storage, path = fs.FileSystem.from_uri(address)
+    path = f"{path}/{name}" if name else path  # a name may hold characters that an address may not
     folder, _, name = path.rpartition("/")
     storage.create_dir(folder, recursive=True)
     unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}"

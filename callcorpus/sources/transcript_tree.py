@@ -1,49 +1,36 @@
 """Storing transcripts as one UTF-8 file per company folder and period under a corpus root.
 
-Files are written from the executors through ``pyarrow.fs``, so the root may be a local or
-mounted shared path or any URI pyarrow understands (``s3://``, ``gs://``, ``hdfs://``).
-Each file is written under a temporary name and then moved into place, so a retried
-task overwrites whole files and readers never see a partial one.
+Files are written from the executors to the file system that Spark itself means by the root.
+Each file appears only when it is complete, so a retried task replaces whole files and
+readers never see a partial one.
 """
 
 from __future__ import annotations
 
-import uuid
 from typing import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from callcorpus.sources.files import qualified, written_file
+
 TREE_RESULT_SCHEMA = "rel_path string, n_bytes bigint"
 
 
 def safe_folder(folder):
     """A folder name that stays inside the root: not empty, '.', '..', and without '/'."""
-    return folder.isNotNull() & ~folder.isin("", ".", "..") & ~folder.contains("/") & ~folder.contains("\\")
+    return folder.isNotNull() & ~folder.isin("", ".", "..") & ~folder.contains("/")
 
 
 def _writer(root: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyarrow import fs as pafs
-        filesystem, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
-        base = base.rstrip("/")
-        made = set()
         for pdf in batches:
-            rel, sizes = [], []
-            for folder, file, text in zip(pdf["folder"], pdf["file"], pdf["text"]):
-                data = text.encode("utf-8")
-                folder_path = f"{base}/{folder}"
-                if folder_path not in made:
-                    filesystem.create_dir(folder_path, recursive=True)
-                    made.add(folder_path)
-                final = f"{folder_path}/{file}"
-                temp = f"{folder_path}/.{file}.{uuid.uuid4().hex}.tmp"
-                with filesystem.open_output_stream(temp) as out:
+            rel = [f"{folder}/{file}" for folder, file in zip(pdf["folder"], pdf["file"])]
+            contents = [text.encode("utf-8") for text in pdf["text"]]
+            for name, data in zip(rel, contents):
+                with written_file(root, name) as out:
                     out.write(data)
-                filesystem.move(temp, final)
-                rel.append(f"{folder}/{file}")
-                sizes.append(len(data))
-            yield pd.DataFrame({"rel_path": rel, "n_bytes": pd.Series(sizes, dtype="int64")})
+            yield pd.DataFrame({"rel_path": rel, "n_bytes": pd.Series([len(d) for d in contents], dtype="int64")})
     return write
 
 
@@ -51,12 +38,12 @@ def write_transcript_tree(documents: DataFrame, root: str, partitions: int | Non
     """Write ``folder/file`` <- ``text`` for each row and return rel_path, n_bytes per file.
 
     Rows must already be unique on (folder, file) and have safe folder names. Rows are
-    spread over tasks by folder, so each task creates few directories. The returned
+    spread over tasks by folder and file. The returned
     DataFrame must be materialised (written or counted) once to perform the writes.
     """
     rows = documents.select("folder", "file", "text")
-    rows = rows.repartition(partitions, "folder") if partitions else rows.repartition("folder")
-    return rows.mapInPandas(_writer(root), TREE_RESULT_SCHEMA)
+    rows = rows.repartition(partitions, "folder", "file") if partitions else rows.repartition("folder", "file")
+    return rows.mapInPandas(_writer(qualified(documents.sparkSession, root)), TREE_RESULT_SCHEMA)
 
 
 def pick_latest_file(documents: DataFrame) -> DataFrame:

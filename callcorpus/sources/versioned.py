@@ -1,8 +1,8 @@
 """Tables replaced atomically: every write is a new version folder; readers use the latest.
 
-A version is written as ``<root>/version=<id>``. Spark's output committer moves the files
-into place only when the whole job succeeds, and readers pick the greatest committed
-version, so a reader sees either the old table or the new one, never a mix. Ids sort by
+A version is written as ``<root>/version=<id>``. Spark adds the file ``_SUCCESS`` when the whole
+write has succeeded, and readers pick the greatest version that has it, so a reader sees
+either the old table or the new one, never a part. Ids sort by
 creation time. Old versions stay readable until an operator removes them.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 VERSION = "version"
 
@@ -28,12 +28,16 @@ def write_version(df: DataFrame, root: str, fmt: str = "parquet") -> str:
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
-    try:
-        versions = spark.read.parquet(root).select(VERSION).distinct()
-        row = versions.agg(F.max(VERSION)).first()
-    except Exception:
+    """The newest version whose write was finished; unfinished ones lack the ``_SUCCESS`` mark."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    storage = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not storage.exists(path):
         return None
-    return None if row is None else row[0]
+    names = [s.getPath().getName() for s in storage.listStatus(path)]
+    for name in sorted((n for n in names if n.startswith(f"{VERSION}=")), reverse=True):
+        if storage.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}/_SUCCESS")):
+            return name.partition("=")[2]
+    return None
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:

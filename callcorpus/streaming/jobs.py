@@ -7,9 +7,8 @@
   of a request is kept; copies arriving within the de-duplication window are dropped.
   The emitted table is the de-duplication state, read back for recent days only.
 * ``quota_usage_stream``: running minute and day usage per (account, model) over the
-  cleaned stream, with the batch replay as the step function and the window state kept
-  in checkpointed streaming state. Requests older than a key's last applied request are
-  dropped, since windows cannot be replayed out of order.
+  cleaned stream. Late requests are applied in their place, by replaying their key from
+  the last point they cannot change.
 
 All three use ``trigger(availableNow=True)`` here, so a run processes what has arrived
 and stops; a service would use a processing-time trigger with the same code.
@@ -17,19 +16,14 @@ and stops; a service would use a processing-time trigger with the same code.
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
-                               TimestampType)
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from callcorpus.functions.quota_replay import EXHAUSTED, ERROR, OK, QuotaState, replay
 from callcorpus.operators import quota as qt
 from callcorpus.operators import scoring as sc
 from callcorpus.operators.sizing import broadcast_if_small
+from callcorpus.session import store
+from callcorpus.sources.tables import read_if_written
 
 LOG_SCHEMA = StructType([
     StructField("request_id", LongType()), StructField("account", StringType()),
@@ -70,25 +64,12 @@ def score_transcripts_stream(spark: SparkSession, files_source: str, ledger: Dat
     query = (stream.writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    try:
-        return spark.read.parquet(f"{root}/analysis_results").select(*sc.RESULT_COLUMNS)
-    except Exception:
-        return results_seed.select(*sc.RESULT_COLUMNS).limit(0)
+    added = read_if_written(spark, f"{root}/analysis_results")
+    return (results_seed.limit(0) if added is None else added).select(*sc.RESULT_COLUMNS)
 
 
 # -- request log ------------------------------------------------------------------------------
 
-def _to_us(values: pd.Series, session_tz: str) -> np.ndarray:
-    return qt._as_utc_micros(values, session_tz)
-
-
-def _already_written(spark: SparkSession, path: str, batch_id: int) -> bool:
-    try:
-        return spark.read.parquet(path).where(F.col("batch_id") == batch_id).limit(1).count() > 0
-    except Exception:
-        return False
-
-
 def ingest_request_log_stream(spark: SparkSession, log_source: str, catalog: DataFrame, root: str,
                               dedupe_window: str = "1 hour", max_files_per_trigger: int = 100) -> DataFrame:
     """Clean the request log as it arrives; returns the clean rows written so far.
@@ -96,8 +77,8 @@ def ingest_request_log_stream(spark: SparkSession, log_source: str, catalog: Dat
     Each micro-batch classifies rows, keeps the earliest-ingested copy of every valid
     request in the batch, and drops requests already emitted within ``dedupe_window``
     before them. The emitted table, partitioned by ingest day, is the de-duplication
-    state: only its recent days are read. A batch replayed after a failure finds its
-    rows already written (by batch id) and writes nothing. Invalid rows go to
+    state: only its recent days are read. A batch that runs again after a failure finds the
+    clean rows it had written there and adds only the missing ones. Invalid rows go to
     ``root``/quarantine with their reason.
     """
     stream = file_stream(spark, log_source, LOG_SCHEMA, max_files_per_trigger)
@@ -107,16 +88,16 @@ def ingest_request_log_stream(spark: SparkSession, log_source: str, catalog: Dat
     columns = [f.name for f in LOG_SCHEMA.fields]
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if _already_written(spark, clean_path, batch_id) or _already_written(spark, quarantine_path, batch_id):
-            return
         judged = batch.join(names, F.col("model") == F.col("_m"), "left")
         reason = (F.when(F.col("request_id").isNull() | F.col("account").isNull() | F.col("model").isNull()
                          | F.col("ts").isNull() | F.col("ingested_at").isNull() | F.col("outcome").isNull(),
                          F.lit("missing_field"))
                   .when(~F.col("outcome").isin(*qt.OUTCOMES), F.lit("unknown_outcome"))
                   .when(F.col("_m").isNull(), F.lit("unknown_model")))
-        judged = judged.withColumn("reason", reason).drop("_m").withColumn("batch_id", F.lit(batch_id))
-        judged.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_path)
+        judged = store(judged.withColumn("reason", reason).drop("_m").withColumn("batch_id", F.lit(batch_id)), "log-batch")
+        quarantined = read_if_written(spark, quarantine_path)
+        if quarantined is None or quarantined.where(F.col("batch_id") == batch_id).isEmpty():
+            judged.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine_path)
         valid = judged.where(F.col("reason").isNull())
         firsts = (valid.groupBy("request_id")
                   .agg(F.min_by(F.struct(*columns), F.struct("ingested_at")).alias("r"))
@@ -124,16 +105,15 @@ def ingest_request_log_stream(spark: SparkSession, log_source: str, catalog: Dat
         earliest = valid.agg(F.min("ingested_at")).first()[0]
         if earliest is None:
             return
-        try:
-            recent = (spark.read.parquet(clean_path)
+        emitted = read_if_written(spark, clean_path)
+        if emitted is not None:
+            recent = (emitted
                       .where(F.col("ingest_day") >= F.to_date(F.lit(earliest) - window - F.expr("INTERVAL 1 DAY")))
                       .where(F.col("ingested_at") >= F.lit(earliest) - window)
                       .select("request_id"))
             firsts = firsts.join(recent, "request_id", "left_anti")
-        except Exception:
-            pass
         (firsts.withColumn("batch_id", F.lit(batch_id)).withColumn("ingest_day", F.to_date("ingested_at"))
-         .write.mode("append").partitionBy("ingest_day").parquet(clean_path))
+         .repartitionByRange("ingest_day", "ingested_at").write.mode("append").partitionBy("ingest_day").parquet(clean_path))
 
     query = (stream.writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
@@ -143,60 +123,41 @@ def ingest_request_log_stream(spark: SparkSession, log_source: str, catalog: Dat
 
 # -- quota usage ------------------------------------------------------------------------------
 
-USAGE_STREAM_SCHEMA = StructType([
-    StructField("request_id", LongType()), StructField("account", StringType()),
-    StructField("model", StringType()), StructField("ts", TimestampType()),
-    StructField("outcome", StringType()), StructField("minute_start", TimestampType()),
-    StructField("minute_used", IntegerType()), StructField("day_start", TimestampType()),
-    StructField("day_used", IntegerType()),
-])
-_WINDOW_STATE = StructType([StructField(n, LongType()) for n in
-                            ("minute_start", "minute_used", "day_start", "day_used", "last_ts", "last_id")])
-
+USAGE_COLUMNS = ("request_id", "account", "model", "ts", "outcome", "minute_start", "minute_used", "day_start", "day_used")
 
-def _usage_step(session_tz: str):
-    codes = {"ok": OK, "error": ERROR, "exhausted": EXHAUSTED}
 
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        if rows.empty:
-            return
-        rows = rows.sort_values(["ts", "request_id"], kind="stable").reset_index(drop=True)
-        ts = _to_us(rows["ts"], session_tz)
-        prior = None
-        if state.exists:
-            ms, mu, ds, du, last_ts, last_id = state.get
-            prior = QuotaState(ms, mu, ds, du)
-            newer = (ts > last_ts) | ((ts == last_ts) & (rows["request_id"].to_numpy() > last_id))
-            rows, ts = rows[newer].reset_index(drop=True), ts[newer]
-            if rows.empty:
-                return
-        outcome = rows["outcome"].map(codes).fillna(ERROR).astype("int64").to_numpy()
-        rpm, rpd = int(rows["requests_per_minute"].iat[0]), int(rows["requests_per_day"].iat[0])
-        m_start, m_used, d_start, d_used, new = replay(ts, outcome, rpm, rpd, prior)
-        state.update((new.minute_start, new.minute_used, new.day_start, new.day_used,
-                      int(ts[-1]), int(rows["request_id"].iat[-1])))
-        out = rows[["request_id", "account", "model", "ts", "outcome"]].copy()
-        out["minute_start"] = pd.to_datetime(m_start, unit="us", utc=True)
-        out["minute_used"] = m_used.astype("int32")
-        out["day_start"] = pd.to_datetime(d_start, unit="us", utc=True)
-        out["day_used"] = d_used.astype("int32")
-        yield out
-    return step
+def current_usage(written: DataFrame) -> DataFrame:
+    """The newest usage of every request: a late request changes the usage of those after it."""
+    newest = F.max_by(F.struct(*USAGE_COLUMNS), "batch_id").alias("u")
+    return written.groupBy("request_id").agg(newest).select("u.*")
 
 
 def quota_usage_stream(spark: SparkSession, clean_source: str, catalog: DataFrame, root: str,
                        max_files_per_trigger: int = 1000) -> DataFrame:
-    """Running window usage per request from a stream of clean log rows; returns rows written."""
-    stream = file_stream(spark, clean_source, LOG_SCHEMA, max_files_per_trigger)
-    limits = broadcast_if_small(catalog.select(F.col("name").alias("model"), "requests_per_minute",
-                                               "requests_per_day"))
-    rows = stream.join(limits, "model").select("request_id", "account", "model", "ts", "outcome",
-                                               "requests_per_minute", "requests_per_day")
-    session_tz = spark.conf.get("spark.sql.session.timeZone")
-    usage = rows.groupBy("account", "model").applyInPandasWithState(
-        _usage_step(session_tz), USAGE_STREAM_SCHEMA, _WINDOW_STATE, "append", GroupStateTimeout.NoTimeout)
-    query = (usage.writeStream.format("parquet").option("path", f"{root}/usage")
+    """Running window usage of every request in a stream of clean log rows, in any order of arrival.
+
+    Each micro-batch replays the keys it touches with the batch replay, from the last request
+    before its earliest new one at which both windows of the key started afresh; nothing
+    before that can change. The replayed rows are added under the batch's number, and the
+    newest row of a request counts.
+    """
+    path, key = f"{root}/usage", ["account", "model"]
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = store(batch.select("request_id", *key, "ts", "outcome"), "usage-batch")
+        written = read_if_written(spark, path)
+        if written is not None:
+            known = current_usage(written.where(F.col("batch_id") < batch_id))
+            since = rows.groupBy(*key).agg(F.min("ts").alias("since"))
+            known = store(known.join(since, key), "usage-known")
+            fresh = (known.where("ts <= since and minute_start = ts and day_start = ts").groupBy(*key)
+                     .agg(F.max("ts").alias("fresh")))
+            again = known.join(fresh, key, "left").where("fresh is null or ts >= fresh").select(rows.columns)
+            rows = rows.join(again.select("request_id"), "request_id", "left_anti").union(again)
+        usage = qt.quota_usage(rows, catalog).select(*USAGE_COLUMNS)
+        usage.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+
+    query = (file_stream(spark, clean_source, LOG_SCHEMA, max_files_per_trigger).writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", f"{root}/checkpoint_usage").trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.schema(USAGE_STREAM_SCHEMA).parquet(f"{root}/usage")
+    return current_usage(spark.read.parquet(path))

@@ -38,7 +38,3 @@ def spark():
 def scratch():
     return tempfile.mkdtemp(prefix="run-")
 
-
-def rows(df, order=True):
-    out = [tuple(r) for r in df.collect()]
-    return sorted(out, key=repr) if order else out

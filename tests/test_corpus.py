@@ -4,7 +4,7 @@ from callcorpus.operators import corpus as cp
 from callcorpus.operators import links as lk
 from callcorpus.operators import scoring as sc
 from callcorpus.sources.transcript_tree import pick_latest_file, safe_folder, write_transcript_tree
-from conftest import rows
+from table_rows import rows
 
 T = datetime(2026, 5, 1)
 

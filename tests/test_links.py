@@ -4,7 +4,7 @@ import pytest
 from callcorpus.operators import companies as comp
 from callcorpus.operators import links as lk
 from callcorpus.plans import links as plans
-from conftest import rows
+from table_rows import rows
 
 B = "https://www.callnotes.example"
 

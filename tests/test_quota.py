@@ -5,7 +5,7 @@ import numpy as np
 
 from callcorpus.functions.quota_replay import replay
 from callcorpus.operators import quota as qt
-from conftest import rows
+from table_rows import rows
 
 T0 = datetime(2026, 3, 1, 0, 0, 0)
 LOG_DDL = ("request_id long, account string, model string, ts timestamp, ingested_at timestamp, outcome string, "

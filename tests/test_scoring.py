@@ -2,7 +2,7 @@ import json
 
 from callcorpus.operators import scoring as sc
 from callcorpus.plans.scoring import run_scoring
-from conftest import rows
+from table_rows import rows
 
 RESULT_DDL = ("line_no long, folder string, file string, innov_score int, innov_reason string, innov_present boolean, "
               "proact_score int, proact_reason string, proact_present boolean, "

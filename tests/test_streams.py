@@ -1,3 +1,5 @@
+import datetime
+import random
 import json
 
 from pyspark.sql import functions as F
@@ -5,7 +7,7 @@ from pyspark.sql import functions as F
 from callcorpus.operators import quota as qt
 from callcorpus.operators import scoring as sc
 from callcorpus.streaming import jobs
-from conftest import rows
+from table_rows import rows
 
 
 def answer(score):
@@ -56,10 +58,34 @@ def test_log_streams_equal_batch(spark, sf001, scratch):
     assert set(want) <= set(got)
     # Conflicting copies are only checked in batch; the stream keeps their first copy.
     assert all(got[k] == want[k] for k in want)
-    usage_stream = jobs.quota_usage_stream(spark, f"{scratch}/ingest/clean", catalog, f"{scratch}/usage")
-    # The stream applies each key's requests in time order and drops one older than the
-    # last applied; on the rows it kept, its state equals the batch replay.
-    kept = clean_stream.join(usage_stream.select("request_id"), "request_id", "left_semi")
-    usage_batch = qt.quota_usage(kept, catalog).drop("requests_per_minute", "requests_per_day")
-    assert rows(usage_stream) == rows(usage_batch)
-    assert usage_stream.count() >= 0.9 * clean_stream.count()
+    usage_batch = rows(qt.quota_usage(clean_stream, catalog).drop("requests_per_minute", "requests_per_day"))
+    for files in (1000, 40):
+        usage = jobs.quota_usage_stream(spark, f"{scratch}/ingest/clean", catalog, f"{scratch}/usage{files}", files)
+        assert rows(usage) == usage_batch
+
+
+def test_usage_stream_takes_late_requests_of_a_busy_key(spark, scratch):
+    # Requests made up for the test: one busy key and a small one, arriving in shuffled order.
+    rng = random.Random(5)
+    start = datetime.datetime(2026, 3, 1, tzinfo=datetime.timezone.utc)
+    log = [(i, "busy" if i % 9 else "small", "m", start + datetime.timedelta(seconds=rng.choice([i, i * 40, i * 400])),
+            start, rng.choice(["ok", "ok", "error", "exhausted"]), 10, None) for i in range(400)]
+    rng.shuffle(log)
+    df = spark.createDataFrame(log, jobs.LOG_SCHEMA)
+    for part in range(4):
+        spark.createDataFrame(log[part::4], jobs.LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/clean")
+    catalog = spark.createDataFrame([("m", 5, 60, 1, 1, 0)], "name string, requests_per_minute int, requests_per_day int, "
+                                                             "ranking int, top_k int, entry_no int")
+    expected = rows(qt.quota_usage(df, catalog).drop("requests_per_minute", "requests_per_day"))
+    assert rows(jobs.quota_usage_stream(spark, f"{scratch}/clean", catalog, f"{scratch}/root", 1)) == expected
+
+
+def test_log_stream_goes_on_after_a_stop_between_its_writes(spark, scratch):
+    # A stop after the quarantine was written is made up by writing the quarantine alone.
+    at = datetime.datetime(2026, 3, 1, tzinfo=datetime.timezone.utc)
+    log = spark.createDataFrame([(1, "a", "m", at, at, "ok", 1, 1), (2, "a", "gone", at, at, "ok", 1, 1)], jobs.LOG_SCHEMA)
+    log.write.parquet(f"{scratch}/log")
+    catalog = spark.createDataFrame([("m",)], "name string")
+    log.where("request_id = 2").selectExpr("*", "'unknown_model' as reason", "0 as batch_id").write.parquet(f"{scratch}/root/quarantine")
+    assert [r.request_id for r in jobs.ingest_request_log_stream(spark, f"{scratch}/log", catalog, f"{scratch}/root").collect()] == [1]
+    assert spark.read.parquet(f"{scratch}/root/quarantine").count() == 1

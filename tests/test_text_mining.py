@@ -2,7 +2,7 @@ import random
 
 from callcorpus.operators import analytics as an
 from callcorpus.operators import text_mining as tm
-from conftest import rows
+from table_rows import rows
 
 DOC_DDL = "path string, folder string, file string, text string"
 
@@ -96,7 +96,7 @@ def test_surrogate_model_learns_from_words(spark):
 
 def test_topic_clusters_cover_every_document(spark):
     docs = spark.createDataFrame([(f"/r/S{i}/q1.md", f"S{i}", "q1.md", text(i % 3, 80)) for i in range(12)], DOC_DDL)
-    out = tm.transcript_topic_clusters(docs, k=3, min_df=1.0).collect()
+    out = tm.transcript_topic_clusters(docs, k=3).collect()
     assert len(out) == 12 and all(r.cluster_terms for r in out)
     by_text = {}
     for r in out:
