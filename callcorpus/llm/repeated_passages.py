@@ -125,7 +125,9 @@ def find_repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:
     shortest = words - SHINGLE + 1
     windows = store(passage_windows(documents, shortest), "passage-windows")
     place = [F.col(c) for c in ("first", "place", "last")]
-    earliest = windows.groupBy("key").agg(F.min(F.struct("doc_id", *place)).alias("a"), F.max("doc_id").alias("max")).where("max > a.doc_id")
+    # Written first, so that the join below can split the partition of a very common passage.
+    earliest = store(windows.groupBy("key").agg(F.min(F.struct("doc_id", *place)).alias("a"), F.max("doc_id").alias("max"))
+                     .where("max > a.doc_id"), "passage-keys")
     pairs = windows.join(earliest, "key").where("doc_id > a.doc_id").select(
         F.col("a.doc_id").alias("a"), F.col("doc_id").alias("b"),
         F.struct("a.first", "a.place", "a.last", *[c.alias(f"b_{n}") for c, n in zip(place, ("first", "place", "last"))]).alias("w"))
