@@ -81,13 +81,14 @@ def _join_intervals(shortest: int):
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingle hashes of the asked regions of each text."""
+    """The shingle hashes of the asked regions of each text, cut to 32 bits to move less."""
     for part in small_slices(batches):
         hashes, first = shingle_hashes(*word_hashes(part.column("text")), SHINGLE)
+        short = (hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)
         for doc_id, spans, start, end in zip(part.column("doc_id").to_pylist(), part.column("spans").to_pylist(), first, first[1:]):
-            cut = [hashes[start + s["first"]:min(end, start + s["last"] + 1)].view(np.int64) for s in spans]
+            cut = [short[start + s["first"]:min(end, start + s["last"] + 1)] for s in spans]
             yield pa.RecordBatch.from_arrays([pa.array([doc_id] * len(spans), pa.int64()), pa.array([s["first"] for s in spans], pa.int64()),
-                                              pa.array([s["last"] for s in spans], pa.int64()), pa.array(cut, pa.list_(pa.int64()))],
+                                              pa.array([s["last"] for s in spans], pa.int64()), pa.array(cut, pa.list_(pa.int32()))],
                                              names=["doc_id", "first", "last", "shingles"])
 
 
@@ -137,7 +138,7 @@ def find_repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:
     spans = regions.select("a", "a_first", "a_last").union(regions.select("b", "b_first", "b_last")).toDF("doc_id", "first", "last")
     spans = spans.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     cut = store(spans.join(documents.select("doc_id", "text").hint("merge"), "doc_id").mapInArrow(
-        _cut, "doc_id long, first long, last long, shingles array<long>"), "passage-shingles")
+        _cut, "doc_id long, first long, last long, shingles array<int>"), "passage-shingles")
     side = lambda name: cut.toDF(name, f"{name}_first", f"{name}_last", f"{name}_shingles")
     both = regions.join(side("a"), ["a", "a_first", "a_last"]).join(side("b"), ["b", "b_first", "b_last"])
     return both.mapInArrow(_verify(shortest), "doc_id long, start_word long, n_words long, twin_doc_id long").distinct()
