@@ -68,7 +68,7 @@ def _join_intervals(shortest: int):
                 shift = place_b[s:e] - place_a[s:e]
                 low, high = place_b[s:e] - before[s:e], place_b[s:e] + after[s:e]
                 regions = []
-                for i in np.lexsort((low, shift)).tolist():
+                for i in np.lexsort((-high, low, shift)).tolist():  # a total order, so that reruns agree
                     last = regions[-1] if regions else None
                     if last and low[i] <= last[1] and last[0] <= high[i] and shift[i] - last[3] <= shortest // 5:
                         last[0], last[1], last[3] = min(last[0], low[i]), max(last[1], high[i]), shift[i]

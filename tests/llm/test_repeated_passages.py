@@ -1,8 +1,10 @@
 import random
+from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 
-from callcorpus.llm.repeated_passages import compact_windows, find_repeated_passages
+from callcorpus.llm.repeated_passages import _join_intervals, compact_windows, find_repeated_passages
 
 
 def test_windows_cover_every_long_stretch_once():
@@ -16,6 +18,13 @@ def test_windows_cover_every_long_stretch_once():
                 assert [w[1] for w in holds] == [i + values[i:j + 1].argmin()]
 
 
+def test_regions_do_not_depend_on_the_order_of_windows():
+    windows = [dict(zip("123456", w)) for w in [(20, 25, 30, 20, 25, 30), (4, 6, 9, 5, 7, 10), (4, 7, 49, 5, 8, 50)]]
+    results = {str(next(_join_intervals(5)([pa.RecordBatch.from_pylist([{"a": 1, "b": 2, "windows": list(order)}])])).to_pylist())
+               for order in permutations(windows)}
+    assert len(results) == 1
+
+
 def test_finds_shared_passages_only(spark):
     # Documents and passages made up for the test.
     rng = random.Random(4)
