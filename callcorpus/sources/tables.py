@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = (
     "symbol_requests", "listings", "companies", "quote_pages", "transcript_links",
     "article_pages", "transcript_files", "model_responses", "analysis_results",
-    "processed_ledger", "request_log", "model_catalog",
+    "processed_ledger", "request_log", "model_catalog", "archive_files",
 )
 
 
