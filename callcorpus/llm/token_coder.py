@@ -13,66 +13,69 @@ import numpy as np
 STREAMS = 4096
 U = np.uint64
 TOP, LOW = U(1 << 48), U(1 << 32)
-SCALE = 1 << 31
+SCALE_BITS = 31
 SLOTS = 1 << 20  # order-2 contexts kept, by hash
+MOST = 1 << 24  # order-0 counts are halved beyond this sum
+REFRESH = 4  # steps between updates of the order-0 counts
 
 
 class Model:
     """Order-0 counts, and for orders 1 and 2 the id that last followed a context.
 
-    How much weight a prediction gets depends on how often predictions were right that had been
-    right as many times in a row (up to 3).
+    An id's code lies in the share of the order-2 prediction if that is right, else in that of order
+    1, else in that of order 0. The shares follow how often each was right before, given how many
+    times in a row (up to 3) both predictions had been right.
     """
 
     def __init__(self, alphabet: int):
-        self.counts = np.ones(alphabet, np.int64)
-        self.next = [np.zeros(alphabet, np.int64), np.zeros(SLOTS, np.int64)]
-        self.streak = [np.zeros(alphabet, np.int64), np.zeros(SLOTS, np.int64)]
-        self.right, self.tried = np.ones((2, 4), np.int64), np.full((2, 4), 4, np.int64)
+        self.counts, self.waiting = np.ones(alphabet, np.int64), []
+        self.below = np.arange(alphabet + 1)
+        self.guesses = [np.zeros(alphabet, np.int32), np.zeros(SLOTS, np.int32)]  # 4 * id + times right in a row
+        self.seen = np.tile([1, 1, 4, 0], 16)  # codes by both runs (16) and share: order 2, order 1, order 0, none
 
     def predict(self, last: np.ndarray, before: np.ndarray) -> None:
-        """Set each stream's two predicted ids and the integer weights of all three orders."""
+        """Look up each stream's two predicted ids and set all shares."""
         self.at = [last, (before * 0x9E3779B1 + last * 0x85EBCA77) >> 7 & SLOTS - 1]
-        self.ids = [self.next[k][self.at[k]] for k in (0, 1)]
-        self.runs = [self.streak[k][self.at[k]] for k in (0, 1)]
-        second = self.right[1] * SCALE // (self.tried[1] + 1)
-        first = self.right[0] * 65536 // (self.tried[0] + 1)
-        w2 = second[self.runs[1]]
-        w1 = (SCALE - w2) * first[self.runs[0]] >> 16
-        self.below = np.r_[0, np.cumsum(self.counts)]
-        self.unit = np.maximum(1, (SCALE - w2 - w1) // self.below[-1])
-        self.weights = [w1, w2]
-        self.total = self.unit * self.below[-1] + w1 + w2
+        found = [guesses[at] for guesses, at in zip(self.guesses, self.at)]
+        self.ids, self.runs = [f >> 2 for f in found], [f & 3 for f in found]
+        self.case = 16 * self.runs[1] + 4 * self.runs[0]
+        seen, total = self.seen.reshape(16, 4), self.below[-1]
+        second, first = np.maximum(1, ((1 << SCALE_BITS) - total - 2) * seen[:, :2].T // seen.sum(axis=1))
+        rest = ((1 << SCALE_BITS) - second - first) // total  # for each order-0 count
+        self.starts = np.stack([0 * second, second, second + first, rest], axis=1).ravel()
+        self.lengths = np.stack([second, first, rest, rest], axis=1).ravel()
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and length of each id's share of the total."""
-        start, length = self.unit * self.below[ids], self.unit * self.counts[ids]
-        for guess, weight in zip(self.ids, self.weights):
-            start = start + weight * (guess < ids)
-            length = length + weight * (guess == ids)
-        return start, length
+        """Start and length of each id's code, in units of the whole range / 2**SCALE_BITS."""
+        self.hits = [guess == ids for guess in self.ids]
+        self.share = self.case + np.where(self.hits[1], 0, 2 - self.hits[0])
+        start, length = self.starts[self.share], self.lengths[self.share]
+        other = np.flatnonzero(~(self.hits[0] | self.hits[1]))
+        start[other] += length[other] * self.below[ids[other]]
+        length[other] *= self.counts[ids[other]]
+        return start.view(U), length.view(U)
 
     def find(self, value: np.ndarray) -> np.ndarray:
-        """The id whose share holds each value."""
-        swap = self.ids[0] > self.ids[1]
-        low, high = (np.where(s, self.ids[1], self.ids[0]) for s in (swap, ~swap))
-        w_low, w_high = (np.where(s, self.weights[1], self.weights[0]) for s in (swap, ~swap))
-        past_low = value - np.where(value >= self.unit * self.below[low + 1] + w_low, w_low, 0)
-        rest = past_low - np.where(past_low >= self.unit * self.below[high + 1] + w_high, w_high, 0)
-        ids = np.searchsorted(self.below, rest // self.unit, side="right") - 1
-        ids = np.where((past_low == value) & (value >= self.unit * self.below[low]), low, ids)
-        after = (past_low < value) | (low == high)
-        return np.where(after & (past_low >= self.unit * self.below[high]) & (rest == past_low), high, ids)
+        """The id whose code holds each value."""
+        ids = np.where(value < self.starts[self.case + 1], self.ids[1], self.ids[0]).astype(np.int64)
+        start = self.starts[self.case + 2]
+        other = np.flatnonzero(value >= start)
+        count = (value[other] - start[other]) // self.lengths[self.case[other] + 2]
+        ids[other] = np.searchsorted(self.below[1:-1], count, side="right")
+        return ids
 
     def learn(self, ids: np.ndarray) -> None:
-        hit = [guess == ids for guess in self.ids]
-        for k, seen in ((1, slice(None)), (0, ~hit[1])):
-            self.tried[k] += np.bincount(self.runs[k][seen], minlength=4)
-            self.right[k] += np.bincount(self.runs[k][seen], hit[k][seen], 4).astype(np.int64)
-        for k in (0, 1):
-            self.next[k][self.at[k]] = ids
-            self.streak[k][self.at[k]] = np.where(hit[k], np.minimum(self.runs[k] + 1, 3), 0)
-        self.counts += 16 * np.bincount(ids, minlength=len(self.counts))
+        """Take in the ids that ``interval`` was last asked for."""
+        self.seen += np.bincount(self.share, minlength=64)
+        for guesses, at, run, hit in zip(self.guesses, self.at, self.runs, self.hits):
+            guesses[at] = 4 * ids + np.minimum(run + 1, 3) * hit
+        self.waiting.append(ids)
+        if len(self.waiting) == REFRESH:
+            self.counts += 16 * np.bincount(np.concatenate(self.waiting), minlength=len(self.counts))
+            self.waiting = []
+            while self.counts.sum() > max(MOST, 2 * len(self.counts)):
+                self.counts = (self.counts + 1) >> 1
+            np.cumsum(self.counts, out=self.below[1:])
 
 
 def _layout(n: int) -> tuple[int, int]:
@@ -102,9 +105,9 @@ def encode(ids: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndarray]:
         n = len(now)
         model.predict(last[:n], before[:n])
         start, length = model.interval(now)
-        part = span[:n] // model.total.astype(U)
-        low[:n] += part * start.astype(U)
-        span[:n] = part * length.astype(U)
+        part = span[:n] >> U(SCALE_BITS)
+        low[:n] += part * start
+        span[:n] = part * length
         while len(some := _shift(low[:n], span[:n])):
             owners.append(some)
             words.append((low[some] >> U(48)).astype(np.uint16))
@@ -135,12 +138,11 @@ def decode(words: np.ndarray, sizes: np.ndarray, n_ids: int, alphabet: int) -> n
     for step in range(steps):
         n = len(range(step, n_ids, steps))
         model.predict(last[:n], before[:n])
-        total = model.total.astype(U)
-        part = span[:n] // total
-        now = model.find(np.minimum((code[:n] - low[:n]) // part, total - U(1)).astype(np.int64))
+        part = span[:n] >> U(SCALE_BITS)
+        now = model.find(((code[:n] - low[:n]) // part).view(np.int64))
         start, length = model.interval(now)
-        low[:n] += part * start.astype(U)
-        span[:n] = part * length.astype(U)
+        low[:n] += part * start
+        span[:n] = part * length
         while len(some := _shift(low[:n], span[:n])):
             code[some] = code[some] << U(16) | words[np.minimum(at[some], len(words) - 1)]
             at[some] += 1

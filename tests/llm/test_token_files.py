@@ -12,7 +12,7 @@ from callcorpus.llm.tokens import default_vocabulary
 
 def test_coder_round_trip():
     rng = np.random.default_rng(0)
-    for n, alphabet in ((0, 1), (1, 1), (1, 5), (63, 10), (1000, 300), (70_000, 50_257)):
+    for n, alphabet in ((0, 1), (1, 1), (1, 5), (63, 10), (1000, 300), (1_300_000, 300), (70_000, 50_257)):
         ids = np.minimum(rng.zipf(1.3, n) - 1, alphabet - 1).astype(np.uint32)
         words, sizes = token_coder.encode(ids, alphabet)
         assert (token_coder.decode(words, sizes, n, alphabet) == ids).all()
