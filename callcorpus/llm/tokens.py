@@ -60,13 +60,22 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        units = [[t] if _UNSURE(t) else self.units(t) for t in texts]
-        new = {u for each in units for u in each if u not in self.known}
+        ids, known = [], self.known.__getitem__
+        for text in texts:
+            units = [text] if _UNSURE(text) else self.units(text)
+            try:
+                ids.append(b"".join(map(known, units)))
+            except KeyError:
+                ids.append(units)  # until the new words of all texts are learnt together
+        late = [i for i, units in enumerate(ids) if isinstance(units, list)]
+        new = set().union(*(ids[i] for i in late)).difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
-            new = {u for each in units for u in each}
+            new = set().union(*(ids[i] for i in late))
         self._learn(new)
-        return [b"".join(map(self.known.__getitem__, each)) for each in units]
+        for i in late:
+            ids[i] = b"".join(map(known, ids[i]))
+        return ids
 
 
 @lru_cache(maxsize=2)
