@@ -39,6 +39,7 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}
         self.bar = "\n" if self._ids("\n").size == 1 else " | "
         self.bar_id = self._ids(self.bar)[0]
+        self.one_case = "Lowercase" in repr(self.tokenizer.normalizer)
         self.units = _UNIT if self._ids(" ").size else str.split  # some vocabularies drop white space
 
     def _ids(self, text: str) -> np.ndarray:
@@ -62,6 +63,8 @@ class WordTokenizer:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         ids, known = [], self.known.__getitem__
         for text in texts:
+            if self.one_case:  # A-Z are folded here already, to have fewer words to remember
+                text = text.encode().lower().decode()
             units = [text] if _UNSURE(text) else self.units(text)
             try:
                 ids.append(b"".join(map(known, units)))

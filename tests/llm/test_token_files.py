@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 from callcorpus.llm import token_coder
 from callcorpus.llm.token_files import read_blocks, read_token_files, write_block, write_token_files
-from callcorpus.llm.tokens import default_vocabulary
+from callcorpus.llm.tokens import WordTokenizer, default_vocabulary, read_vocabulary
 
 
 def test_coder_round_trip():
@@ -44,3 +44,13 @@ def test_documents_round_trip(spark, scratch):
 def test_empty_table(spark, scratch):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert read_token_files(write_token_files(df, default_vocabulary("byte_bpe_50k.json"), scratch + "/e")).collect() == []
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_encode_as_whole_texts_do(name):
+    texts = ["", "Some WORDS, some words.", "ΟΔΟΣ ΑΣA İI Å ß ẞ", "DON'T I'll\n\n  x \t\n y ", "a\x1cB <b> | $, $"]
+    path = default_vocabulary(name)
+    tokenizer, plain = WordTokenizer(read_vocabulary(path)), Tokenizer.from_file(path)
+    expected = [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert tokenizer.encode(texts) == expected
+    assert tokenizer.encode(texts) == expected  # now from memory
