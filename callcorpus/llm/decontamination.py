@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +15,8 @@ GRAM = 3
 ITEMS_PER_PASS = 20_000  # items that one pass over the documents carries to every task
 SAMPLED = 3  # embedding positions in one hash key
 RECALL = 0.99
+MOST_KEYS = 40  # items that need more keys than this are compared outright
+TRIED = 1000  # edited copies that tell how many keys items of one length need
 
 
 def allowed_edits(n_words):
@@ -83,32 +84,45 @@ class ItemIndex:
         order = np.argsort(grams, kind="stable")
         self.grams, self.owner, self.place = grams[order], owner[order], place[order]
         self.repetitions = self._repetitions(recall)
+        needed = np.array([self.repetitions[n] for n in self.sizes.tolist()])
         self.keys, together = [], np.concatenate(self.items)
-        for r in range(self.repetitions):
-            keys = np.zeros(len(self.items), np.uint64)
-            for size in np.unique(self.sizes):
-                of = np.flatnonzero(self.sizes == size)
-                keys[of] = embedding_keys(together, flat[of], flat[of + 1], int(size), r)
+        for r in range(needed.max()):
+            held = np.flatnonzero(needed > r)
+            keys = np.zeros(len(held), np.uint64)
+            for size in np.unique(self.sizes[held]):
+                of = np.flatnonzero(self.sizes[held] == size)
+                at = flat[held[of]]
+                keys[of] = embedding_keys(together, at, at + size, int(size), r)
             order = np.argsort(keys, kind="stable")
-            self.keys.append((keys[order], order))
+            self.keys.append((keys[order], held[order]))
 
-    def _repetitions(self, recall: float) -> int:
-        """Enough repetitions to find the asked share of copies with the most edits allowed.
+    def _repetitions(self, recall: float) -> dict[int, int]:
+        """For each item length, enough keys to find the asked share of copies with the most edits allowed.
 
-        Edited copies of a few items tell how often one key survives such edits.
+        Random copies are looked for with the very keys that the search uses. Lengths that need more
+        than ``MOST_KEYS`` get 0: for them, comparing every candidate costs less.
         """
-        rng, same, tried = np.random.default_rng(7), 0, 0
-        for item in [self.items[i] for i in rng.choice(len(self.items), min(200, len(self.items)), replace=False)]:
-            copy = item.tolist()
-            for _ in range(int(allowed_edits(len(item)))):
-                at, kind = int(rng.integers(len(copy))), int(rng.integers(3))
-                copy[at:at + (kind != 0)] = [int(rng.integers(2**63))] * (kind != 1)
-            copy = np.array((copy + [0] * len(item))[:len(item)], np.uint64)
-            for r in range(1000, 1005):
-                one, other = (embedding_keys(x, np.zeros(1, np.int64), len(x), len(item), r) for x in (item, copy))
-                same, tried = same + int(one[0] == other[0]), tried + 1
-        rate = min(0.9, max(0.02, same / tried))
-        return math.ceil(math.log(1 - recall) / math.log(1 - rate))
+        rng, needed = np.random.default_rng(7), {}
+        for size in np.unique(self.sizes).tolist():
+            items = rng.integers(1, 2**63, (TRIED, size), dtype=np.uint64)
+            copies = np.zeros_like(items)
+            for item, row in zip(items, copies):
+                copy = item.tolist()
+                for _ in range(int(allowed_edits(size))):
+                    at, kind = int(rng.integers(len(copy))), int(rng.integers(3))
+                    copy[at:at + (kind != 0)] = [int(rng.integers(2**63))] * (kind != 1)
+                row[:len(copy)] = copy[:size]
+            starts, missed, needed[size] = np.arange(TRIED) * size, np.ones(TRIED, bool), 0
+            for r in range(MOST_KEYS):
+                one, other = (embedding_keys(x.ravel(), starts, starts + size, size, r) for x in (items, copies))
+                missed &= one != other
+                if missed.mean() <= (1 - recall) / 2:  # half, as the copies are only a sample
+                    needed[size] = r + 1
+                    break
+            else:
+                # Longer items need still more keys.
+                return needed | {n: 0 for n in np.unique(self.sizes).tolist() if n > size}
+        return needed
 
     def _ranges(self, sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every (index into keys, index into sorted_keys) of equal values."""
@@ -123,37 +137,47 @@ class ItemIndex:
         hit = np.flatnonzero(self.grams[np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)] == grams)
         found, entry = self._ranges(self.grams, grams[hit])
         gram, owner = hit[found], self.owner[entry]
-        # An edit spoils at most GRAM grams, so a copy keeps at least this many of the item's.
-        _, pair, times = np.unique(text[gram] * len(self.items) + owner, return_inverse=True, return_counts=True)
-        enough = times[pair] >= self.sizes[owner] - GRAM + 1 - GRAM * allowed_edits(self.sizes[owner])
-        gram, owner, entry = gram[enough], owner[enough], entry[enough]
-        start = gram - gram_first[text[gram]] - self.place[entry]
-        # An edited copy may be shifted against the item by as many words as there are edits.
-        size = self.sizes[owner]
+        text, size, start = text[gram], self.sizes[owner], gram - gram_first[text[gram]] - self.place[entry]
         edits = allowed_edits(size)
+        # An edit spoils at most GRAM grams, so a copy keeps at least this many of the item's. It shifts
+        # them against each other by at most one word, so the kept ones start close together.
+        _, pair = np.unique(text * len(self.items) + owner, return_inverse=True)
+        line = pair * (len(words) + 4 * int(self.sizes.max())) + start
+        order = np.argsort(line, kind="stable")
+        line = line[order]
+        text, owner, size, start, edits = (x[order] for x in (text, owner, size, start, edits))
+        together = np.searchsorted(line, line + 2 * edits, side="right") - np.searchsorted(line, line)
+        enough = together >= size - GRAM + 1 - GRAM * edits
+        text, owner, size, start, edits = (x[enough] for x in (text, owner, size, start, edits))
+        seen = set()
+        for t, i, at in self._candidates(words, first, text, owner, size, start, edits):
+            if (t, i, at) in seen or (t, i) in seen:
+                continue
+            seen.add((t, i, at))
+            n, most = int(self.sizes[i]), int(allowed_edits(self.sizes[i]))
+            low, high = first[t] + max(0, at - most), min(first[t + 1], first[t] + at + n + most)
+            fewest = least_edits(self.items[i].tolist(), words[low:high].tolist())
+            if fewest <= most:
+                seen.add((t, i))
+                yield t, i, max(0, at), fewest
+
+    def _candidates(self, words, first, text, owner, size, start, edits) -> Iterator[tuple[int, int, int]]:
+        """(text, item, window start) where an edited copy may stand, given where kept grams put its start."""
+        keyed = np.array([self.repetitions[n] for n in size.tolist()], np.int64) > 0
+        yield from zip(text[~keyed].tolist(), owner[~keyed].tolist(), start[~keyed].tolist())
+        # An edited copy may be shifted against the item by as many words as there are edits.
+        text, size, start, edits = (x[keyed] for x in (text, size, start, edits))
         spread = 2 * edits + 1
         shift = np.arange(spread.sum()) - np.repeat(np.cumsum(spread) - spread + edits, spread)
-        t, s = np.repeat(text[gram], spread), np.repeat(size, spread)
-        n_words = np.diff(first)[t]
-        at = np.clip(np.repeat(start, spread) + shift, 0, n_words - 1)
+        t, s = np.repeat(text, spread), np.repeat(size, spread)
+        at = np.clip(np.repeat(start, spread) + shift, 0, np.diff(first)[t] - 1)
         windows = np.unique(np.stack([s, t, at]), axis=1)
-        seen = set()
-        for size in np.unique(windows[0]):
+        for size in np.unique(windows[0]).tolist():
             _, t, at = windows[:, windows[0] == size]
-            for r in range(self.repetitions):
+            for r in range(self.repetitions[size]):
                 keys, order = self.keys[r]
-                window, entry = self._ranges(keys, embedding_keys(words, first[t] + at, first[t + 1], int(size), r))
-                for w, i in zip(window.tolist(), order[entry].tolist()):
-                    case = (int(t[w]), i, int(at[w]))
-                    if case in seen or case[:2] in seen:
-                        continue
-                    seen.add(case)
-                    most = int(allowed_edits(size))
-                    low, high = first[t[w]] + max(0, at[w] - most), min(first[t[w] + 1], first[t[w]] + at[w] + size + most)
-                    edits = least_edits(self.items[i].tolist(), words[low:high].tolist())
-                    if edits <= most:
-                        seen.add(case[:2])
-                        yield *case, edits
+                window, entry = self._ranges(keys, embedding_keys(words, first[t] + at, first[t + 1], size, r))
+                yield from zip(t[window].tolist(), order[entry].tolist(), at[window].tolist())
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, recall: float = RECALL,
@@ -167,8 +191,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, recall: float
 
     Such a passage shares many runs of three words with the item. Around these places, windows of the
     item's size are embedded by random walks that turn edits into differing positions; hashes of
-    a few sampled positions, repeated until ``recall`` is reached, give the candidates, whose
-    edit distance is then computed exactly. Tasks carry at most ``items_per_pass`` items; larger
+    a few sampled positions, repeated until ``recall`` is reached for items of that length, give the
+    candidates, whose edit distance is then computed exactly. Long items, which would need very many
+    hashes, are compared at all these places. Tasks carry at most ``items_per_pass`` items; larger
     benchmarks take more passes over the documents.
     """
     parts = max(1, -(-benchmark.count() // items_per_pass))

@@ -45,6 +45,25 @@ def test_finds_edited_items_and_nothing_else(spark):
         assert got <= expected and len(got) >= 0.98 * len(expected)
 
 
+def test_finds_long_items_among_many_short_ones(spark):
+    # Items and documents made up for the test; each document holds a copy with the most edits allowed.
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    items = [[word() for _ in range(8 if i % 10 else (59, 200)[i // 10 % 2])] for i in range(2000)]
+    docs = []
+    for i in range(0, 2000, 10):
+        copy = list(items[i])
+        for _ in range(len(copy) // 5):
+            at, kind = rng.randrange(len(copy)), rng.randrange(3)
+            copy[at:at + (kind != 0)] = [word()] * (kind != 1)
+        docs.append((i, " ".join([word() for _ in range(30)] + copy + [word() for _ in range(30)])))
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()}
+    for length in (59, 200):
+        asked = {(i, i) for i, _ in docs if len(items[i]) == length}
+        assert len(asked & found) >= 0.98 * len(asked)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d")], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
