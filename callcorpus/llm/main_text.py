@@ -24,6 +24,7 @@ AROUND = set("""ad ads advert adverts advertisement advertising alert banner bre
     complementary contentinfo cookie cookies consent disqus disclaimer footer gdpr login menu modal nav navbar navigation
     newsletter notice notices paywall popup promo promotion recommended related replies reviews search share sharing sidebar social
     sponsor sponsored subscribe subscription toolbar widget widgets""".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: A start tag in the first set ends an open element in the second one.
 ENDS = [(BLOCKS - {"li", "td", "th", "tr"}, {"p"}), ({"li"}, {"li", "p"}), ({"dd", "dt"}, {"dd", "dt", "p"}),
         ({"td", "th"}, {"td", "th", "p"}), ({"tr"}, {"tr", "td", "th", "p"}), ({"option"}, {"option"})]
@@ -31,7 +32,7 @@ HOLDERS = {"ul", "ol", "dl", "table", "div", "section", "article", "body", "bloc
 
 
 class Element:
-    __slots__ = ("tag", "names", "parent", "children", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "names", "parent", "children", "chars", "tags", "link_chars", "link_tags", "density", "total", "top")
 
     def __init__(self, tag: str, names: str, parent: "Element | None"):
         self.tag, self.names, self.parent, self.children = tag, names, parent, []
@@ -90,8 +91,8 @@ def _is_around(node: Element, in_article: bool) -> bool:
     return not AROUND.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", node.names).lower()))
 
 
-def _measure(root: Element) -> list[Element]:
-    """Drop what surrounds the article, then set every element's densities; children come first."""
+def _measure(root: Element) -> None:
+    """Drop what surrounds the article, then set every element's densities."""
     order, stack = [], [(root, False)]
     while stack:
         node, in_article = stack.pop()
@@ -114,34 +115,61 @@ def _measure(root: Element) -> list[Element]:
         base = math.log(chars / max(1, chars - links) * links + page_links / page_chars * chars + math.e)
         weight = max(1e-9, chars / max(1, links) * tags / max(1, node.link_tags))
         node.density = chars / tags * max(0.0, math.log(weight) / base) if chars > links else 0.0
-        node.total = sum(c.density for c in node.children if not isinstance(c, str))
-    return order
+        inner = [c for c in node.children if not isinstance(c, str)]
+        node.total = sum(c.density for c in inner)
+        node.top = max([node, *(c.top for c in inner)], key=lambda n: n.total)
+
+
+def _dense_parts(root: Element) -> list[Element | str]:
+    """The elements and loose texts, in page order, that are as dense as the path to the densest one."""
+    best = root.top
+    path = [best]
+    while path[-1].parent is not None and path[-1].tag != "body":
+        path.append(path[-1].parent)
+    enough, whole = min(node.density for node in path), set()
+    parts, headings, stack = [], [], [path[-1]]
+    while stack:
+        node = stack.pop()
+        if isinstance(node, str):
+            parts.append(node)
+            continue
+        dense = node.density >= enough and node.chars > node.link_chars
+        if dense:
+            top = node.top
+            while top is not node and top.tag != "article":
+                top = top.parent
+            whole.add(top if top.tag == "article" else node.top)
+        if node in whole or dense and not node.total:
+            parts += [*headings, node]
+            headings = []
+        elif node.tag in HEADINGS and node.chars > node.link_chars:
+            headings.append(node)  # short, but it belongs to what follows
+        elif dense or node.top in whole or node is path[-1]:
+            loose = any(isinstance(c, str) and c.strip() for c in node.children)
+            if loose and not any(c.tag in BLOCKS for c in node.children if not isinstance(c, str)):
+                parts += [*headings, node]
+                headings = []
+            else:
+                stack += reversed(node.children)
+        elif node.chars:
+            headings = []
+    return parts
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one to a line, with white space inside them made single.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments
-    are cut out first. Of the rest, the element whose children have the largest sum of text
-    densities is taken, and then its ancestors below the body that are as dense as the sparsest
-    element on the path to the body. A null or empty page gives ''.
+    are cut out first. Of the rest, the element whose children
+    have the largest sum of text densities is taken, and with it all others that are as dense as the sparsest
+    element between it and the body, with their headings. A null or empty page gives ''.
     """
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
-    order = _measure(tree.root)
-    best = max(reversed(order), key=lambda n: n.total)
-    if not best.total:
-        best = tree.root
-    path = [best]
-    while path[-1].parent is not None:
-        path.append(path[-1].parent)
-    enough = min(node.density for node in path)
-    for node in path:
-        if node.tag in ("body", "html") or node.density < enough:
-            break
-        best = node
-    blocks, words, stack = [], [], [best]
+    _measure(tree.root)
+    parts = _dense_parts(tree.root) if tree.root.top.total else [tree.root]
+    blocks, words, stack = [], [], parts[::-1]
     while stack:
         node = stack.pop()
         if node is None:

@@ -20,6 +20,16 @@ def test_story_without_its_surroundings(page):
     assert main_text(page) == TEXT
 
 
+HALF = "<p>" + " ".join(["Some more words of the story."] * 5) + "</p>"
+LINKS = "<ul>" + "<li><a href=/x>Another page of this site</a></li>" * 9 + "</ul>"
+
+
+def test_article_in_several_containers():
+    page = f"<body><h1>Top</h1><div>{HALF * 3}</div>{LINKS}<div>{HALF * 2}</div></body>"
+    assert main_text(page).split("\n") == ["Top"] + [HALF[3:-4]] * 5
+    assert main_text(f"<body><div>{page[6:-7]}</div></body>") == main_text(page)
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 3000 + "deep text" + "</div>" * 3000
     pages = {1: None, 2: "", 3: "<p>", 4: "plain text", 5: "<a href=x>only a link</a>", 6: deep, 7: "<p>" + "word " * 200_000, 8: "a < b &amp &bogus; </"}
