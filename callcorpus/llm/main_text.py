@@ -24,6 +24,8 @@ AROUND = set("""ad ads advert adverts advertisement advertising alert banner bre
     complementary contentinfo cookie cookies consent disqus disclaimer footer gdpr login menu modal nav navbar navigation
     newsletter notice notices paywall popup promo promotion recommended related replies reviews search share sharing sidebar social
     sponsor sponsored subscribe subscription toolbar widget widgets""".split())
+#: Those of them that name readers' texts, which can be longer than the article.
+READERS = set("comment comments disqus replies reviews".split())
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: A start tag in the first set ends an open element in the second one.
 ENDS = [(BLOCKS - {"li", "td", "th", "tr"}, {"p"}), ({"li"}, {"li", "p"}), ({"dd", "dt"}, {"dd", "dt", "p"}),
@@ -32,10 +34,12 @@ HOLDERS = {"ul", "ol", "dl", "table", "div", "section", "article", "body", "bloc
 
 
 class Element:
-    __slots__ = ("tag", "names", "parent", "children", "chars", "tags", "link_chars", "link_tags", "density", "total", "top")
+    __slots__ = ("tag", "names", "parent", "children", "chars", "tags", "link_chars", "link_tags", "density", "total", "top",
+                 "around", "plain")
 
     def __init__(self, tag: str, names: str, parent: "Element | None"):
         self.tag, self.names, self.parent, self.children = tag, names, parent, []
+        self.around, self.plain = frozenset(), 0
 
 
 class _Tree(HTMLParser):
@@ -83,16 +87,58 @@ class _Tree(HTMLParser):
         self.here.children.append(data)
 
 
-def _is_around(node: Element, in_article: bool) -> bool:
-    if node.tag in LEFT_OUT or node.tag == "header" and not in_article:
-        return True
+def _around_words(node: Element) -> frozenset[str]:
+    """The words that mark an element as surroundings of an article; a form counts as one."""
+    if node.tag == "form":
+        return frozenset(["form"])
     if node.tag in ("html", "body", "article", "main") or not node.names:
-        return False
-    return not AROUND.isdisjoint(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", node.names).lower()))
+        return frozenset()
+    return frozenset(AROUND.intersection(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", node.names).lower())))
+
+
+def _spare_holders(root: Element) -> None:
+    """Set ``around`` of all elements, but leave it empty where the article itself stands inside.
+
+    That is so for what holds the page's <article> or <main> or, in these or in a page without them, most
+    of the text outside links. Page builders also put each paragraph in a box of the same name; such
+    a name then marks nothing.
+    """
+    inner = lambda node: [c for c in node.children if not isinstance(c, str) and (c.tag == "form" or c.tag not in LEFT_OUT)]
+    order, stack = [], [(root, 0)]
+    while stack:
+        node, depth = stack.pop()
+        node.around = _around_words(node)
+        order.append((node, depth))
+        stack += [(c, depth + bool(node.around)) for c in inner(node)]
+    for node, _ in reversed(order):
+        if node.tag != "a":
+            node.plain = sum(len("".join(c.split())) if isinstance(c, str) else c.plain for c in node.children)
+    articles = [(depth, -node.plain, i) for i, (node, depth) in enumerate(order) if node.tag in ("article", "main") and node.plain]
+    page = order[min(articles)[2]][0] if articles else root
+    node = page
+    while node is not None:
+        node.around, node = frozenset(), node.parent
+    named, texts, stack = [], {}, [(page, frozenset())]
+    while stack:
+        node, above = stack.pop()
+        if node.around and not node.around & READERS:
+            named.append(node)
+            for word in node.around - above:
+                texts[word] = texts.get(word, 0) + node.plain
+        stack += [(c, above | node.around) for c in inner(node)]
+    most = [node for node in named if 2 * node.plain > page.plain]
+    common = {word for word, plain in texts.items() if 2 * plain > page.plain}
+    for node in most or named:
+        node.around = frozenset() if most else node.around - common
+
+
+def _is_around(node: Element, in_article: bool) -> bool:
+    return bool(node.around) or node.tag in LEFT_OUT and node.tag != "form" or node.tag == "header" and not in_article
 
 
 def _measure(root: Element) -> None:
     """Drop what surrounds the article, then set every element's densities."""
+    _spare_holders(root)
     order, stack = [], [(root, False)]
     while stack:
         node, in_article = stack.pop()
@@ -160,7 +206,7 @@ def main_text(html: str | None) -> str:
     """The article's blocks in page order, one to a line, with white space inside them made single.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments
-    are cut out first. Of the rest, the element whose children
+    are cut out first, unless the article stands inside them. Of the rest, the element whose children
     have the largest sum of text densities is taken, and with it all others that are as dense as the sparsest
     element between it and the body, with their headings. A null or empty page gives ''.
     """

@@ -30,6 +30,19 @@ def test_article_in_several_containers():
     assert main_text(f"<body><div>{page[6:-7]}</div></body>") == main_text(page)
 
 
+@pytest.mark.parametrize("page", [
+    f"<div class='widget Blog'><div>{STORY}</div><div class=share>Share this</div></div><div class=widget>About</div>",
+    f"<div class=elementor-widget><article>{STORY}</article><div class=comments><article>{HALF * 9}</article></div></div>",
+    f"<form id=aspnetForm><div class=menu>Menu</div><div>{STORY}</div></form>",
+])
+def test_article_inside_a_named_element(page):
+    assert main_text(page) == TEXT
+
+
+def test_each_paragraph_in_a_named_element():
+    assert main_text("<body>" + f"<div class=elementor-widget>{HALF}</div>" * 4).split("\n") == [HALF[3:-4]] * 4
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 3000 + "deep text" + "</div>" * 3000
     pages = {1: None, 2: "", 3: "<p>", 4: "plain text", 5: "<a href=x>only a link</a>", 6: deep, 7: "<p>" + "word " * 200_000, 8: "a < b &amp &bogus; </"}
