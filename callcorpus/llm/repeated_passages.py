@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from callcorpus.llm.words import mix, shingle_hashes, small_slices, word_hashes
 from callcorpus.session import store
@@ -14,6 +14,7 @@ from callcorpus.sources.tables import read_table
 
 SHINGLE = 5
 HASHES = 3  # a passage similar by 0.8 is missed by all of them with a probability below 0.01
+SPLITS, SPLIT_HASHES = 4, 4  # keys for the text on each side of a shared shingle, and hashes in each of them
 
 
 def compact_windows(values: np.ndarray, shortest: int) -> list[tuple[int, int, int]]:
@@ -54,6 +55,35 @@ def passage_windows(documents: DataFrame, shortest: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(windows, "key long, doc_id long, first int, place int, last int")
 
 
+def _split_keys(shortest: int):
+    """Give windows new keys that also depend on the text beside their smallest shingle.
+
+    A passage around that shingle reaches at least ``side`` shingles to its left or to its right.
+    """
+    side = max(1, shortest // 2)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in small_slices(batches):
+            hashes, start = shingle_hashes(*word_hashes(part.column("text")), SHINGLE)
+            lists = part.column("windows")
+            doc = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy())
+            key, first, place, last = (lists.flatten().field(i).to_numpy() for i in range(4))
+            sides = [(np.flatnonzero(place - side >= first), -side), (np.flatnonzero(place + side <= last), 1)]
+            for table in range(SPLITS):
+                keys = [key[of].view(np.uint64) + np.uint64(2 * table + (shift > 0)) for of, shift in sides]
+                for n in range(SPLIT_HASHES):
+                    least, width = mix(hashes ^ mix(np.uint64([1000 + table * SPLIT_HASHES + n]))), 1
+                    while width < side:
+                        step = min(width, side - width)
+                        least, width = np.minimum(least[:-step], least[step:]), width + step
+                    keys = [mix(k ^ least[start[doc[of]] + place[of] + shift]) for k, (of, shift) in zip(keys, sides)]
+                for k, (of, _) in zip(keys, sides):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(k.view(np.int64)), part.column("doc_id").take(pa.array(doc[of])), *(pa.array(c[of]) for c in (first, place, last))],
+                        names=["key", "doc_id", "first", "place", "last"])
+    return split
+
+
 def _join_intervals(shortest: int):
     """Arrow batches of (a, b, pairs of windows) -> regions of b that lie over regions of a."""
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,6 +141,40 @@ def _verify(shortest: int):
     return verify
 
 
+def _window() -> Column:
+    return F.struct("doc_id", "first", "place", "last")
+
+
+def _with_others(windows: DataFrame) -> DataFrame:
+    """The windows whose key another document has as well."""
+    shared = windows.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    return windows.join(shared.select("key"), "key", "left_semi")
+
+
+def _without_twin(windows: DataFrame, found: DataFrame) -> DataFrame:
+    """The windows whose smallest shingle stands in none of the passages found."""
+    inside = (F.col("w.doc_id") == F.col("f.doc_id")) & F.col("w.place").between(
+        F.col("f.start_word"), F.col("f.start_word") + F.col("f.n_words") - SHINGLE)
+    passages = found.select("doc_id", "start_word", "n_words").distinct()
+    return windows.alias("w").join(passages.alias("f"), inside, "left_anti")
+
+
+def _compare(documents: DataFrame, pairs: DataFrame, shortest: int) -> DataFrame:
+    """The passages of b that a has as well, for pairs of windows (a, b) of two documents."""
+    places = [F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in "ab" for c in ("first", "place", "last")]
+    pairs = pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), F.struct(*places).alias("w"))
+    regions = store(pairs.groupBy("a", "b").agg(F.collect_list("w").alias("windows")).mapInArrow(
+        _join_intervals(shortest), "a long, a_first long, a_last long, b long, b_first long, b_last long"), "passage-regions")
+
+    spans = regions.select("a", "a_first", "a_last").union(regions.select("b", "b_first", "b_last")).toDF("doc_id", "first", "last")
+    spans = spans.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    cut = store(spans.join(documents.select("doc_id", "text").hint("merge"), "doc_id").mapInArrow(
+        _cut, "doc_id long, first long, last long, shingles array<int>"), "passage-shingles")
+    side = lambda name: cut.toDF(name, f"{name}_first", f"{name}_last", f"{name}_shingles")
+    both = regions.join(side("a"), ["a", "a_first", "a_last"]).join(side("b"), ["b", "b_first", "b_last"])
+    return store(both.mapInArrow(_verify(shortest), "doc_id long, start_word long, n_words long, twin_doc_id long"), "passages")
+
+
 def find_repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:
     """doc_id, start_word, n_words, twin_doc_id: passages that an earlier document has as well.
 
@@ -121,27 +185,32 @@ def find_repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:
 
     Under each of three hashes, the compact windows of a document say which shingle is the
     smallest in any stretch of its text. Stretches with the same smallest shingle meet by that
-    value; overlapping ones are joined to regions, whose shingles are then compared in full.
+    value, each with the earliest one; overlapping ones are joined to regions, whose shingles are then
+    compared in full. The earliest may share no more than a phrase. Stretches left without a twin are
+    therefore split by the text beside that shingle, and meet again until none has another one to meet.
     """
     shortest = words - SHINGLE + 1
     windows = store(passage_windows(documents, shortest), "passage-windows")
-    place = [F.col(c) for c in ("first", "place", "last")]
     # Written first, so that the join below can split the partition of a very common passage.
-    earliest = store(windows.groupBy("key").agg(F.min(F.struct("doc_id", *place)).alias("a"), F.max("doc_id").alias("max"))
+    earliest = store(windows.groupBy("key").agg(F.min(_window()).alias("a"), F.max("doc_id").alias("max"))
                      .where("max > a.doc_id"), "passage-keys")
-    pairs = windows.join(earliest, "key").where("doc_id > a.doc_id").select(
-        F.col("a.doc_id").alias("a"), F.col("doc_id").alias("b"),
-        F.struct("a.first", "a.place", "a.last", *[c.alias(f"b_{n}") for c, n in zip(place, ("first", "place", "last"))]).alias("w"))
-    regions = store(pairs.groupBy("a", "b").agg(F.collect_list("w").alias("windows")).mapInArrow(
-        _join_intervals(shortest), "a long, a_first long, a_last long, b long, b_first long, b_last long"), "passage-regions")
-
-    spans = regions.select("a", "a_first", "a_last").union(regions.select("b", "b_first", "b_last")).toDF("doc_id", "first", "last")
-    spans = spans.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    cut = store(spans.join(documents.select("doc_id", "text").hint("merge"), "doc_id").mapInArrow(
-        _cut, "doc_id long, first long, last long, shingles array<int>"), "passage-shingles")
-    side = lambda name: cut.toDF(name, f"{name}_first", f"{name}_last", f"{name}_shingles")
-    both = regions.join(side("a"), ["a", "a_first", "a_last"]).join(side("b"), ["b", "b_first", "b_last"])
-    return both.mapInArrow(_verify(shortest), "doc_id long, start_word long, n_words long, twin_doc_id long").distinct()
+    met = windows.join(earliest, "key")
+    found = _compare(documents, met.where("doc_id > a.doc_id").select("a", _window().alias("b")), shortest)
+    left = _with_others(_without_twin(met.where("doc_id <> a.doc_id or place <> a.place").select(windows.columns), found))
+    left = left.groupBy("doc_id").agg(F.collect_list(F.struct("key", "first", "place", "last")).alias("windows"))
+    left = store(left.join(documents.select("doc_id", "text").hint("merge"), "doc_id").mapInArrow(_split_keys(shortest), windows.schema), "passage-windows")
+    centres = 1
+    while not (left := store(_with_others(left), "passage-windows")).isEmpty():
+        # Twice as many in each round, so that many different texts under one key take few rounds.
+        chosen = store(left.groupBy("key", F.pmod(F.xxhash64("doc_id", F.lit(centres)), F.lit(centres)).alias("cell"))
+                       .agg(F.min(_window()).alias("centre")).drop("cell"), "passage-keys")
+        pairs = left.join(chosen, "key").where("doc_id <> centre.doc_id").select(
+            F.least("centre", _window()).alias("a"), F.greatest("centre", _window()).alias("b")).distinct()
+        new = _compare(documents, pairs, shortest)
+        done = chosen.select("key", "centre.doc_id", "centre.place")
+        left = _without_twin(left.join(done, ["key", "doc_id", "place"], "left_anti"), new)
+        found, centres = found.union(new), 2 * centres
+    return found.distinct()
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,5 +54,19 @@ def test_finds_shared_passages_only(spark):
             assert all(at - 10 <= r.start_word and r.start_word + r.n_words <= at + n + 10 for r in got[i])
 
 
+def test_holders_meet_whatever_earlier_documents_share_with_them(spark):
+    # Made up for the test: ten earlier versions with a word changed every 22 words, then two exact copies.
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    docs = []
+    for p in range(30):
+        passage = [word() for _ in range(120)]
+        for v in range(12):
+            copy = [word() if v < 10 and i % 22 == (7 * v) % 22 else w for i, w in enumerate(passage)]
+            docs.append((p * 100 + v, " ".join([word() for _ in range(20)] + copy + [word() for _ in range(20)])))
+    found = find_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found} >= {p * 100 + 11 for p in range(30)}
+
+
 def test_empty_table(spark):
     assert find_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
