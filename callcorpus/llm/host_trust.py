@@ -11,6 +11,11 @@ from callcorpus.session import store
 from callcorpus.sources.tables import read_table
 
 
+DAMPING = 0.5
+#: A host without rules whose links all go to blocked hosts gets DAMPING * (1 - DAMPING); half such links are enough.
+THRESHOLD = DAMPING * (1 - DAMPING) / 2
+
+
 class UrlRule(NamedTuple):
     """A verdict for a host with all its subdomains, where the path starts with ``path``."""
     verdict: str  # allow or block
@@ -58,7 +63,7 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.join(sums, "source").select("source", "target", (F.col("n") / F.col("all")).alias("share"))
 
 
-def spread_scores(seeds: DataFrame, links: DataFrame, damping: float = 0.5, tolerance: float = 1e-4) -> DataFrame:
+def spread_scores(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, tolerance: float = 1e-4) -> DataFrame:
     """host, trust, distrust: personalised PageRank from ``seeds`` (host, trust, distrust).
 
     Trust follows links: a host passes ``damping`` of its score on, by the links' shares. Distrust
@@ -86,7 +91,7 @@ def spread_scores(seeds: DataFrame, links: DataFrame, damping: float = 0.5, tole
             return scores
 
 
-def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, threshold: float = 0.25) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, threshold: float = THRESHOLD) -> DataFrame:
     """page_id, host, path, rule, verdict for every row of ``pages`` (page_id, url, html).
 
     The longest rule that fits an address decides; ``rule`` names it. Without one, ``rule`` is null and

@@ -35,5 +35,14 @@ def test_links_spread_trust_and_distrust(spark):
     assert got == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow", 6: "allow"}
 
 
+def test_some_harmless_links_do_not_clear_a_host(spark):
+    # Pages made up for the test.
+    link = '<a href="http://{}/">x</a>'.format
+    pages = [(1, "http://bad.net/es/", None), (2, "http://farm.org/", link("bad.net") * 19 + link("fine.org")),
+             (3, "http://blog.org/", link("bad.net") + link("fine.org") * 9)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert {r.page_id: r.verdict for r in judge_urls(df).collect()} == {1: "block", 2: "block", 3: "allow"}
+
+
 def test_empty_table(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
