@@ -14,7 +14,7 @@ from callcorpus.sources.tables import read_table
 
 SHINGLE = 5
 HASHES = 3  # a passage similar by 0.8 is missed by all of them with a probability below 0.01
-SPLITS, SPLIT_HASHES = 4, 4  # keys for the text on each side of a shared shingle, and hashes in each of them
+SPLITS, SPLIT_HASHES = 4, 3  # keys for the text around a shared shingle, and hashes in each of them
 
 
 def compact_windows(values: np.ndarray, shortest: int) -> list[tuple[int, int, int]]:
@@ -56,31 +56,33 @@ def passage_windows(documents: DataFrame, shortest: int) -> DataFrame:
 
 
 def _split_keys(shortest: int):
-    """Give windows new keys that also depend on the text beside their smallest shingle.
+    """Give windows new keys that also depend on the text around their smallest shingle.
 
-    A passage around that shingle reaches at least ``side`` shingles to its left or to its right.
+    That text is two thirds as long as the shortest passage. It is taken at several places, so that one of
+    them lies within the passage wherever the shingle stands in it.
     """
-    side = max(1, shortest // 2)
+    width = max(1, 2 * shortest // 3)
+    before = sorted({*range(0, width, shortest - width + 1), width - 1})
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in small_slices(batches):
             hashes, start = shingle_hashes(*word_hashes(part.column("text")), SHINGLE)
             lists = part.column("windows")
             doc = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy())
-            key, first, place, last = (lists.flatten().field(i).to_numpy() for i in range(4))
-            sides = [(np.flatnonzero(place - side >= first), -side), (np.flatnonzero(place + side <= last), 1)]
+            key, first, place, last, asks = (lists.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(5))
+            fits = [np.flatnonzero((place - n >= first) & (place - n + width - 1 <= last)) for n in before]
             for table in range(SPLITS):
-                keys = [key[of].view(np.uint64) + np.uint64(2 * table + (shift > 0)) for of, shift in sides]
+                keys = [mix(key[of].view(np.uint64) + np.uint64(table * width + n)) for of, n in zip(fits, before)]
                 for n in range(SPLIT_HASHES):
-                    least, width = mix(hashes ^ mix(np.uint64([1000 + table * SPLIT_HASHES + n]))), 1
-                    while width < side:
-                        step = min(width, side - width)
-                        least, width = np.minimum(least[:-step], least[step:]), width + step
-                    keys = [mix(k ^ least[start[doc[of]] + place[of] + shift]) for k, (of, shift) in zip(keys, sides)]
-                for k, (of, _) in zip(keys, sides):
+                    least, reach = mix(hashes ^ mix(np.uint64([1000 + table * SPLIT_HASHES + n]))), 1
+                    while reach < width:
+                        step = min(reach, width - reach)
+                        least, reach = np.minimum(least[:-step], least[step:]), reach + step
+                    keys = [mix(k ^ least[start[doc[of]] + place[of] - shift]) for k, of, shift in zip(keys, fits, before)]
+                for k, of in zip(keys, fits):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(k.view(np.int64)), part.column("doc_id").take(pa.array(doc[of])), *(pa.array(c[of]) for c in (first, place, last))],
-                        names=["key", "doc_id", "first", "place", "last"])
+                        [pa.array(k.view(np.int64)), part.column("doc_id").take(pa.array(doc[of])), *(pa.array(c[of]) for c in (first, place, last, asks))],
+                        names=["key", "doc_id", "first", "place", "last", "asks"])
     return split
 
 
@@ -123,7 +125,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _verify(shortest: int):
-    """Keep the stretches of region b of which any ``shortest`` shingles are similar to region a."""
+    """Keep the stretches of region b of which any ``shortest`` shingles are similar to region a.
+
+    ``copied`` says that a has all of their shingles; whatever is similar to such a stretch is similar to a as well.
+    """
     needed = -(-8 * shortest // 9)  # shared of equally many shingles for a Jaccard similarity of 0.8
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,9 +140,11 @@ def _verify(shortest: int):
                 sums = np.r_[0, np.cumsum(shared)]
                 good = np.flatnonzero(sums[shortest:] - sums[:-shortest] >= needed)
                 for run in np.split(good, np.flatnonzero(np.diff(good) > shortest) + 1) if len(good) else []:
-                    rows.append((b, start + int(run[0]), int(run[-1] - run[0]) + shortest + SHINGLE - 1, a))
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * 4,
-                                             names=["doc_id", "start_word", "n_words", "twin_doc_id"])
+                    low, high = int(run[0]), int(run[-1]) + shortest
+                    rows.append((b, start + low, high - low + SHINGLE - 1, a, bool(sums[high] - sums[low] == high - low)))
+            columns = list(zip(*rows)) or [[]] * 5
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:4]), pa.array(columns[4], pa.bool_())],
+                                             names=["doc_id", "start_word", "n_words", "twin_doc_id", "copied"])
     return verify
 
 
@@ -145,18 +152,19 @@ def _window() -> Column:
     return F.struct("doc_id", "first", "place", "last")
 
 
-def _with_others(windows: DataFrame) -> DataFrame:
-    """The windows whose key another document has as well."""
-    shared = windows.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+def _still_open(windows: DataFrame) -> DataFrame:
+    """The windows under keys where a later document asks and another one can answer."""
+    shared = windows.groupBy("key").agg(F.min("doc_id").alias("low"), F.max(F.when(F.col("asks"), F.col("doc_id"))).alias("high")).where("low < high")
     return windows.join(shared.select("key"), "key", "left_semi")
 
 
-def _without_twin(windows: DataFrame, found: DataFrame) -> DataFrame:
-    """The windows whose smallest shingle stands in none of the passages found."""
-    inside = (F.col("w.doc_id") == F.col("f.doc_id")) & F.col("w.place").between(
-        F.col("f.start_word"), F.col("f.start_word") + F.col("f.n_words") - SHINGLE)
-    passages = found.select("doc_id", "start_word", "n_words").distinct()
-    return windows.alias("w").join(passages.alias("f"), inside, "left_anti")
+def _after(windows: DataFrame, found: DataFrame) -> DataFrame:
+    """``windows`` without those in copied passages; those in other passages found stop asking, but still answer."""
+    passages = found.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "n_words", "copied")).alias("passages"))
+    inside = lambda p: F.col("place").between(p["start_word"], p["start_word"] + p["n_words"] - SHINGLE)
+    has = lambda test: F.coalesce(F.exists("passages", test), F.lit(False))
+    return windows.join(passages, "doc_id", "left").where(~has(lambda p: p["copied"] & inside(p))).withColumn(
+        "asks", F.col("asks") & ~has(inside)).select("key", "doc_id", "first", "place", "last", "asks")
 
 
 def _compare(documents: DataFrame, pairs: DataFrame, shortest: int) -> DataFrame:
@@ -172,7 +180,7 @@ def _compare(documents: DataFrame, pairs: DataFrame, shortest: int) -> DataFrame
         _cut, "doc_id long, first long, last long, shingles array<int>"), "passage-shingles")
     side = lambda name: cut.toDF(name, f"{name}_first", f"{name}_last", f"{name}_shingles")
     both = regions.join(side("a"), ["a", "a_first", "a_last"]).join(side("b"), ["b", "b_first", "b_last"])
-    return store(both.mapInArrow(_verify(shortest), "doc_id long, start_word long, n_words long, twin_doc_id long"), "passages")
+    return store(both.mapInArrow(_verify(shortest), "doc_id long, start_word long, n_words long, twin_doc_id long, copied boolean"), "passages")
 
 
 def find_repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:
@@ -187,7 +195,8 @@ def find_repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:
     smallest in any stretch of its text. Stretches with the same smallest shingle meet by that
     value, each with the earliest one; overlapping ones are joined to regions, whose shingles are then
     compared in full. The earliest may share no more than a phrase. Stretches left without a twin are
-    therefore split by the text beside that shingle, and meet again until none has another one to meet.
+    therefore split by the text around that shingle, and ask more documents under each new key, twice as many in each
+    round, until they find a twin or have asked all. Those that are only similar to their twin go on answering.
     """
     shortest = words - SHINGLE + 1
     windows = store(passage_windows(documents, shortest), "passage-windows")
@@ -196,21 +205,23 @@ def find_repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:
                      .where("max > a.doc_id"), "passage-keys")
     met = windows.join(earliest, "key")
     found = _compare(documents, met.where("doc_id > a.doc_id").select("a", _window().alias("b")), shortest)
-    left = _with_others(_without_twin(met.where("doc_id <> a.doc_id or place <> a.place").select(windows.columns), found))
-    left = left.groupBy("doc_id").agg(F.collect_list(F.struct("key", "first", "place", "last")).alias("windows"))
-    left = store(left.join(documents.select("doc_id", "text").hint("merge"), "doc_id").mapInArrow(_split_keys(shortest), windows.schema), "passage-windows")
-    centres = 1
-    while not (left := store(_with_others(left), "passage-windows")).isEmpty():
-        # Twice as many in each round, so that many different texts under one key take few rounds.
+    left = _after(met.where("doc_id <> a.doc_id or place <> a.place").select(*windows.columns, F.lit(True).alias("asks")), found)
+    left = _still_open(store(left, "passage-windows")).groupBy("doc_id").agg(
+        F.collect_list(F.struct("key", "first", "place", "last", "asks")).alias("windows"))
+    left = left.join(documents.select("doc_id", "text").hint("merge"), "doc_id").mapInArrow(
+        _split_keys(shortest), "key long, doc_id long, first int, place int, last int, asks boolean")
+    left, centres = store(left, "passage-windows"), 1
+    while not (left := store(_still_open(left), "passage-windows")).isEmpty():
+        # Windows of one document under one key have the same text around them, so one speaks for all.
         chosen = store(left.groupBy("key", F.pmod(F.xxhash64("doc_id", F.lit(centres)), F.lit(centres)).alias("cell"))
-                       .agg(F.min(_window()).alias("centre")).drop("cell"), "passage-keys")
-        pairs = left.join(chosen, "key").where("doc_id <> centre.doc_id").select(
-            F.least("centre", _window()).alias("a"), F.greatest("centre", _window()).alias("b")).distinct()
+                       .agg(F.min(F.struct("doc_id", "first", "place", "last", "asks")).alias("centre")).drop("cell"), "passage-keys")
+        centre = F.struct(*(f"centre.{c}" for c in ("doc_id", "first", "place", "last")))
+        pairs = left.join(chosen, "key").where("asks and centre.doc_id < doc_id or centre.asks and doc_id < centre.doc_id").select(
+            F.least(centre, _window()).alias("a"), F.greatest(centre, _window()).alias("b")).distinct()
         new = _compare(documents, pairs, shortest)
-        done = chosen.select("key", "centre.doc_id", "centre.place")
-        left = _without_twin(left.join(done, ["key", "doc_id", "place"], "left_anti"), new)
+        left = _after(left.join(chosen.select("key", "centre.doc_id"), ["key", "doc_id"], "left_anti"), new)
         found, centres = found.union(new), 2 * centres
-    return found.distinct()
+    return found.drop("copied").distinct()
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

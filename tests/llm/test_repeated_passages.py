@@ -4,6 +4,7 @@ from itertools import permutations
 import numpy as np
 import pyarrow as pa
 
+from callcorpus.llm import repeated_passages
 from callcorpus.llm.repeated_passages import _join_intervals, compact_windows, find_repeated_passages
 
 
@@ -68,5 +69,38 @@ def test_holders_meet_whatever_earlier_documents_share_with_them(spark):
     assert {r.doc_id for r in found} >= {p * 100 + 11 for p in range(30)}
 
 
+def test_chains_of_versions_keep_their_links(spark):
+    # Made up for the test: in each chain the second text is like the first, and the third only like the second.
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    docs = []
+    for p in range(100):
+        first = [word() for _ in range(90)]
+        second = [word() if i % 45 == 20 else w for i, w in enumerate(first)]
+        third = [word() if i % 45 == 43 else w for i, w in enumerate(second)]
+        docs += [(10 * p + v, " ".join([word() for _ in range(20)] + text + [word() for _ in range(20)])) for v, text in enumerate((first, second, third))]
+    found = {r.doc_id for r in find_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert len(found & {10 * p + 2 for p in range(100)}) >= 99
+
+
+def test_a_passage_repeated_inside_a_text_costs_no_rounds(spark):
+    # Made up for the test.
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    passage = " ".join(word() for _ in range(30))
+    docs = [(i, " ".join(f"{passage} {word()}" for _ in range(500))) for i in range(3)]
+    tables = set()
+    original = repeated_passages.store
+    def counted(df, job):
+        tables.add((job, len(tables)))
+        return original(df, job)
+    repeated_passages.store = counted
+    try:
+        find_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    finally:
+        repeated_passages.store = original
+    assert sum(job == "passage-keys" for job, _ in tables) <= 5
+
+
 def test_empty_table(spark):
     assert find_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
