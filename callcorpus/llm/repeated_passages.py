@@ -195,7 +195,7 @@ def find_repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:
     smallest in any stretch of its text. Stretches with the same smallest shingle meet by that
     value, each with the earliest one; overlapping ones are joined to regions, whose shingles are then
     compared in full. The earliest may share no more than a phrase. Stretches left without a twin are
-    therefore split by the text around that shingle, and ask more documents under each new key, twice as many in each
+    therefore split by the text around that shingle, and ask more documents under each new key, four times as many in each
     round, until they find a twin or have asked all. Those that are only similar to their twin go on answering.
     """
     shortest = words - SHINGLE + 1
@@ -210,7 +210,7 @@ def find_repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:
         F.collect_list(F.struct("key", "first", "place", "last", "asks")).alias("windows"))
     left = left.join(documents.select("doc_id", "text").hint("merge"), "doc_id").mapInArrow(
         _split_keys(shortest), "key long, doc_id long, first int, place int, last int, asks boolean")
-    left, centres = store(left, "passage-windows"), 1
+    left, centres = store(left, "passage-windows"), 4
     while not (left := store(_still_open(left), "passage-windows")).isEmpty():
         # Windows of one document under one key have the same text around them, so one speaks for all.
         chosen = store(left.groupBy("key", F.pmod(F.xxhash64("doc_id", F.lit(centres)), F.lit(centres)).alias("cell"))
@@ -220,7 +220,7 @@ def find_repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:
             F.least(centre, _window()).alias("a"), F.greatest(centre, _window()).alias("b")).distinct()
         new = _compare(documents, pairs, shortest)
         left = _after(left.join(chosen.select("key", "centre.doc_id"), ["key", "doc_id"], "left_anti"), new)
-        found, centres = found.union(new), 2 * centres
+        found, centres = found.union(new), 4 * centres
     return found.drop("copied").distinct()
 
 
