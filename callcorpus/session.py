@@ -83,6 +83,17 @@ def store(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def store_in_buckets(df: DataFrame, job: str, *keys: str) -> DataFrame:
+    """Like ``store``, but laid out by ``keys``, so that joins and aggregates by them need not move the rows again."""
+    spark, name = df.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+     .option("path", new_run_dir(spark, job)).saveAsTable(name))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name; the files stay where they are
+    return stored
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder that no earlier run used, under the shared folder, for one job run's outputs."""
     return f"{shared_dir(spark)}/callcorpus/{job}/{uuid.uuid4().hex}"
