@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import string
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from callcorpus.session import new_run_dir, store
+from callcorpus.session import store, store_in_buckets
 from callcorpus.sources.tables import read_table
 
 KEY = ["h1", "h2"]
@@ -35,29 +34,22 @@ class LineRuns:
     than the batch's, can learn nothing more and is left out of the batch's run.
     """
 
-    def __init__(self, spark: SparkSession, min_documents: int):
-        self.spark, self.min_documents = spark, min_documents
+    def __init__(self, min_documents: int):
+        self.min_documents = min_documents
         self.levels: list[list[DataFrame]] = [[]]
 
-    def _write(self, run: DataFrame) -> DataFrame:
-        name = f"line_run_{uuid.uuid4().hex}"
-        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        (run.repartition(buckets, *KEY).write.bucketBy(buckets, *KEY).sortBy(*KEY)
-         .option("path", new_run_dir(self.spark, "line-runs")).saveAsTable(name))
-        return self.spark.table(name)
-
     def add(self, lines: DataFrame) -> None:
         """Take in one batch of lines (doc_id, h1, h2); a document belongs to one batch."""
         own = lines.select("doc_id", *KEY).distinct().groupBy(*KEY).agg(F.count("*").alias("n"), F.max("doc_id").alias("last"))
         for run in (r for level in self.levels for r in level):
             settled = run.where(F.col("n") >= self.min_documents).select(*KEY, F.col("last").alias("known"))
             own = own.join(settled, [own[k] == settled[k] for k in KEY] + [settled["known"] >= own["last"]], "left_anti")
-        self.levels[0].append(self._write(own))
+        self.levels[0].append(store_in_buckets(own, "line-runs", *KEY))
         for depth, level in enumerate(self.levels):
             if len(level) >= RUNS_PER_LEVEL:
                 if depth + 1 == len(self.levels):
                     self.levels.append([])
-                self.levels[depth + 1].append(self._write(_merged(level)))
+                self.levels[depth + 1].append(store_in_buckets(_merged(level), "line-runs", *KEY))
                 level.clear()
 
     def repeated(self) -> DataFrame:
@@ -76,7 +68,6 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int = 3, min_chars:
     their number changes only the work, not the result. Columns already named
     n_lines or n_dropped are replaced.
     """
-    spark = documents.sparkSession
     texts = documents.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
     cuts = documents.select(F.col("doc_id").cast("double").alias("d")).approxQuantile(
         "d", [i / batches for i in range(1, batches)], 0.01) if batches > 1 else []
@@ -87,7 +78,7 @@ def drop_repeated_lines(documents: DataFrame, min_documents: int = 3, min_chars:
              .select("doc_id", "batch", "at", _line_key(F.col("line")).alias("line")).where(F.length("line") >= min_chars)
              .select("doc_id", "batch", "at", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")))
     lines = store(lines, "line-hashes")
-    runs = LineRuns(spark, min_documents)
+    runs = LineRuns(min_documents)
     for number in range(len(cuts) + 1):
         runs.add(lines.where(F.col("batch") == number))
 

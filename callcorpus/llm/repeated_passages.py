@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from callcorpus.llm.words import mix, shingle_hashes, small_slices, word_hashes
-from callcorpus.session import store
+from callcorpus.session import store, store_in_buckets
 from callcorpus.sources.tables import read_table
 
 SHINGLE = 5
@@ -176,7 +176,7 @@ def _compare(documents: DataFrame, pairs: DataFrame, shortest: int) -> DataFrame
 
     spans = regions.select("a", "a_first", "a_last").union(regions.select("b", "b_first", "b_last")).toDF("doc_id", "first", "last")
     spans = spans.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    cut = store(spans.join(documents.select("doc_id", "text").hint("merge"), "doc_id").mapInArrow(
+    cut = store(spans.join(documents.hint("merge"), "doc_id").mapInArrow(
         _cut, "doc_id long, first long, last long, shingles array<int>"), "passage-shingles")
     side = lambda name: cut.toDF(name, f"{name}_first", f"{name}_last", f"{name}_shingles")
     both = regions.join(side("a"), ["a", "a_first", "a_last"]).join(side("b"), ["b", "b_first", "b_last"])
@@ -195,10 +195,12 @@ def find_repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:
     smallest in any stretch of its text. Stretches with the same smallest shingle meet by that
     value, each with the earliest one; overlapping ones are joined to regions, whose shingles are then
     compared in full. The earliest may share no more than a phrase. Stretches left without a twin are
-    therefore split by the text around that shingle, and ask more documents under each new key, four times as many in each
+    therefore split by the text around that shingle, and ask more documents under each new key, eight times as many in each
     round, until they find a twin or have asked all. Those that are only similar to their twin go on answering.
     """
     shortest = words - SHINGLE + 1
+    # Texts are laid out by doc_id once, so that only what is asked of them moves later.
+    documents = store_in_buckets(documents.select("doc_id", "text"), "passage-texts", "doc_id")
     windows = store(passage_windows(documents, shortest), "passage-windows")
     # Written first, so that the join below can split the partition of a very common passage.
     earliest = store(windows.groupBy("key").agg(F.min(_window()).alias("a"), F.max("doc_id").alias("max"))
@@ -208,10 +210,12 @@ def find_repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:
     left = _after(met.where("doc_id <> a.doc_id or place <> a.place").select(*windows.columns, F.lit(True).alias("asks")), found)
     left = _still_open(store(left, "passage-windows")).groupBy("doc_id").agg(
         F.collect_list(F.struct("key", "first", "place", "last", "asks")).alias("windows"))
-    left = left.join(documents.select("doc_id", "text").hint("merge"), "doc_id").mapInArrow(
+    left = left.join(documents.hint("merge"), "doc_id").mapInArrow(
         _split_keys(shortest), "key long, doc_id long, first int, place int, last int, asks boolean")
-    left, centres = store(left, "passage-windows"), 4
-    while not (left := store(_still_open(left), "passage-windows")).isEmpty():
+    left = store(_still_open(store(left, "passage-windows")), "passage-windows")
+    documents = store(documents.join(left.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"), "passage-texts")
+    centres = 16
+    while not left.isEmpty():
         # Windows of one document under one key have the same text around them, so one speaks for all.
         chosen = store(left.groupBy("key", F.pmod(F.xxhash64("doc_id", F.lit(centres)), F.lit(centres)).alias("cell"))
                        .agg(F.min(F.struct("doc_id", "first", "place", "last", "asks")).alias("centre")).drop("cell"), "passage-keys")
@@ -220,7 +224,8 @@ def find_repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:
             F.least(centre, _window()).alias("a"), F.greatest(centre, _window()).alias("b")).distinct()
         new = _compare(documents, pairs, shortest)
         left = _after(left.join(chosen.select("key", "centre.doc_id"), ["key", "doc_id"], "left_anti"), new)
-        found, centres = found.union(new), 4 * centres
+        left = store(_still_open(store(left, "passage-windows")), "passage-windows")
+        found, centres = found.union(new), 8 * centres
     return found.drop("copied").distinct()
 
 
