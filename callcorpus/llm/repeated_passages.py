@@ -14,7 +14,7 @@ from callcorpus.sources.tables import read_table
 
 SHINGLE = 5
 HASHES = 3  # a passage similar by 0.8 is missed by all of them with a probability below 0.01
-SPLITS, SPLIT_HASHES = 4, 3  # keys for the text around a shared shingle, and hashes in each of them
+SPLITS = (3, 5, 10)  # hashes in each of the keys for the text around a shared shingle; more of them part closer versions
 
 
 def compact_windows(values: np.ndarray, shortest: int) -> list[tuple[int, int, int]]:
@@ -71,10 +71,10 @@ def _split_keys(shortest: int):
             doc = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy())
             key, first, place, last, asks = (lists.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(5))
             fits = [np.flatnonzero((place - n >= first) & (place - n + width - 1 <= last)) for n in before]
-            for table in range(SPLITS):
+            for table, n_hashes in enumerate(SPLITS):
                 keys = [mix(key[of].view(np.uint64) + np.uint64(table * width + n)) for of, n in zip(fits, before)]
-                for n in range(SPLIT_HASHES):
-                    least, reach = mix(hashes ^ mix(np.uint64([1000 + table * SPLIT_HASHES + n]))), 1
+                for n in range(n_hashes):
+                    least, reach = mix(hashes ^ mix(np.uint64([1000 * (table + 1) + n]))), 1
                     while reach < width:
                         step = min(reach, width - reach)
                         least, reach = np.minimum(least[:-step], least[step:]), reach + step
@@ -152,10 +152,12 @@ def _window() -> Column:
     return F.struct("doc_id", "first", "place", "last")
 
 
-def _still_open(windows: DataFrame) -> DataFrame:
-    """The windows under keys where a later document asks and another one can answer."""
-    shared = windows.groupBy("key").agg(F.min("doc_id").alias("low"), F.max(F.when(F.col("asks"), F.col("doc_id"))).alias("high")).where("low < high")
-    return windows.join(shared.select("key"), "key", "left_semi")
+def _with_earliest(windows: DataFrame) -> DataFrame:
+    """Every window together with the earliest one under its key, ``a``, where a later document asks."""
+    # Written first, so that the join can split the partition of a very common passage.
+    earliest = store(windows.groupBy("key").agg(F.min(_window()).alias("a"), F.max(F.when(F.col("asks"), F.col("doc_id"))).alias("last_asking"))
+                     .where("last_asking > a.doc_id").drop("last_asking"), "passage-keys")
+    return windows.join(earliest, "key")
 
 
 def _after(windows: DataFrame, found: DataFrame) -> DataFrame:
@@ -194,39 +196,22 @@ def find_repeated_passages(documents: DataFrame, words: int = 50) -> DataFrame:
     Under each of three hashes, the compact windows of a document say which shingle is the
     smallest in any stretch of its text. Stretches with the same smallest shingle meet by that
     value, each with the earliest one; overlapping ones are joined to regions, whose shingles are then
-    compared in full. The earliest may share no more than a phrase. Stretches left without a twin are
-    therefore split by the text around that shingle, and ask more documents under each new key, eight times as many in each
-    round, until they find a twin or have asked all. Those that are only similar to their twin go on answering.
+    compared in full. The earliest may share no more than a phrase. Stretches left without a twin therefore meet again,
+    under several keys that also depend on the text around that shingle. Those that are only similar to their twin go on
+    answering. No stretch is ever compared with more than one other under a key, however many share it.
     """
     shortest = words - SHINGLE + 1
     # Texts are laid out by doc_id once, so that only what is asked of them moves later.
     documents = store_in_buckets(documents.select("doc_id", "text"), "passage-texts", "doc_id")
-    windows = store(passage_windows(documents, shortest), "passage-windows")
-    # Written first, so that the join below can split the partition of a very common passage.
-    earliest = store(windows.groupBy("key").agg(F.min(_window()).alias("a"), F.max("doc_id").alias("max"))
-                     .where("max > a.doc_id"), "passage-keys")
-    met = windows.join(earliest, "key")
+    windows = store(passage_windows(documents, shortest), "passage-windows").withColumn("asks", F.lit(True))
+    met = _with_earliest(windows)
     found = _compare(documents, met.where("doc_id > a.doc_id").select("a", _window().alias("b")), shortest)
-    left = _after(met.where("doc_id <> a.doc_id or place <> a.place").select(*windows.columns, F.lit(True).alias("asks")), found)
-    left = _still_open(store(left, "passage-windows")).groupBy("doc_id").agg(
-        F.collect_list(F.struct("key", "first", "place", "last", "asks")).alias("windows"))
-    left = left.join(documents.hint("merge"), "doc_id").mapInArrow(
-        _split_keys(shortest), "key long, doc_id long, first int, place int, last int, asks boolean")
-    left = store(_still_open(store(left, "passage-windows")), "passage-windows")
-    documents = store(documents.join(left.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"), "passage-texts")
-    centres = 16
-    while not left.isEmpty():
-        # Windows of one document under one key have the same text around them, so one speaks for all.
-        chosen = store(left.groupBy("key", F.pmod(F.xxhash64("doc_id", F.lit(centres)), F.lit(centres)).alias("cell"))
-                       .agg(F.min(F.struct("doc_id", "first", "place", "last", "asks")).alias("centre")).drop("cell"), "passage-keys")
-        centre = F.struct(*(f"centre.{c}" for c in ("doc_id", "first", "place", "last")))
-        pairs = left.join(chosen, "key").where("asks and centre.doc_id < doc_id or centre.asks and doc_id < centre.doc_id").select(
-            F.least(centre, _window()).alias("a"), F.greatest(centre, _window()).alias("b")).distinct()
-        new = _compare(documents, pairs, shortest)
-        left = _after(left.join(chosen.select("key", "centre.doc_id"), ["key", "doc_id"], "left_anti"), new)
-        left = store(_still_open(store(left, "passage-windows")), "passage-windows")
-        found, centres = found.union(new), 8 * centres
-    return found.drop("copied").distinct()
+    left = store(_after(met.where("doc_id <> a.doc_id or place <> a.place").select(windows.columns), found), "passage-windows")
+    left = _with_earliest(left).groupBy("doc_id").agg(F.collect_list(F.struct("key", "first", "place", "last", "asks")).alias("windows"))
+    parted = store(left.join(documents.hint("merge"), "doc_id").mapInArrow(
+        _split_keys(shortest), "key long, doc_id long, first int, place int, last int, asks boolean"), "passage-windows")
+    pairs = _with_earliest(parted).where("asks and doc_id > a.doc_id").select("a", _window().alias("b")).distinct()
+    return found.union(_compare(documents, pairs, shortest)).drop("copied").distinct()
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
