@@ -5,6 +5,9 @@ per row as ``client(prompt, context)`` and returns the raw answer text. An excep
 fails only its row: the row is recorded with outcome ``error`` and stays pending. The
 number of partitions bounds the number of concurrent calls.
 
+The caller says which exceptions mean a spent quota. Such a call has the outcome ``exhausted``, and
+its task makes no further calls; prompts that were not sent have no row.
+
 Spark may run a task again after a failure, so calls are at least once. Write the result
 of this operator to a table once, then validate and account from that table.
 """
@@ -23,16 +26,19 @@ CALL_SCHEMA = ("path string, folder string, file string, model string, prompt_ch
 
 
 def score_with_model(prompts: DataFrame, scorer_factory: Callable[[], Callable[[str, dict], str]],
-                     model: str, parallelism: int = 10, context_columns: tuple[str, ...] = ()) -> DataFrame:
-    """One row per prompt: its answer or error, with timing for quota accounting."""
+                     model: str, parallelism: int = 10, context_columns: tuple[str, ...] = (),
+                     quota_errors: tuple[type[Exception], ...] = ()) -> DataFrame:
+    """One row per call: its answer or error, with timing for quota accounting."""
     cols = ["path", "folder", "file", "prompt", "prompt_chars", *context_columns]
     rows = prompts.select(*cols).repartition(parallelism)
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        client = scorer_factory()
+        client, outcome = scorer_factory(), None
         for pdf in batches:
             out = []
             for rec in pdf.to_dict("records"):
+                if outcome == "exhausted":
+                    break
                 context = {c: rec[c] for c in context_columns}
                 started = datetime.now(timezone.utc)
                 t0 = time.monotonic()
@@ -40,7 +46,8 @@ def score_with_model(prompts: DataFrame, scorer_factory: Callable[[], Callable[[
                     answer = client(rec["prompt"], context)
                     outcome, error = "ok", None
                 except Exception as exc:
-                    answer, outcome, error = None, "error", f"{type(exc).__name__}: {exc}"
+                    answer, error = None, f"{type(exc).__name__}: {exc}"
+                    outcome = "exhausted" if isinstance(exc, quota_errors) else "error"
                 latency = int((time.monotonic() - t0) * 1000)
                 out.append((rec["path"], rec["folder"], rec["file"], model, rec["prompt_chars"], started,
                             latency if outcome == "ok" else None, outcome, answer, error))
@@ -51,6 +58,13 @@ def score_with_model(prompts: DataFrame, scorer_factory: Callable[[], Callable[[
     return rows.mapInPandas(call, CALL_SCHEMA)
 
 
+def calls_as_log(calls: DataFrame, account: str) -> DataFrame:
+    """The calls of one account as rows of the request log, for the quota jobs to count."""
+    number = F.xxhash64("model", "folder", "file", F.unix_micros("requested_at"))
+    return calls.select(number.alias("request_id"), F.lit(account).alias("account"), "model", F.col("requested_at").alias("ts"),
+                        F.col("requested_at").alias("ingested_at"), "outcome", F.col("prompt_chars").cast("int").alias("prompt_chars"), "latency_ms")
+
+
 class NoRecordedAnswer(LookupError):
     """The replay client has no recorded answer for a document."""
 

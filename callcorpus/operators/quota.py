@@ -233,10 +233,10 @@ def exhaustion_counts(clean: DataFrame) -> DataFrame:
         F.max(F.when(exhausted, F.col("ts"))).alias("last_exhausted_ts"))
 
 
-def quota_headroom(clean: DataFrame, catalog: DataFrame, as_of) -> DataFrame:
+def quota_headroom(clean: DataFrame, catalog: DataFrame, as_of, accounts: DataFrame | None = None) -> DataFrame:
     """account, model, minute_left, day_left, available, eligible at ``as_of``.
 
-    The state of a pair depends only on its requests up to ``as_of``, so later rows are
+    ``accounts`` names further accounts, which may have no clean rows; their quotas are unused. The state of a pair depends only on its requests up to ``as_of``, so later rows are
     filtered out before the replay.
     """
     as_of_col = F.lit(as_of).cast("timestamp")
@@ -245,7 +245,8 @@ def quota_headroom(clean: DataFrame, catalog: DataFrame, as_of) -> DataFrame:
     last = usage.groupBy("account", "model").agg(
         F.max_by(F.struct("minute_start", "minute_used", "day_start", "day_used"),
                  F.struct("ts", "request_id")).alias("s"))
-    accounts = clean.select("account").distinct()
+    known = clean.select("account")
+    accounts = (known if accounts is None else known.union(accounts.select("account"))).distinct()
     # Every account against every catalog model: the catalog is small and size-checked.
     pairs = accounts.crossJoin(_catalog(catalog))
     j = pairs.join(last, ["account", "model"], "left")
@@ -261,9 +262,12 @@ def quota_headroom(clean: DataFrame, catalog: DataFrame, as_of) -> DataFrame:
                     "ranking", "entry_no")
 
 
-def rank_models(clean: DataFrame, catalog: DataFrame, as_of) -> DataFrame:
-    """account, model, rank, day_left, minute_left, n_exhausted for eligible models at ``as_of``."""
-    head = quota_headroom(clean, catalog, as_of).where("eligible")
+def rank_models(clean: DataFrame, catalog: DataFrame, as_of, accounts: DataFrame | None = None) -> DataFrame:
+    """account, model, rank, day_left, minute_left, n_exhausted for eligible models at ``as_of``.
+
+    ``accounts`` may name accounts without clean rows, as in ``quota_headroom``.
+    """
+    head = quota_headroom(clean, catalog, as_of, accounts).where("eligible")
     exh = exhaustion_counts(clean.where(F.col("ts") <= F.lit(as_of).cast("timestamp"))).select(
         "account", "model", "n_exhausted")
     j = head.join(exh, ["account", "model"], "left").withColumn(

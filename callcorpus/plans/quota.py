@@ -80,8 +80,8 @@ def fallback_model(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 def select_scoring_model(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     t = Tables(spark, data_dir)
     clean, catalog = _clean(spark, data_dir, reused=True)
-    ranked = qt.rank_models(clean, catalog, _as_of(clean, as_of))
-    accounts = t.request_log.where(F.col("account").isNotNull()).select("account")
+    accounts = t.request_log.where(F.col("account").isNotNull()).select("account").distinct()
+    ranked = qt.rank_models(clean, catalog, _as_of(clean, as_of), accounts)
     return qt.select_scoring_model(accounts, ranked)
 
 

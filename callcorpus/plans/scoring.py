@@ -13,7 +13,7 @@ from callcorpus.operators.model_calls import first_recorded_answers, replay_clie
 from callcorpus.session import new_run_dir
 from callcorpus.sources.csv_tables import read_csv, write_csv
 from callcorpus.sources.tables import Tables, read_if_written
-from callcorpus.sources.versioned import read_latest, write_version
+from callcorpus.sources.versioned import add_batch, merge_batches, read_latest, write_version
 
 RESULT_SCHEMA = ("folder string, file string, innov_score int, innov_reason string, innov_present boolean, "
                  "proact_score int, proact_reason string, proact_present boolean, "
@@ -64,13 +64,22 @@ def new_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.score_transcripts(documents, sc.done_keys(ledger, t.analysis_results), t.model_responses)
 
 
+def keep_ledger(spark: SparkSession, ledger: DataFrame, scored: DataFrame, root: str) -> None:
+    """Add the keys of ``scored`` that ``ledger`` lacks to the ledger stored under ``root``, which starts with both."""
+    if read_latest(spark, root) is None:
+        write_version(ledger.select(*sc.KEY).unionByName(scored.select(*sc.KEY)).distinct(), root)
+    else:
+        add_batch(scored.select(*sc.KEY).distinct().join(ledger, sc.KEY, "left_anti"), root)
+        merge_batches(spark, root)
+
+
 def run_scoring(spark: SparkSession, documents: DataFrame, ledger: DataFrame, results_seed: DataFrame,
                 responses: DataFrame, root: str, n: int = 20) -> DataFrame:
     """One incremental scoring run against the result table and ledger kept under ``root``.
 
     Keys already in the kept results or ledger are done, so a rerun after a stop adds no
-    row. Order of writes: result rows first, then the ledger, then the run report. Returns
-    the rows new in this run.
+    row. Order of writes: result rows first, then the ledger, then the run report. The first run
+    writes the whole ledger, later ones add only the keys it lacks. Returns the rows new in this run.
     """
     results_root = f"{root}/analysis_results"
     ledger_root = f"{root}/ledger"
@@ -85,7 +94,7 @@ def run_scoring(spark: SparkSession, documents: DataFrame, ledger: DataFrame, re
     run_id = uuid4().hex
     scored.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(results_root)
     new_rows = spark.read.parquet(results_root).where(F.col("run_id") == run_id).select(*sc.RESULT_COLUMNS)
-    write_version(sc.merge_ledger(all_ledger, new_rows, all_results), ledger_root)
+    keep_ledger(spark, all_ledger, spark.read.parquet(results_root) if kept_ledger is not None else all_results.unionByName(new_rows), ledger_root)
     sc.scoring_summary(documents, done, new_rows, n).withColumn("run_id", F.lit(run_id)) \
         .write.mode("append").parquet(f"{root}/reports")
     return new_rows
