@@ -8,6 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from callcorpus.operators import corpus as cp
+from callcorpus.operators import fetching
 from callcorpus.operators import links as lk
 from callcorpus.operators.scoring import read_transcripts as read_transcript_files
 from callcorpus.session import materialize, new_run_dir
@@ -37,6 +38,16 @@ def pending_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return cp.pending_downloads(keys, cp.stored_keys(t.transcript_files.select("path")))
 
 
+def crawl_new_articles(spark: SparkSession, data_dir: str, max_open: int = 10, root: str | None = None) -> DataFrame:
+    """Fetch the article of every link that isn't stored yet, with stored pages standing in for the site."""
+    t = Tables(spark, data_dir)
+    urls = pending_downloads(spark, data_dir).select("url").where("url <> ''").distinct()
+    pages = cp.fetch_article_pages(urls, t.article_pages).select("url", "html", F.when(~F.col("ok"), F.col("error")).alias("problem"))
+    fetched = f"{root or new_run_dir(spark, 'crawl_new_articles')}/pages"
+    fetching.fetch_pages(pages, fetching.snapshot_fetcher_factory(), max_open).write.parquet(fetched)
+    return spark.read.parquet(fetched)
+
+
 def crawl_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     stored = cp.stored_keys(t.transcript_files.select("path"))
