@@ -33,10 +33,11 @@ def token_pieces(documents: DataFrame, vocabulary_path: str, capacity: int, end_
                 ids += end
                 rows += [(doc_id, at // capacity, at, len(piece) // 4, zlib.crc32(piece))
                          for at in range(0, len(ids) // 4, capacity) for piece in [ids[4 * at:4 * (at + capacity)]]]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
+            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)],
                                              names=["doc_id", "piece", "start", "length", "ids_crc32"])
     return documents.select("doc_id", "text").mapInArrow(
-        cut, "doc_id long, piece long, start long, length long, ids_crc32 long")
+        cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:

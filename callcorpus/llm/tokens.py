@@ -30,12 +30,14 @@ class WordTokenizer:
 
     These vocabularies never merge across the start of white space, so a text's ids are those
     of its words with their leading white space, one after another. New words are encoded
-    together, parted by a line or a bar that has one id of its own.
+    together, parted by a line or a bar that has one id of its own. Words that hold a special
+    token's string are encoded alone, as that string cuts the text around it.
     """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or r"\b\B").search
         self.known: dict[str, bytes] = {}
         self.bar = "\n" if self._ids("\n").size == 1 else " | "
         self.bar_id = self._ids(self.bar)[0]
@@ -48,6 +50,7 @@ class WordTokenizer:
     def _learn(self, words: set[str]) -> None:
         mark = self.bar.strip() or self.bar
         plain = [w for w in words if mark not in w and not w[:1].isspace() or w[:1] == " " and w[1:].strip() == w[1:] != "" and mark not in w]
+        plain = [w for w in plain if not self.special(w)]
         for w in words.difference(plain):
             self.known[w] = self._ids(w).tobytes()
         for at in range(0, len(plain), 1000):
@@ -64,7 +67,8 @@ class WordTokenizer:
         ids, known = [], self.known.__getitem__
         for text in texts:
             if self.one_case:  # A-Z are folded here already, to have fewer words to remember
-                text = text.encode().lower().decode()
+                folded = text.encode().lower().decode()
+                text = text if self.special(folded) else folded  # special tokens are told apart by case
             units = [text] if _UNSURE(text) else self.units(text)
             try:
                 ids.append(b"".join(map(known, units)))

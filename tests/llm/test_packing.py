@@ -10,14 +10,13 @@ from callcorpus.llm.packing import best_fit_decreasing, fewest_bins, pack_docume
 from callcorpus.llm.tokens import WordTokenizer, default_vocabulary, read_vocabulary
 
 TEXTS = ["", "a", "  two  spaces \n\n and\tmore  ", "Don't stop | now|here |", "é è́ ÀÉ x y", "x\x1cy \x1f z",
-         "<|endoftext|> stays text", " \n", "a\n b\n  c\n\n\nd", "日本語 text 123 4,5", "the cat " * 50, "\r\n\x85 a"]
+         "<|endoftext|> is one id", "x<|endoftext|>y a  <|endoftext|>\n b", "One <|ENDOFTEXT|> Two<|startoftext|>", " \n", "a\n b\n  c\n\n\nd", "日本語 text 123 4,5", "the cat " * 50, "\r\n\x85 a"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_the_library(name):
     path = default_vocabulary(name)
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     own = WordTokenizer(read_vocabulary(path))
     for _ in range(2):
         got = [np.frombuffer(b, np.uint32).tolist() for b in own.encode(TEXTS)]
@@ -44,7 +43,6 @@ def test_documents_round_trip(spark):
     rows = pack_documents(df, default_vocabulary("word_bpe_49k.json"), 128).collect()
     check(rows, 128)
     plain = Tokenizer.from_file(default_vocabulary("word_bpe_49k.json"))
-    plain.encode_special_tokens = True
     for i, text in docs:
         ids = plain.encode(text or "", add_special_tokens=False).ids + [0]
         mine = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)
