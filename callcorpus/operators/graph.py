@@ -15,17 +15,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Two steps alternate until the edges stop changing. First every node hands its larger
     neighbours to its smallest neighbour, then its smaller ones. Long chains fold up in about
     log(n) rounds, and the edge list never outgrows the first one. A node's neighbours are
-    only ever reduced with ``min`` and joined back, so a hub with very many neighbours is
-    combined before the shuffle and its join partition can be split.
+    only ever reduced with ``min``, which combines a hub's very many neighbours before the shuffle. The
+    minima are written before they are joined back, so that Spark can split the hub's partition there.
     """
     pairs = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     current = store(pairs.where("a <> b").distinct(), "components")
     before = None
     while True:
         both = current.union(current.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        least = store(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "components")
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        smallest = large.groupBy("a").agg(F.min("b").alias("m"))
+        smallest = store(large.groupBy("a").agg(F.min("b").alias("m")), "components")
         small = (large.join(smallest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .union(smallest).distinct())
         current = store(small, "components")
