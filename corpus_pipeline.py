@@ -6,7 +6,7 @@ All but the last return documents with the columns they came with.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from callcorpus.llm.decontamination import find_contamination
 from callcorpus.llm.jaccard_join import similar_documents
@@ -25,7 +25,9 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the lines that three or more of them repeat."""
-    return drop_repeated_lines(docs).select(docs.columns)
+    own = {c: f"own_{c}" for c in docs.columns if c in ("n_lines", "n_dropped")}  # counts of the step itself have these names
+    return drop_repeated_lines(docs.withColumnsRenamed(own)).select(
+        *(F.col(own.get(c, c)).alias(c) for c in docs.columns))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
