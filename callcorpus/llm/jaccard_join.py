@@ -99,7 +99,8 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80,
                     .agg(F.min(F.struct("doc_id", "bands")).alias("first"))
                     .select(*same, "first.*"), "jaccard-classes")
     keys = classes.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    hubs = keys.groupBy("band", "key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
+    # Written first, so that the join can split the partition of a very common key.
+    hubs = store(keys.groupBy("band", "key").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1"), "jaccard-hubs")
     touching = keys.join(hubs, ["band", "key"]).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
     clusters = connected_components(touching).withColumnRenamed("component", "cluster")
 

@@ -58,11 +58,11 @@ def read_records(source: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
 def record_dictionary(pages: DataFrame, sample: int = SAMPLE_PAGES, date: str = "") -> bytes:
     """A Zstandard dictionary trained on the records of about ``sample`` pages.
 
-    The sample only affects how small the archives get. With too few pages to train on, the
+    The sample only affects how small the archives get, and holds the first ``DICTIONARY_BYTES`` characters of a page at most. With too few pages to train on, the
     records themselves serve as the dictionary; without any it is empty.
     """
     n = pages.count()
-    some = pages.where(F.length("html") < 1 << 20).sample(min(1.0, sample / max(n, 1)), 17).limit(2 * sample).collect()
+    some = pages.withColumn("html", F.substring("html", 1, DICTIONARY_BYTES)).sample(min(1.0, sample / max(n, 1)), 17).limit(2 * sample).collect()
     records = [page_record(r["page_id"], r["url"], (r["html"] or "").encode(), None, date) for r in some]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, records).as_bytes()
@@ -74,7 +74,9 @@ def repeated_pages(pages: DataFrame, min_bytes: int = 100) -> DataFrame:
     """page_id, refers_to for pages whose payload, of at least ``min_bytes``, a smaller page_id has too."""
     payloads = pages.select("page_id", F.octet_length("html").alias("n"), F.sha2("html", 256).alias("digest")).where(
         F.col("n") >= min_bytes)
-    firsts = payloads.groupBy("digest", "n").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("times")).where("times > 1")
+    # Written first, so that the join can split the partition of a very common payload.
+    firsts = store(payloads.groupBy("digest", "n").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("times"))
+                   .where("times > 1"), "repeated-payloads")
     return payloads.join(firsts, ["digest", "n"]).where("page_id > refers_to").select("page_id", "refers_to")
 
 
