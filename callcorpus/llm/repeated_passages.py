@@ -14,24 +14,44 @@ from callcorpus.sources.tables import read_table
 
 SHINGLE = 5
 HASHES = 3  # a passage similar by 0.8 is missed by all of them with a probability below 0.01
+PLACE_BITS = 28  # for the place of a shingle in its text
 SPLITS = (3, 5, 10)  # hashes in each of the keys for the text around a shared shingle; more of them part closer versions
 
 
-def compact_windows(values: np.ndarray, shortest: int) -> list[tuple[int, int, int]]:
-    """(first, place, last) of every window whose smallest value stands at ``place``.
+def compact_windows(values: np.ndarray, texts: np.ndarray, shortest: int) -> np.ndarray:
+    """Rows text, first, place, last of every window whose smallest value stands at ``place``.
 
-    Each run of positions within first..last that holds ``place`` has its minimum there. The
-    windows are the nodes of the Cartesian tree of ``values``; those of fewer than ``shortest``
-    positions are left out with all below them. Of equal values, the first is the smallest.
+    ``texts`` says where each text starts in ``values``, and where the last one ends. Each run of positions within
+    first..last that holds ``place`` has its minimum there. The windows are the nodes of the Cartesian tree of a text's
+    values, without those of fewer than ``shortest`` positions. Of equal values, the first is the smallest.
     """
-    out, stack = [], [(0, len(values) - 1)]
-    while stack:
-        first, last = stack.pop()
-        if last - first + 1 >= shortest:
-            place = first + int(values[first:last + 1].argmin())
-            out.append((first, place, last))
-            stack += [(first, place - 1), (place + 1, last)]
-    return out
+    sizes = np.diff(texts)
+    long = np.flatnonzero(sizes >= shortest)
+    if not len(long):
+        return np.zeros((4, 0), np.int64)
+    # The place in the lower bits tells equal values apart.
+    place = np.arange(len(values), dtype=np.uint64) - np.repeat(texts[:-1], sizes).astype(np.uint64)
+    least, width = values >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | place, 1
+    while width < shortest:
+        step = min(width, shortest - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    # The smallest value of a window is that of a stretch of ``shortest`` positions too, and so are its smaller neighbours.
+    stretches = sizes[long] - shortest + 1
+    text = np.repeat(long, stretches)
+    least = least[np.arange(len(text)) + np.repeat(texts[long] - np.cumsum(stretches) + stretches, stretches)]
+    new = np.r_[True, (least[1:] != least[:-1]) | (text[1:] != text[:-1])]
+    least, text = least[new], text[new]
+    place = (least & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
+    first, last, ends, rising, now = [], (sizes[text] - 1).tolist(), place.tolist(), [], -1
+    low = least.tolist()
+    for i, (value, of) in enumerate(zip(low, text.tolist())):
+        if of != now:
+            rising, now = [], of
+        while rising and low[rising[-1]] > value:
+            last[rising.pop()] = ends[i] - 1
+        first.append(ends[rising[-1]] + 1 if rising else 0)
+        rising.append(i)
+    return np.stack([text, np.array(first, np.int64), place, np.array(last, np.int64)])
 
 
 def passage_windows(documents: DataFrame, shortest: int) -> DataFrame:
@@ -42,9 +62,7 @@ def passage_windows(documents: DataFrame, shortest: int) -> DataFrame:
             columns = [[], [], []]
             for salt in range(HASHES):
                 values = mix(hashes + np.uint64(salt * 0x9E3779B97F4A7C15 % 2**64))
-                found = [(doc, *w) for doc in np.flatnonzero(np.diff(first) >= shortest).tolist()
-                         for w in compact_windows(values[first[doc]:first[doc + 1]], shortest)]
-                doc, low, place, high = np.array(found, np.int64).reshape(-1, 4).T
+                doc, low, place, high = compact_windows(values, first, shortest)
                 columns[0].append(values[first[doc] + place])
                 columns[1].append(doc)
                 columns[2].append(np.stack([low, place, high]))
@@ -74,7 +92,7 @@ def _split_keys(shortest: int):
             for table, n_hashes in enumerate(SPLITS):
                 keys = [mix(key[of].view(np.uint64) + np.uint64(table * width + n)) for of, n in zip(fits, before)]
                 for n in range(n_hashes):
-                    least, reach = mix(hashes ^ mix(np.uint64([1000 * (table + 1) + n]))), 1
+                    least, reach = hashes * (mix(np.uint64([1000 * (table + 1) + n])) | np.uint64(1)), 1
                     while reach < width:
                         step = min(reach, width - reach)
                         least, reach = np.minimum(least[:-step], least[step:]), reach + step

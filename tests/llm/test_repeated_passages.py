@@ -12,7 +12,10 @@ def test_windows_cover_every_long_stretch_once():
     rng = np.random.default_rng(1)
     for _ in range(30):
         values = rng.integers(0, 30, 40)
-        windows = compact_windows(values, 7)
+        values = values.astype(np.uint64) << np.uint64(40)
+        text, *windows = compact_windows(np.r_[values[:5], values], np.array([0, 5, 45]), 7).tolist()
+        windows = list(zip(*windows))
+        assert set(text) == {1}
         for i in range(40):
             for j in range(i + 6, 40):
                 holds = [w for w in windows if w[0] <= i <= w[1] <= j <= w[2]]
