@@ -103,6 +103,8 @@ USAGE_SCHEMA = ("request_id bigint, account string, model string, ts timestamp,
 
 KEY_ORDER = ("account", "model", "ts", "request_id")
 
+STATE = "state"
+STATE_COLUMNS = ["from_minute_start", "from_minute_used", "from_day_start", "from_day_used"]
 SUMMARY_SCHEMA = ("pid int, minute_start bigint, minute_used bigint, day_start bigint, day_used bigint")
 
 
@@ -112,7 +114,8 @@ def _replay_partition(batches: Iterator[pd.DataFrame], entries: dict | None = No
 
     ``entries`` maps a partition id to ((account, model), QuotaState): the state its first
     key carries in from the partition before. With ``summary`` only the state after the
-    partition's last row is returned, and segments that cannot be the last are skipped.
+    partition's last row is returned, and segments that cannot be the last are skipped. A row with
+    the outcome ``state`` comes first of its key and holds the state to start from.
     """
     entries = entries or {}
     states: dict[tuple, QuotaState] = {}
@@ -137,12 +140,17 @@ def _replay_partition(batches: Iterator[pd.DataFrame], entries: dict | None = No
         segments = list(zip(bounds[:-1], bounds[1:]))
         if summary:
             segments = segments[-1:]
-        cols = {k: np.empty(len(pdf), dtype=np.int64) for k in ("ms", "mu", "ds", "du")}
+        cols = {k: np.zeros(len(pdf), dtype=np.int64) for k in ("ms", "mu", "ds", "du")}
         for a, b in segments:
             key = (acct[a], model[a])
             if key != last_key:
                 states = {}
             state = states.get(key)
+            if pdf["outcome"].iat[a] == STATE:
+                states[key] = state = QuotaState(*(int(pdf[c].iat[a]) for c in STATE_COLUMNS))
+                last_key, a = key, a + 1
+                if a == b:
+                    continue
             ms, mu, ds, du, new_state = replay(ts[a:b], outcome[a:b], int(pdf["requests_per_minute"].iat[a]),
                                                int(pdf["requests_per_day"].iat[a]), state)
             states[key] = new_state
@@ -156,8 +164,8 @@ def _replay_partition(batches: Iterator[pd.DataFrame], entries: dict | None = No
         out["minute_used"] = cols["mu"].astype("int32")
         out["day_start"] = pd.to_datetime(cols["ds"], unit="us", utc=True)
         out["day_used"] = cols["du"].astype("int32")
-        yield out[["request_id", "account", "model", "ts", "outcome", "minute_start", "minute_used",
-                   "day_start", "day_used", "requests_per_minute", "requests_per_day"]]
+        yield out.loc[out["outcome"] != STATE, ["request_id", "account", "model", "ts", "outcome", "minute_start", "minute_used",
+                                                "day_start", "day_used", "requests_per_minute", "requests_per_day"]]
     if summary and pid is not None:
         end = states[last_key]
         yield pd.DataFrame({"pid": [pid], "minute_start": [end.minute_start], "minute_used": [end.minute_used],
@@ -173,9 +181,12 @@ def _entry_states(bounds: list, exits: dict) -> dict:
     return entries
 
 
-def quota_usage(clean: DataFrame, catalog: DataFrame, partitions: int | None = None) -> DataFrame:
+def quota_usage(clean: DataFrame, catalog: DataFrame, partitions: int | None = None, earlier: DataFrame | None = None) -> DataFrame:
     """Every clean request with its key's minute and day window state right after it.
 
+    ``earlier`` may hold the usage right after an earlier request of some keys (account, model, ts, minute_start, minute_used,
+    day_start, day_used), to go on from there without the requests up to then.
+
     Rows are range-partitioned by (account, model, ts, request_id), so a key with many
     requests is cut by time into several partitions instead of running in one task, and
     checkpointed in that layout. The windows of a key are a chain, so a partition that
@@ -197,7 +208,13 @@ def quota_usage(clean: DataFrame, catalog: DataFrame, partitions: int | None = N
     from callcorpus.session import materialize
     spark = clean.sparkSession
     # Python gets times as microseconds, which mean the same in every session time zone.
-    rows = _with_limits(clean.select("request_id", "account", "model", "ts", "outcome", F.unix_micros("ts").alias("us")), catalog)
+    rows = clean.select("request_id", "account", "model", "ts", "outcome", F.unix_micros("ts").alias("us"))
+    if earlier is not None:
+        rows = rows.unionByName(earlier.select(
+            F.lit(None).cast("long").alias("request_id"), "account", "model", "ts", F.lit(STATE).alias("outcome"), F.unix_micros("ts").alias("us"),
+            F.unix_micros("minute_start").alias(STATE_COLUMNS[0]), F.col("minute_used").alias(STATE_COLUMNS[1]),
+            F.unix_micros("day_start").alias(STATE_COLUMNS[2]), F.col("day_used").alias(STATE_COLUMNS[3])), allowMissingColumns=True)
+    rows = _with_limits(rows, catalog)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = materialize(rows.repartitionByRange(n, *KEY_ORDER).sortWithinPartitions(*KEY_ORDER))
     ordered = ordered.withColumn("pid", F.spark_partition_id())

@@ -8,7 +8,7 @@
   The emitted table is the de-duplication state, read back for recent days only.
 * ``quota_usage_stream``: running minute and day usage per (account, model) over the
   cleaned stream. Late requests are applied in their place, by replaying their key from
-  the last point they cannot change.
+  the day they belong to.
 
 All three use ``trigger(availableNow=True)`` here, so a run processes what has arrived
 and stops; a service would use a processing-time trigger with the same code.
@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
+from callcorpus.functions.text import utc_date
 from callcorpus.operators import quota as qt
 from callcorpus.operators import scoring as sc
 from callcorpus.operators.sizing import broadcast_if_small
@@ -124,6 +125,8 @@ def ingest_request_log_stream(spark: SparkSession, log_source: str, catalog: Dat
 # -- quota usage ------------------------------------------------------------------------------
 
 USAGE_COLUMNS = ("request_id", "account", "model", "ts", "outcome", "minute_start", "minute_used", "day_start", "day_used")
+USAGE_TABLE = ("request_id long, account string, model string, ts timestamp, outcome string, minute_start timestamp, minute_used int, "
+               "day_start timestamp, day_used int, batch_id long, day date")
 
 
 def current_usage(written: DataFrame) -> DataFrame:
@@ -136,28 +139,33 @@ def quota_usage_stream(spark: SparkSession, clean_source: str, catalog: DataFram
                        max_files_per_trigger: int = 1000) -> DataFrame:
     """Running window usage of every request in a stream of clean log rows, in any order of arrival.
 
-    Each micro-batch replays the keys it touches with the batch replay, from the last request
-    before its earliest new one at which both windows of the key started afresh; nothing
-    before that can change. The replayed rows are added under the batch's number, and the
-    newest row of a request counts.
+    Each micro-batch replays only the keys it touches, from the day of their earliest new request on. Where they stood
+    before is kept as one state for each key and day, so no older usage is read. The replayed rows are added
+    under the batch's number, and the newest row of a request, or state of a day, counts.
     """
-    path, key = f"{root}/usage", ["account", "model"]
+    usage_path, state_path, key = f"{root}/usage", f"{root}/states", ["account", "model"]
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         rows = store(batch.select("request_id", *key, "ts", "outcome"), "usage-batch")
-        written = read_if_written(spark, path)
+        since = store(rows.groupBy(*key).agg(F.min(utc_date("ts")).alias("since")), "usage-since")
+        first_day = since.agg(F.min("since")).first()[0]
+        written, states, earlier = read_if_written(spark, usage_path, USAGE_TABLE), read_if_written(spark, state_path), None
+        if first_day is None:
+            return
         if written is not None:
-            known = current_usage(written.where(F.col("batch_id") < batch_id))
-            since = rows.groupBy(*key).agg(F.min("ts").alias("since"))
-            known = store(known.join(since, key), "usage-known")
-            fresh = (known.where("ts <= since and minute_start = ts and day_start = ts").groupBy(*key)
-                     .agg(F.max("ts").alias("fresh")))
-            again = known.join(fresh, key, "left").where("fresh is null or ts >= fresh").select(rows.columns)
+            older = F.col("batch_id") < batch_id
+            again = current_usage(written.where((F.col("day") >= F.lit(first_day)) & older).join(since, key).where("day >= since")).select(rows.columns)
             rows = rows.join(again.select("request_id"), "request_id", "left_anti").union(again)
-        usage = qt.quota_usage(rows, catalog).select(*USAGE_COLUMNS)
-        usage.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+        if states is not None:
+            earlier = (states.where(older).join(since, key).where("day < since").groupBy(*key)
+                       .agg(F.max_by("state", F.struct("day", "batch_id")).alias("s")).select(*key, "s.*"))
+        number = F.lit(batch_id).cast("long").alias("batch_id")
+        usage = store(qt.quota_usage(rows, catalog, earlier=earlier).select(*USAGE_COLUMNS, number, utc_date("ts").alias("day")), "usage-replayed")
+        usage.repartitionByRange("day", *key, "ts").write.mode("append").partitionBy("day").parquet(usage_path)
+        state = F.struct("ts", "minute_start", "minute_used", "day_start", "day_used")
+        usage.groupBy(*key, "day").agg(F.max_by(state, F.struct("ts", "request_id")).alias("state")).select("*", number).write.mode("append").parquet(state_path)
 
     query = (file_stream(spark, clean_source, LOG_SCHEMA, max_files_per_trigger).writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", f"{root}/checkpoint_usage").trigger(availableNow=True).start())
     query.awaitTermination()
-    return current_usage(spark.read.parquet(path))
+    return current_usage(spark.read.schema(USAGE_TABLE).parquet(usage_path))

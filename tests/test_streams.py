@@ -1,6 +1,7 @@
 import datetime
-import random
 import json
+import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -89,3 +90,24 @@ def test_log_stream_goes_on_after_a_stop_between_its_writes(spark, scratch):
     log.where("request_id = 2").selectExpr("*", "'unknown_model' as reason", "0 as batch_id").write.parquet(f"{scratch}/root/quarantine")
     assert [r.request_id for r in jobs.ingest_request_log_stream(spark, f"{scratch}/log", catalog, f"{scratch}/root").collect()] == [1]
     assert spark.read.parquet(f"{scratch}/root/quarantine").count() == 1
+
+
+def test_usage_stream_reads_no_older_days_and_no_other_keys(spark, scratch):
+    # Requests made up for the test: one on each day, then the next day's. Old usage is made unreadable in between.
+    start = datetime.datetime(2026, 3, 1, 23, 59, 30, tzinfo=datetime.timezone.utc)
+    log = [(i, "a", "m", start + datetime.timedelta(hours=23 * i), start, "ok", 10, None) for i in range(6)]
+    catalog = spark.createDataFrame([("m", 5, 60, 1, 1, 0)], "name string, requests_per_minute int, requests_per_day int, "
+                                                             "ranking int, top_k int, entry_no int")
+    spark.createDataFrame(log[:5], jobs.LOG_SCHEMA).coalesce(1).write.parquet(f"{scratch}/clean")
+    jobs.quota_usage_stream(spark, f"{scratch}/clean", catalog, f"{scratch}/root")
+    for folder, _, files in os.walk(f"{scratch}/root/usage"):
+        for name in files:
+            if "day=" in folder and name.endswith(".parquet"):
+                with open(f"{folder}/{name}", "wb") as f:
+                    f.write(b"not a table")
+                os.path.exists(f"{folder}/.{name}.crc") and os.remove(f"{folder}/.{name}.crc")
+    spark.createDataFrame(log[5:], jobs.LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/clean")
+    jobs.quota_usage_stream(spark, f"{scratch}/clean", catalog, f"{scratch}/root")
+    got = spark.read.schema("request_id long, minute_used int, day_used int").parquet(f"{scratch}/root/usage/day=2026-03-06").collect()
+    want = qt.quota_usage(spark.createDataFrame(log, jobs.LOG_SCHEMA), catalog).where("request_id = 5").first()
+    assert [(r.request_id, r.minute_used, r.day_used) for r in got] == [(5, want.minute_used, want.day_used)]
