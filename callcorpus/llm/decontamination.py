@@ -15,7 +15,7 @@ GRAM = 3
 ITEMS_PER_PASS = 20_000  # items that one pass over the documents carries to every task
 SAMPLED = 3  # embedding positions in one hash key
 RECALL = 0.99
-MOST_KEYS = 40  # items that need more keys than this are compared outright
+PART_WORDS = 30  # longer items are looked for by parts of at most this length
 TRIED = 1000  # edited copies that tell how many keys items of one length need
 
 
@@ -31,18 +31,21 @@ def embedding_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, size
 
     The walk writes the word it stands on three times ``size`` times over. Before each step a
     random bit, drawn by position and word, says whether it moves on. Two windows a few edits
-    apart soon walk in step again, so their outputs differ in few positions.
+    apart soon walk in step again, so their outputs differ in few positions. The key is 0 where the
+    walk was over before all sampled positions; it then says nothing.
     """
     rng = np.random.default_rng([size, repetition])
     sampled = set(rng.choice(2 * size, SAMPLED, replace=False).tolist())
     salts = rng.integers(1, 2**63, 3 * size, dtype=np.uint64)
     at, key = np.zeros(len(starts), np.int64), np.full(len(starts), size * 1000 + repetition, np.uint64)
+    anything = np.zeros(len(starts), bool)
     for step in range(max(sampled) + 1):
         word = np.where((at < size) & (starts + at < ends), words[np.minimum(starts + at, len(words) - 1)], np.uint64(0))
         if step in sampled:
             key = mix(key ^ word)
+            anything |= word != 0
         at += ((word ^ salts[step]) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(63)).astype(np.int64)
-    return key
+    return np.where(anything, key, np.uint64(0))
 
 
 def least_edits(item: list[int], passage: list[int]) -> int:
@@ -66,7 +69,11 @@ def least_edits(item: list[int], passage: list[int]) -> int:
 
 
 class ItemIndex:
-    """Benchmark items as word hashes, with their word grams and embedding keys."""
+    """Benchmark items as word hashes, with the word grams and embedding keys of their parts.
+
+    Of a copy's parts, at least one has no more than its own share of the allowed edits. So items of any
+    length are found by their parts, and then compared in full.
+    """
 
     def __init__(self, item_ids: list, texts: pa.Array, recall: float):
         words, first = word_hashes(texts)
@@ -74,18 +81,22 @@ class ItemIndex:
         keep = np.flatnonzero(sizes >= GRAM)
         self.ids = [item_ids[i] for i in keep]
         self.items = [words[first[i]:first[i + 1]] for i in keep]
-        self.sizes = sizes[keep]
         if not len(keep):
             return
-        owner = np.repeat(np.arange(len(keep)), self.sizes - GRAM + 1)
+        parts = -(-sizes[keep] // PART_WORDS)
+        self.item = np.repeat(np.arange(len(keep)), parts)
+        number, size = np.arange(len(self.item)) - np.repeat(np.cumsum(parts) - parts, parts), sizes[keep][self.item]
+        self.offset = number * size // parts[self.item]
+        self.sizes = (number + 1) * size // parts[self.item] - self.offset
+        owner = np.repeat(np.arange(len(self.item)), self.sizes - GRAM + 1)
         place = np.concatenate([np.arange(n - GRAM + 1) for n in self.sizes])
-        flat = np.r_[0, np.cumsum(self.sizes)]
-        grams, _ = shingle_hashes(np.concatenate(self.items), flat, GRAM)
+        flat, together = np.r_[0, np.cumsum(self.sizes)], np.concatenate(self.items)
+        grams, _ = shingle_hashes(together, flat, GRAM)
         order = np.argsort(grams, kind="stable")
         self.grams, self.owner, self.place = grams[order], owner[order], place[order]
-        self.repetitions = self._repetitions(recall)
+        self.repetitions = {n: self._repetitions(n, recall) for n in np.unique(self.sizes).tolist()}
         needed = np.array([self.repetitions[n] for n in self.sizes.tolist()])
-        self.keys, together = [], np.concatenate(self.items)
+        self.keys = []
         for r in range(needed.max()):
             held = np.flatnonzero(needed > r)
             keys = np.zeros(len(held), np.uint64)
@@ -96,33 +107,26 @@ class ItemIndex:
             order = np.argsort(keys, kind="stable")
             self.keys.append((keys[order], held[order]))
 
-    def _repetitions(self, recall: float) -> dict[int, int]:
-        """For each item length, enough keys to find the asked share of copies with the most edits allowed.
+    def _repetitions(self, size: int, recall: float) -> int:
+        """Enough keys to find the asked share of copies of ``size`` words with the most edits allowed.
 
-        Random copies are looked for with the very keys that the search uses. Lengths that need more
-        than ``MOST_KEYS`` get 0: for them, comparing every candidate costs less.
+        Random copies are looked for with the very keys that the search uses.
         """
-        rng, needed = np.random.default_rng(7), {}
-        for size in np.unique(self.sizes).tolist():
-            items = rng.integers(1, 2**63, (TRIED, size), dtype=np.uint64)
-            copies = np.zeros_like(items)
-            for item, row in zip(items, copies):
-                copy = item.tolist()
-                for _ in range(int(allowed_edits(size))):
-                    at, kind = int(rng.integers(len(copy))), int(rng.integers(3))
-                    copy[at:at + (kind != 0)] = [int(rng.integers(2**63))] * (kind != 1)
-                row[:len(copy)] = copy[:size]
-            starts, missed, needed[size] = np.arange(TRIED) * size, np.ones(TRIED, bool), 0
-            for r in range(MOST_KEYS):
-                one, other = (embedding_keys(x.ravel(), starts, starts + size, size, r) for x in (items, copies))
-                missed &= one != other
-                if missed.mean() <= (1 - recall) / 2:  # half, as the copies are only a sample
-                    needed[size] = r + 1
-                    break
-            else:
-                # Longer items need still more keys.
-                return needed | {n: 0 for n in np.unique(self.sizes).tolist() if n > size}
-        return needed
+        rng = np.random.default_rng([7, size])
+        items = rng.integers(1, 2**63, (TRIED, size), dtype=np.uint64)
+        copies = np.zeros_like(items)
+        for item, row in zip(items, copies):
+            copy = item.tolist()
+            for _ in range(int(allowed_edits(size))):
+                at, kind = int(rng.integers(len(copy))), int(rng.integers(3))
+                copy[at:at + (kind != 0)] = [int(rng.integers(2**63))] * (kind != 1)
+            row[:len(copy)] = copy[:size]
+        starts, missed, r = np.arange(TRIED) * size, np.ones(TRIED, bool), 0
+        while missed.mean() > (1 - recall) / 2:  # half, as the copies are only a sample
+            one, other = (embedding_keys(x.ravel(), starts, starts + size, size, r) for x in (items, copies))
+            missed &= (one != other) | (one == 0)
+            r += 1
+        return r
 
     def _ranges(self, sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every (index into keys, index into sorted_keys) of equal values."""
@@ -141,7 +145,7 @@ class ItemIndex:
         edits = allowed_edits(size)
         # An edit spoils at most GRAM grams, so a copy keeps at least this many of the item's. It shifts
         # them against each other by at most one word, so the kept ones start close together.
-        _, pair = np.unique(text * len(self.items) + owner, return_inverse=True)
+        _, pair = np.unique(text * len(self.item) + owner, return_inverse=True)
         line = pair * (len(words) + 4 * int(self.sizes.max())) + start
         order = np.argsort(line, kind="stable")
         line = line[order]
@@ -150,23 +154,21 @@ class ItemIndex:
         enough = together >= size - GRAM + 1 - GRAM * edits
         text, owner, size, start, edits = (x[enough] for x in (text, owner, size, start, edits))
         seen = set()
-        for t, i, at in self._candidates(words, first, text, owner, size, start, edits):
+        for t, part, at in self._candidates(words, first, text, size, start, edits):
+            i, at = int(self.item[part]), at - int(self.offset[part])
             if (t, i, at) in seen or (t, i) in seen:
                 continue
             seen.add((t, i, at))
-            n, most = int(self.sizes[i]), int(allowed_edits(self.sizes[i]))
-            low, high = first[t] + max(0, at - most), min(first[t + 1], first[t] + at + n + most)
+            n, most = len(self.items[i]), int(allowed_edits(len(self.items[i])))
+            low, high = first[t] + max(0, at - 2 * most), min(first[t + 1], first[t] + at + n + 2 * most)
             fewest = least_edits(self.items[i].tolist(), words[low:high].tolist())
             if fewest <= most:
                 seen.add((t, i))
                 yield t, i, max(0, at), fewest
 
-    def _candidates(self, words, first, text, owner, size, start, edits) -> Iterator[tuple[int, int, int]]:
-        """(text, item, window start) where an edited copy may stand, given where kept grams put its start."""
-        keyed = np.array([self.repetitions[n] for n in size.tolist()], np.int64) > 0
-        yield from zip(text[~keyed].tolist(), owner[~keyed].tolist(), start[~keyed].tolist())
-        # An edited copy may be shifted against the item by as many words as there are edits.
-        text, size, start, edits = (x[keyed] for x in (text, size, start, edits))
+    def _candidates(self, words, first, text, size, start, edits) -> Iterator[tuple[int, int, int]]:
+        """(text, part of an item, window start) where an edited copy may stand, given where kept grams put its start."""
+        # An edited copy may be shifted against the part by as many words as there are edits.
         spread = 2 * edits + 1
         shift = np.arange(spread.sum()) - np.repeat(np.cumsum(spread) - spread + edits, spread)
         t, s = np.repeat(text, spread), np.repeat(size, spread)
@@ -176,8 +178,10 @@ class ItemIndex:
             _, t, at = windows[:, windows[0] == size]
             for r in range(self.repetitions[size]):
                 keys, order = self.keys[r]
-                window, entry = self._ranges(keys, embedding_keys(words, first[t] + at, first[t + 1], size, r))
-                yield from zip(t[window].tolist(), order[entry].tolist(), at[window].tolist())
+                found = embedding_keys(words, first[t] + at, first[t + 1], size, r)
+                told = np.flatnonzero(found)
+                window, entry = self._ranges(keys, found[told])
+                yield from zip(t[told[window]].tolist(), order[entry].tolist(), at[told[window]].tolist())
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, recall: float = RECALL,
@@ -192,8 +196,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, recall: float
     Such a passage shares many runs of three words with the item. Around these places, windows of the
     item's size are embedded by random walks that turn edits into differing positions; hashes of
     a few sampled positions, repeated until ``recall`` is reached for items of that length, give the
-    candidates, whose edit distance is then computed exactly. Long items, which would need very many
-    hashes, are compared at all these places. Tasks carry at most ``items_per_pass`` items; larger
+    candidates, whose edit distance is then computed exactly. Items of over 30 words are embedded by parts. Rows with
+    the same doc_id are searched one by one. Tasks carry at most ``items_per_pass`` items; larger
     benchmarks take more passes over the documents.
     """
     parts = max(1, -(-benchmark.count() // items_per_pass))

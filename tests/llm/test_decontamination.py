@@ -1,6 +1,10 @@
 import random
 
-from callcorpus.llm.decontamination import find_contamination, least_edits
+import pyarrow as pa
+import pytest
+
+from callcorpus.llm.decontamination import ItemIndex, find_contamination, least_edits
+from callcorpus.llm.words import word_hashes
 
 
 def edit_distance_to_part(item, passage):
@@ -69,3 +73,21 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert find_contamination(docs, items).collect() == []
     assert find_contamination(docs.limit(0), spark.createDataFrame([(1, "a b c d")], items.schema)).collect() == []
+
+
+@pytest.mark.parametrize("size", [15, 59, 200])
+def test_copies_with_the_most_edits_are_found(size):
+    # Items and their edited copies are made up for the test.
+    rng = random.Random(size)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))
+    items = [[word() for _ in range(size)] for _ in range(300)]
+    texts = []
+    for item in items:
+        copy = list(item)
+        for _ in range(size // 5):
+            at, kind = rng.randrange(len(copy)), rng.randrange(3)
+            copy[at:at + (kind != 0)] = [word()] * (kind != 1)
+        texts.append(" ".join([word() for _ in range(30)] + copy + [word() for _ in range(30)]))
+    index = ItemIndex(list(range(300)), pa.array(" ".join(i) for i in items), 0.99)
+    found = [(t, i) for t, i, _, _ in index.search(*word_hashes(pa.array(texts)))]
+    assert all(t == i for t, i in found) and len(set(found)) >= 0.99 * 300
