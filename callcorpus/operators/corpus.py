@@ -10,6 +10,7 @@ from callcorpus.functions.html import article_text
 from callcorpus.functions.paths import file_of, folder_of
 from callcorpus.functions.text import url_period
 from callcorpus.operators.links import explode_links, transcript_keys
+from callcorpus.operators.sizing import broadcast_if_small
 
 ARTICLE_SCHEMA = StructType([StructField("found", BooleanType()), StructField("text", StringType())])
 
@@ -25,11 +26,16 @@ def _article_body(html: pd.Series) -> pd.DataFrame:
 
 
 def latest_pages(article_pages: DataFrame) -> DataFrame:
-    """One row per url: its latest fetch by fetched_at, ties by the greater html."""
-    order = F.struct("fetched_at", "html")
-    return (article_pages.groupBy("url")
-            .agg(F.max_by(F.struct("http_status", "html", "error"), order).alias("r"))
-            .select("url", "r.http_status", "r.html", "r.error"))
+    """One row per url: its latest fetch by fetched_at, ties by the greater html.
+
+    Which urls were fetched more than once is found on urls alone. Only their pages are compared; all others
+    pass without a shuffle, unless the repeated urls are too many to broadcast.
+    """
+    repeated = broadcast_if_small(article_pages.groupBy("url").agg(F.count("*").alias("times")).where("times > 1").select("url"))
+    fields, order = ["http_status", "html", "error"], F.struct("fetched_at", "html")
+    latest = (article_pages.join(repeated, "url", "left_semi").groupBy("url").agg(F.max_by(F.struct(*fields), order).alias("r"))
+              .select("url", *(f"r.{c}" for c in fields)))
+    return article_pages.join(repeated, "url", "left_anti").select("url", *fields).union(latest)
 
 
 def extract_article_text(article_pages: DataFrame) -> DataFrame:

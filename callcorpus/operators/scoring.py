@@ -24,8 +24,8 @@ DEFAULT_RUBRIC = (
 PROMPT_SEPARATOR = "\n\nTranscript:\n"
 
 
-def read_transcripts(transcript_files: DataFrame) -> DataFrame:
-    """path, folder, file, text, error for every '.md' file read as UTF-8.
+def read_transcripts(transcript_files: DataFrame, *also: str) -> DataFrame:
+    """path, folder, file, text, error for every '.md' file read as UTF-8, and the columns named in ``also``.
 
     CRLF becomes LF and a byte order mark is kept. Invalid UTF-8 gives null text and the
     error ``invalid_utf8``.
@@ -35,7 +35,7 @@ def read_transcripts(transcript_files: DataFrame) -> DataFrame:
     return (transcript_files.where(F.col("path").endswith(".md"))
             .select("path", folder_of("path").alias("folder"), file_of("path").alias("file"),
                     F.when(valid, F.replace(raw, F.lit("\r\n"), F.lit("\n"))).alias("text"),
-                    F.when(~valid, F.lit("invalid_utf8")).alias("error")))
+                    F.when(~valid, F.lit("invalid_utf8")).alias("error"), *also))
 
 
 def ledger_keys(processed_ledger: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from callcorpus.operators import fetching
 from callcorpus.operators import links as lk
 from callcorpus.operators.scoring import read_transcripts as read_transcript_files
 from callcorpus.session import materialize, new_run_dir
+from callcorpus.session import store as store_table
 from callcorpus.sources.tables import Tables, read_if_written
 from callcorpus.sources.transcript_tree import pick_latest_file, safe_folder
 from callcorpus.sources.transcript_tree import write_transcript_tree as write_tree
@@ -29,7 +30,8 @@ def extract_article_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_transcript_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     keys = lk.transcript_keys(lk.explode_links(t.transcript_links))
-    return cp.one_transcript_per_period(keys, cp.extract_article_text(t.article_pages))
+    # The text is used twice: to see which pages have one, and to attach it to the chosen links.
+    return cp.one_transcript_per_period(keys, store_table(cp.extract_article_text(t.article_pages), "article-text"))
 
 
 def pending_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +100,7 @@ def write_transcript_tree(spark: SparkSession, data_dir: str, root: str | None =
     t = Tables(spark, data_dir)
     out = new_run_dir(spark, "write_transcript_tree")
     root = root or f"{out}/corpus"
-    docs = read_transcript_files(t.transcript_files).join(
-        t.transcript_files.select("path", "modified_at"), "path")
-    chosen = pick_latest_file(docs)
+    chosen = pick_latest_file(read_transcript_files(t.transcript_files, "modified_at"))
     chosen.where(~safe_folder(F.col("folder"))).select("path", "folder", "file").write.parquet(f"{out}/refused")
     write_tree(chosen.where(safe_folder(F.col("folder"))), root).write.parquet(f"{out}/written")
     return spark.read.parquet(f"{out}/written")
