@@ -161,17 +161,21 @@ def term_document_frequency(quarter_docs: DataFrame) -> DataFrame:
         F.count("*").cast("bigint").alias("n_docs"), F.sum("occ").cast("bigint").alias("n_occurrences"))
 
 
-def top_terms_by_company(documents: DataFrame, top: int = 10) -> DataFrame:
-    """symbol, rank, term, weight: the top terms of each company by tf * ln(N / df)."""
+def company_term_weights(documents: DataFrame) -> DataFrame:
+    """folder, term, df, weight of every word of every company: weight is tf * ln(N / df) over companies."""
     docs = one_document_per_key(documents)
     n_companies = docs.select("folder").distinct().count()
     tf = (docs.select("folder", F.explode(words("text")).alias("term"))
           .groupBy("folder", "term").agg(F.count("*").alias("tf")))
     df = tf.groupBy("term").agg(F.count("*").alias("df"))
-    weighted = tf.join(df, "term").select(
-        "folder", "term", (F.col("tf") * F.log(F.lit(float(n_companies)) / F.col("df"))).alias("weight"))
+    return tf.join(df, "term").select(
+        "folder", "term", "df", (F.col("tf") * F.log(F.lit(float(n_companies)) / F.col("df"))).alias("weight"))
+
+
+def top_terms_by_company(documents: DataFrame, top: int = 10) -> DataFrame:
+    """symbol, rank, term, weight: the top terms of each company by tf * ln(N / df)."""
     w = Window.partitionBy("folder").orderBy(F.desc("weight"), F.asc("term"))
-    return (weighted.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+    return (company_term_weights(documents).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
             .select(F.col("folder").alias("symbol"), F.col("rank").cast("int"), "term", "weight"))
 
 

@@ -8,6 +8,7 @@ from callcorpus.operators import analytics as an
 from callcorpus.operators import links as lk
 from callcorpus.operators import scoring as sc
 from callcorpus.operators import text_mining as tm
+from callcorpus.operators import wording as wd
 from callcorpus.sources.tables import Tables
 
 
@@ -77,6 +78,14 @@ def top_terms_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     return tm.top_terms_by_company(_documents(spark, data_dir))
 
 
+def wording_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wd.wording_changes(_documents(spark, data_dir))
+
+
+def company_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wd.company_peers(_documents(spark, data_dir))
+
+
 def transcript_topic_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     return tm.transcript_topic_clusters(_documents(spark, data_dir), k=k)
 

@@ -27,6 +27,18 @@ def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.scorer_agreement(Tables(spark, data_dir).model_responses)
 
 
+def harmonize_scores(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Transcripts' scores without the models' leanings; the leanings are written to ``root``/leanings."""
+    first = store(answers.first_answers(Tables(spark, data_dir).model_responses), "harmonize_scores")
+    written = f"{root or new_run_dir(spark, 'harmonize_scores')}/leanings"
+    answers.model_leanings(first).write.parquet(written)
+    return answers.harmonize_scores(first, spark.read.parquet(written))
+
+
+def evidence_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return speakers.evidence_passages(speaker_turns(spark, data_dir))
+
+
 def plan_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_plan.plan_scoring_run(pending_transcripts(spark, data_dir), Tables(spark, data_dir).model_catalog)
 
