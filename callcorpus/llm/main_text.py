@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -31,57 +32,76 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 ENDS = [(BLOCKS - {"li", "td", "th", "tr"}, {"p"}), ({"li"}, {"li", "p"}), ({"dd", "dt"}, {"dd", "dt", "p"}),
         ({"td", "th"}, {"td", "th", "p"}), ({"tr"}, {"tr", "td", "th", "p"}), ({"option"}, {"option"})]
 HOLDERS = {"ul", "ol", "dl", "table", "div", "section", "article", "body", "blockquote"}
+#: What an element is filed under while it is open, where that is more than its tag.
+KINDS = {tag: (tag, *["any block"] * (tag in BLOCKS), *["any holder"] * (tag in HOLDERS)) for tag in BLOCKS | HOLDERS}
 
 
 class Element:
     __slots__ = ("tag", "names", "parent", "children", "chars", "tags", "link_chars", "link_tags", "density", "total", "top",
-                 "around", "plain")
+                 "around", "plain", "depth", "article")
 
     def __init__(self, tag: str, names: str, parent: "Element | None"):
         self.tag, self.names, self.parent, self.children = tag, names, parent, []
         self.around, self.plain = frozenset(), 0
+        self.depth = parent.depth + 1 if parent else 0
+        self.article = self if tag == "article" else parent and parent.article  # the nearest one around it
 
 
 class _Tree(HTMLParser):
-    """Builds the element tree as browsers do for unclosed, stray and nested tags."""
+    """Builds the element tree as browsers do for unclosed, stray and nested tags.
+
+    The places of open elements are kept by tag, so that closing takes no search through unclosed ones.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.here = Element("html", "", None)
-
-    def _close(self, tags: set[str], barriers: set[str]) -> None:
-        """Close the nearest open element of ``tags`` with all inside it, unless a barrier is nearer."""
-        node = self.here
-        while node.parent is not None:
-            if node.tag in tags:
-                self.here = node.parent
-                return
-            if node.tag in barriers:
-                return
-            node = node.parent
+        self.open, self.places = [self.root], defaultdict(list)
+
+    def _enter(self, node: Element) -> None:
+        for kind in KINDS.get(node.tag) or (node.tag,):
+            self.places[kind].append(len(self.open))
+        self.open.append(node)
+        self.here = node
+
+    def _leave(self, place: int) -> None:
+        """Close the open element at ``place`` and all inside it."""
+        while len(self.open) > place:
+            for kind in KINDS.get(tag := self.open.pop().tag) or (tag,):
+                self.places[kind].pop()
+        self.here = self.open[-1]
+
+    def _close(self, tags: set[str], barrier: str | None) -> None:
+        """Close the nearest open element of ``tags`` with all inside it, unless one of the barrier's kind is nearer."""
+        place = 0
+        for tag in tags:
+            if self.places[tag] and self.places[tag][-1] > place:
+                place = self.places[tag][-1]
+        if place and not (barrier and self.places[barrier] and self.places[barrier][-1] > place):
+            self._leave(place)
 
     def handle_starttag(self, tag, attrs):
         for starts, ended in ENDS:
             if tag in starts:
                 for _ in range(2 if tag in ("li", "td", "th", "tr") else 1):
-                    self._close(ended, HOLDERS)
+                    self._close(ended, "any holder")
         if tag in ("html", "body") and self.here.tag in ("html", "head"):
-            self._close({"head"}, set())
+            self._close({"head"}, None)
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")) if attrs else ""
         if any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs):
             names += " popup"
         node = Element(tag, names, self.here)
         self.here.children.append(node)
         if tag not in VOID:
-            self.here = node
+            self._enter(node)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag in ("svg", "math") and self.here.tag == tag:
-            self.here = self.here.parent
+            self._leave(len(self.open) - 1)
 
     def handle_endtag(self, tag):
-        self._close({tag}, set() if tag in BLOCKS or tag == "head" else BLOCKS)
+        self._close({tag}, None if tag in BLOCKS or tag == "head" else "any block")
 
     def handle_data(self, data):
         self.here.children.append(data)
@@ -181,10 +201,8 @@ def _dense_parts(root: Element) -> list[Element | str]:
             continue
         dense = node.density >= enough and node.chars > node.link_chars
         if dense:
-            top = node.top
-            while top is not node and top.tag != "article":
-                top = top.parent
-            whole.add(top if top.tag == "article" else node.top)
+            article = node.top.article
+            whole.add(article if article and article.depth >= node.depth else node.top)
         if node in whole or dense and not node.total:
             parts += [*headings, node]
             headings = []

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from callcorpus.llm.main_text import extract_main_text, main_text
@@ -51,3 +53,10 @@ def test_odd_pages(spark):
     assert [got[i].text for i in (1, 2, 3, 4, 5, 6)] == ["", "", "", "plain text", "only a link", "deep text"]
     assert got[7].n_chars == 999_999 and got[8].text.startswith("a < b & &bogus;")
     assert extract_main_text(df.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("page", ["<span>" * 8000 + "<p>x y z " * 8000, "<span><p>some text " * 8000, "<ul>" + "<span>a" * 8000 + "<li>b" * 8000,
+                                  "<b><div>" + "<span>w" * 8000 + "</b>" * 8000])
+def test_thousands_of_unclosed_tags(page):
+    start = time.process_time()
+    assert main_text(page) and time.process_time() - start < 3
