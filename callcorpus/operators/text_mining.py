@@ -181,10 +181,10 @@ def top_terms_by_company(documents: DataFrame, top: int = 10) -> DataFrame:
 
 # -- models -----------------------------------------------------------------------------
 
-def _tfidf_stages():
-    """Word frequencies hashed into 2**18 places, so that no vocabulary is gathered or cut."""
+def _tfidf_stages(places: int = 1 << 18):
+    """Word frequencies hashed into a number of places, so that no vocabulary is gathered or cut."""
     from pyspark.ml.feature import IDF, HashingTF, Normalizer
-    return [HashingTF(inputCol="words", outputCol="tf"), IDF(inputCol="tf", outputCol="tfidf"),
+    return [HashingTF(numFeatures=places, inputCol="words", outputCol="tf"), IDF(inputCol="tf", outputCol="tfidf"),
             Normalizer(inputCol="tfidf", outputCol="features")]
 
 
@@ -218,12 +218,14 @@ def transcript_topic_clusters(documents: DataFrame, k: int = 8, seed: int = 7, t
         "path", "folder", "file", "cluster", F.coalesce("cluster_terms", F.lit("")).alias("cluster_terms"))
 
 
-def score_surrogate_model(documents: DataFrame, scores: DataFrame, targets: DataFrame, reg: float = 0.1) -> DataFrame:
+def score_surrogate_model(documents: DataFrame, scores: DataFrame, targets: DataFrame, reg: float = 0.1,
+                          places: int = 1024) -> DataFrame:
     """path, folder, file and predicted innov/proact/risk scores for the target documents.
 
     A ridge regression per dimension over TF-IDF features, trained on documents that
     already have scores (joined by folder and file). The word arrays are checkpointed
-    once, since the document frequencies and both feature passes read them.
+    once, since the document frequencies and both feature passes read them. Words are hashed into
+    ``places``; up to 4096 of them, each regression is solved from sums taken in one pass over the rows.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.regression import LinearRegression
@@ -231,7 +233,7 @@ def score_surrogate_model(documents: DataFrame, scores: DataFrame, targets: Data
     docs = _materialize(documents.sparkSession, docs)
     train = docs.join(scores.select("folder", "file", "innov_score", "proact_score", "risk_score"),
                       ["folder", "file"])
-    features = Pipeline(stages=_tfidf_stages()).fit(train)
+    features = Pipeline(stages=_tfidf_stages(places)).fit(train)
     train_f = features.transform(train).select("features", "innov_score", "proact_score", "risk_score").cache()
     target_docs = docs.join(targets.select("folder", "file").distinct(), ["folder", "file"], "left_semi")
     out = features.transform(target_docs).select("path", "folder", "file", "features")
