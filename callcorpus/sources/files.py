@@ -21,6 +21,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return "file://" + address[5:] if address.startswith("file:/") and not address.startswith("file://") else address
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a folder in the storage that Spark means by it."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).isDirectory(p)
+
+
 @contextmanager
 def written_file(address: str, name: str = "") -> Iterator[BinaryIO]:
     """A new file that appears under ``address``, or as ``name`` below it, only when it is complete.

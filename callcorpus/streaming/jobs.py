@@ -24,6 +24,7 @@ from callcorpus.operators import quota as qt
 from callcorpus.operators import scoring as sc
 from callcorpus.operators.sizing import broadcast_if_small
 from callcorpus.session import store
+from callcorpus.sources.files import is_folder
 from callcorpus.sources.tables import read_if_written
 
 LOG_SCHEMA = StructType([
@@ -36,10 +37,10 @@ FILES_SCHEMA = "path string, modified_at timestamp, size_bytes bigint, content b
 
 
 def file_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int) -> DataFrame:
-    """A Parquet file stream over ``source``: a folder, or ``folder/name`` glob of files in it."""
+    """A Parquet file stream over ``source``: a folder, whatever its name, or a file or ``folder/name`` glob of files."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     folder, _, name = source.rstrip("/").rpartition("/")
-    if name.endswith(".parquet") and ("*" in name or "." in name):
+    if name.endswith(".parquet") and not is_folder(spark, source):
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 

@@ -2,6 +2,7 @@ import datetime
 import json
 import os
 import random
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -111,3 +112,18 @@ def test_usage_stream_reads_no_older_days_and_no_other_keys(spark, scratch):
     got = spark.read.schema("request_id long, minute_used int, day_used int").parquet(f"{scratch}/root/usage/day=2026-03-06").collect()
     want = qt.quota_usage(spark.createDataFrame(log, jobs.LOG_SCHEMA), catalog).where("request_id = 5").first()
     assert [(r.request_id, r.minute_used, r.day_used) for r in got] == [(5, want.minute_used, want.day_used)]
+
+
+def test_log_stream_reads_a_table_of_one_file_or_many(spark, scratch):
+    # Requests made up for the test, stored once as a single file and once as a folder with the same kind of name.
+    at = datetime.datetime(2026, 3, 1, tzinfo=datetime.timezone.utc)
+    log = spark.createDataFrame([(i, "a", "m", at, at, "ok", 1, 1) for i in range(6)], jobs.LOG_SCHEMA)
+    log.repartition(3).write.parquet(f"{scratch}/many/request_log.parquet")
+    log.coalesce(1).write.parquet(f"{scratch}/written")
+    os.mkdir(f"{scratch}/one")
+    part = next(name for name in os.listdir(f"{scratch}/written") if name.endswith(".parquet"))
+    shutil.copy(f"{scratch}/written/{part}", f"{scratch}/one/request_log.parquet")
+    catalog = spark.createDataFrame([("m",)], "name string")
+    for kind in ("one", "many"):
+        clean = jobs.ingest_request_log_stream(spark, f"{scratch}/{kind}/request_log.parquet", catalog, f"{scratch}/{kind}-root")
+        assert sorted(r.request_id for r in clean.collect()) == list(range(6))
