@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from callcorpus.operators import quota as qt
 from callcorpus.operators import scoring as sc
+from callcorpus.plans import streams
 from callcorpus.streaming import jobs
 from table_rows import rows
 
@@ -127,3 +128,13 @@ def test_log_stream_reads_a_table_of_one_file_or_many(spark, scratch):
     for kind in ("one", "many"):
         clean = jobs.ingest_request_log_stream(spark, f"{scratch}/{kind}/request_log.parquet", catalog, f"{scratch}/{kind}-root")
         assert sorted(r.request_id for r in clean.collect()) == list(range(6))
+
+
+def test_usage_job_reads_a_log_of_many_files(spark, sf001, scratch):
+    for name in ("request_log", "model_catalog"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(3000).repartition(2).write.parquet(f"{scratch}/{name}.parquet")
+    usage = streams.quota_usage_stream(spark, scratch)
+    catalog = spark.read.parquet(f"{scratch}/model_catalog.parquet")
+    valid = spark.read.parquet(f"{scratch}/request_log.parquet").join(catalog, F.col("model") == F.col("name"), "left_semi")
+    valid = valid.where(F.col("outcome").isin(*qt.OUTCOMES)).dropna(subset=["request_id", "account", "ts", "ingested_at"])
+    assert usage.count() == valid.select("request_id").distinct().count() > 0
