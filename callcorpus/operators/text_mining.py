@@ -3,52 +3,64 @@ statistics, topic clusters and a cheap surrogate of the scoring model."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from callcorpus.functions.text import words
 from callcorpus.operators.analytics import text_digest
 from callcorpus.operators.graph import connected_components
+from callcorpus.operators.sizing import broadcast_if_small
+from callcorpus.session import store
 
 SHINGLE_WORDS = 5
 MINHASH_SEED = 20240607
+#: Shingles hashed at a time, so that a very long text takes no more memory.
+SHINGLES_AT_ONCE = 2048
+
 
+def minhash_sketches(shingled: DataFrame, bands: int, rows_per_band: int) -> DataFrame:
+    """``shingled`` with ``buckets``, one value for each band, and ``bits`` instead of its shingle hashes ``sh``.
 
-def _minhash_params(n: int):
+    Each of the bands x rows_per_band hash functions is a random odd-multiplier affine map modulo 2**64, a bijection
+    on the already uniformly spread shingle hashes. Sets have equal MinHash values with the probability of their Jaccard
+    similarity. A bucket stands for all values of its band, and ``bits`` holds one bit of every value, 64 to a long.
+    """
     rng = np.random.default_rng(MINHASH_SEED)
-    a = rng.integers(1, 2**63, size=n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    n = bands * rows_per_band
+    a, c = rng.integers(1, 2**63, size=(2, n), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     b = rng.integers(0, 2**63, size=n, dtype=np.uint64)
-    return a, b
 
+    def sketch(hashes: np.ndarray | None) -> tuple[np.ndarray | None, np.ndarray | None]:
+        if hashes is None:
+            return None, None
+        x, least = np.asarray(hashes, dtype=np.int64).view(np.uint64), np.full(n, 2**64 - 1, dtype=np.uint64)
+        for start in range(0, len(x), SHINGLES_AT_ONCE):
+            least = np.minimum(least, (a[:, None] * x[None, start:start + SHINGLES_AT_ONCE] + b[:, None]).min(axis=1))
+        bits = np.packbits((least >> np.uint64(20) & np.uint64(1)).astype(np.uint8))
+        buckets = (least * c).reshape(bands, rows_per_band).sum(axis=1, dtype=np.uint64)
+        return buckets.view(np.int64), np.pad(bits, (0, -len(bits) % 8)).view(np.int64)
 
-def minhash_signature(n_hashes: int):
-    """A pandas UDF: array of 64-bit shingle hashes -> ``n_hashes`` MinHash values.
+    def sketch_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sketches = [sketch(hashes) for hashes in batch["sh"]]
+            yield batch.drop(columns="sh").assign(buckets=[s[0] for s in sketches], bits=[s[1] for s in sketches])
+    kept = shingled.drop("sh")
+    schema = StructType([*kept.schema.fields, *(StructField(name, ArrayType(LongType())) for name in ("buckets", "bits"))])
+    return shingled.select(*kept.columns, "sh").mapInPandas(sketch_all, schema)
 
-    Each hash function is a random odd-multiplier affine map modulo 2**64, a bijection
-    on the already uniformly spread shingle hashes; a row's signature is computed as
-    one vectorised numpy operation.
-    """
-    a, b = _minhash_params(n_hashes)
 
-    @F.pandas_udf(ArrayType(LongType()))
-    def signature(hashes: pd.Series) -> pd.Series:
-        out = []
-        with np.errstate(over="ignore"):
-            for arr in hashes:
-                x = np.asarray(arr, dtype=np.int64).view(np.uint64)
-                mixed = a[:, None] * x[None, :] + b[:, None]
-                out.append((mixed.min(axis=1) >> np.uint64(1)).astype(np.int64))
-        return pd.Series(out)
-    return signature
+def _first_of_each_key(rows: DataFrame) -> DataFrame:
+    firsts = rows.groupBy("folder", "file").agg(F.min("path").alias("path"))
+    return rows.join(firsts.select("path"), "path", "left_semi")
 
 
 def one_document_per_key(documents: DataFrame) -> DataFrame:
     """Readable documents, one per (folder, file): the one with the smallest path."""
-    readable = documents.where(F.col("text").isNotNull())
-    firsts = readable.groupBy("folder", "file").agg(F.min("path").alias("path"))
-    return readable.join(firsts.select("path"), "path", "left_semi")
+    return _first_of_each_key(documents.where(F.col("text").isNotNull()))
 
 
 # -- families of duplicates -------------------------------------------------------------
@@ -93,48 +105,38 @@ def shingle_hashes(text_col: str = "text", k: int = SHINGLE_WORDS):
     return F.transform(F.array(words(text_col)), from_words)[0]
 
 
-def near_duplicate_transcripts(documents: DataFrame, threshold: float = 0.7, bands: int = 10,
-                               rows_per_band: int = 4, agreement: float = 0.6) -> DataFrame:
+def near_duplicate_transcripts(documents: DataFrame, threshold: float = 0.7, bands: int = 32,
+                               rows_per_band: int = 8, agreement: float = 0.6) -> DataFrame:
     """path_a, path_b, similarity for document pairs whose shingle sets have Jaccard >= threshold.
 
-    MinHash signatures (bands x rows_per_band values) are cut into bands; documents sharing
-    any band become candidates. Candidates whose signatures agree on fewer than
-    ``agreement`` of their positions are dropped (a pair at 0.8 is dropped this way with
-    probability below 0.001 at 40 values), so only the small signatures travel with every
-    candidate. The rest get their Jaccard similarity computed exactly from the two
-    shingle-hash sets. With 10 bands of 4 rows a pair at 0.8 is a candidate with
-    probability 0.995. Texts that are exactly equal are collapsed first and their pairs
+    Every text is reduced to a small sketch of its MinHash values. Documents sharing a band of values are compared by
+    one bit of each value inside the join, and only pairs that seem to agree on at least ``agreement`` of the values
+    leave it. So calls that share no more than set phrases cost no shuffle, however many there are. The Jaccard similarity
+    of the remaining pairs is computed exactly from their two shingle-hash sets. With 32 bands of 8 rows a pair
+    at 0.8 is found with probability 0.997. Texts that are exactly equal are collapsed first and their pairs
     added back at similarity 1.
     """
-    spark = documents.sparkSession
-    docs = one_document_per_key(documents).select("path", "text")
-    docs = docs.select("path", text_digest().alias("digest"), shingle_hashes().alias("sh"))
-    docs = docs.where(F.col("sh").isNotNull())
-    docs = _materialize(spark, docs)
+    readable = documents.where(F.col("text").isNotNull())
+    shingled = readable.select("path", "folder", "file", text_digest().alias("digest"), shingle_hashes().alias("sh"))
+    sketched = store(minhash_sketches(shingled, bands, rows_per_band), "near-duplicate-sketches")
+    docs = _first_of_each_key(sketched).where(F.col("buckets").isNotNull())
     reps = docs.groupBy("digest").agg(F.min("path").alias("rep"))
     members = docs.join(reps, "digest").select("digest", "path", "rep")
-    rep_docs = docs.join(reps.select(F.col("rep").alias("path")), "path", "left_semi").select("path", "sh")
-
-    n_hashes = bands * rows_per_band
-    sig = minhash_signature(n_hashes)(F.col("sh"))
-    band_keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                            lambda b: F.struct(b.alias("band"),
-                                               F.xxhash64(F.slice(F.col("sig"), b * rows_per_band + 1,
-                                                                  rows_per_band)).alias("bucket")))
-    signed = _materialize(spark, rep_docs.select("path", sig.alias("sig")))
-    buckets = (signed.select("path", F.explode(band_keys).alias("b")).select("path", "b.band", "b.bucket"))
+    buckets = docs.join(reps.select(F.col("rep").alias("path")), "path", "left_semi").select(
+        "path", "bits", F.posexplode("buckets").alias("band", "bucket"))
     a, b = buckets.alias("a"), buckets.alias("b")
-    cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
-                   & (F.col("a.path") < F.col("b.path")))
+    n_hashes = bands * rows_per_band
+    differing = sum(F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(-(-n_hashes // 64)))
+    # Values that differ still have equal bits half the time.
+    near = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
+                   & (F.col("a.path") < F.col("b.path")) & (differing <= int((1 - agreement) / 2 * n_hashes)))
             .select(F.col("a.path").alias("ra"), F.col("b.path").alias("rb")).distinct())
-    ga, gb = signed.alias("ga"), signed.alias("gb")
-    agree = F.aggregate(F.zip_with("ga.sig", "gb.sig", lambda x, y: (x == y).cast("int")), F.lit(0),
-                        lambda acc, v: acc + v)
-    likely = (cand.join(ga, F.col("ra") == F.col("ga.path")).join(gb, F.col("rb") == F.col("gb.path"))
-              .where(agree >= F.lit(int(np.ceil(agreement * n_hashes)))).select("ra", "rb"))
-    sa, sb = rep_docs.alias("sa"), rep_docs.alias("sb")
+    near = store(near, "near-duplicate-candidates")
+    compared = broadcast_if_small(near.select(F.explode(F.array("ra", "rb")).alias("path")).distinct())
+    sets = store(readable.join(compared, "path", "left_semi").select("path", shingle_hashes().alias("sh")), "near-duplicate-shingles")
+    sa, sb = sets.alias("sa"), sets.alias("sb")
     inter = F.size(F.array_intersect("sa.sh", "sb.sh"))
-    scored = (likely.join(sa, F.col("ra") == F.col("sa.path")).join(sb, F.col("rb") == F.col("sb.path"))
+    scored = (near.join(sa, F.col("ra") == F.col("sa.path")).join(sb, F.col("rb") == F.col("sb.path"))
               .select("ra", "rb", (inter / (F.size("sa.sh") + F.size("sb.sh") - inter)).alias("similarity"))
               .where(F.col("similarity") >= threshold))
     ma, mb = members.alias("ma"), members.alias("mb")

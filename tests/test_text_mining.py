@@ -1,7 +1,10 @@
+import glob
+import os
 import random
 
 from callcorpus.operators import analytics as an
 from callcorpus.operators import text_mining as tm
+from callcorpus.session import shared_dir
 from table_rows import rows
 
 DOC_DDL = "path string, folder string, file string, text string"
@@ -59,6 +62,15 @@ def test_near_duplicates_against_brute_force(spark):
     assert wanted and sum(p in got for p in wanted) >= 0.95 * len(wanted)
 
 
+def test_calls_that_share_set_phrases_are_not_kept_as_candidates(spark):
+    # Made-up calls: a third of every text is the same opening.
+    opening = text(99, 30)
+    data = [(f"/r/S{i}/q1-2024.md", f"S{i}", "q1-2024.md", f"{opening} {text(i, 70)}") for i in range(150)]
+    assert tm.near_duplicate_transcripts(spark.createDataFrame(data, DOC_DDL)).count() == 0
+    kept = max(glob.glob(f"{shared_dir(spark).removeprefix('file:')}/callcorpus/near-duplicate-candidates/*"), key=os.path.getmtime)
+    assert spark.read.schema("ra string, rb string").parquet(kept).count() == 0
+
+
 def test_term_counts_and_top_terms(spark):
     docs = spark.createDataFrame([
         ("/r/A/q1-2024.md", "A", "q1-2024.md", "Growth, growth and café; 2024 growth"),
