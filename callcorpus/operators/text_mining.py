@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from callcorpus.functions.text import words
+from callcorpus.functions.text import word_counts, words
 from callcorpus.operators.analytics import text_digest
 from callcorpus.operators.graph import connected_components
 from callcorpus.operators.sizing import broadcast_if_small
@@ -154,13 +154,11 @@ def near_duplicate_transcripts(documents: DataFrame, threshold: float = 0.7, ban
 def term_document_frequency(quarter_docs: DataFrame) -> DataFrame:
     """year, quarter, term, n_docs, n_occurrences.
 
-    Terms are counted per document first; a document's rows sit in one task, so the
-    partial aggregation collapses them before the shuffle.
+    A document's words are counted within its row, so tasks hold the words of the quarters, not those of each document.
     """
-    per_doc = (quarter_docs.select("year", "quarter", "path", F.explode(words("text")).alias("term"))
-               .groupBy("year", "quarter", "path", "term").agg(F.count("*").alias("occ")))
+    per_doc = quarter_docs.select("year", "quarter", F.inline(word_counts("text")))
     return per_doc.groupBy("year", "quarter", "term").agg(
-        F.count("*").cast("bigint").alias("n_docs"), F.sum("occ").cast("bigint").alias("n_occurrences"))
+        F.count("*").cast("bigint").alias("n_docs"), F.sum("n").cast("bigint").alias("n_occurrences"))
 
 
 def company_term_weights(documents: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@ import glob
 import os
 import random
 
+from callcorpus.functions.text import word_counts
 from callcorpus.operators import analytics as an
 from callcorpus.operators import text_mining as tm
 from callcorpus.session import shared_dir
@@ -114,3 +115,13 @@ def test_topic_clusters_cover_every_document(spark):
     for r in out:
         by_text.setdefault(int(r.folder[1:]) % 3, set()).add(r.cluster)
     assert all(len(c) == 1 for c in by_text.values())
+
+
+def test_words_are_counted_within_each_text(spark):
+    texts = ["b a b, B", "", "...", "one", None, "x y x z z z"]
+    docs = spark.createDataFrame([(2024, 1, f"p{i}", t) for i, t in enumerate(texts)], "year int, quarter int, path string, text string")
+    got = {r.path: r.c and [tuple(c) for c in r.c] for r in docs.select("path", word_counts("text").alias("c")).collect()}
+    assert got == {"p0": [("a", 1), ("b", 3)], "p1": [], "p2": [], "p3": [("one", 1)], "p4": None, "p5": [("x", 2), ("y", 1), ("z", 3)]}
+    # One grouping, by quarter and word: none holds every document's words.
+    plan = tm.term_document_frequency(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[0].count("Exchange hashpartitioning") == 1
