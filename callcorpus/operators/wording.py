@@ -6,9 +6,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from callcorpus.functions.text import quarter_of_file, words
+from callcorpus.functions.text import quarter_of_file, word_counts
 from callcorpus.operators.text_mining import company_term_weights
 from callcorpus.session import store
 
@@ -23,30 +23,27 @@ def wording_changes(documents: DataFrame) -> DataFrame:
     """symbol, year, quarter, similarity, n_new, n_dropped for every call with one for the same quarter a year before.
 
     ``similarity`` is the cosine between the calls' word counts, null if either has no words. A company's
-    quarter counts once, with the smallest file name, then path. Every word count is sent to its own quarter
-    and to the one a year later, so texts are never joined.
+    quarter counts once, with the smallest file name, then path. Each call's words are counted within its row
+    and stored, and the counts of the two calls meet in one row.
     """
     year, quarter = quarter_of_file("file")
     readable = documents.where(F.col("text").isNotNull() & F.col("folder").isNotNull() & year.isNotNull())
     readable = readable.select(F.col("folder").alias("symbol"), year.alias("year"), quarter.alias("quarter"), "file", "path", "text")
-    calls = readable.groupBy(*QUARTER).agg(F.min(F.struct("file", "path")).alias("first")).select(*QUARTER, "first.path")
-    calls = store(calls, "wording_changes")
-    counts = (readable.select("path", "text").join(calls, "path", "left_semi").select("path", F.explode(words("text")).alias("term"))
-              .groupBy("path", "term").agg(F.count("*").alias("n")).join(calls, "path"))
-    none = F.lit(0).cast("long")
-    sides = F.array(F.struct(F.col("year"), F.col("n").alias("now"), none.alias("before")),
-                    F.struct((F.col("year") + 1).alias("year"), none.alias("now"), F.col("n").alias("before")))
-    terms = (counts.select("symbol", "quarter", "term", F.inline(sides)).groupBy(*QUARTER, "term")
-             .agg(F.sum("now").alias("now"), F.sum("before").alias("before")))
-    sums = terms.groupBy(*QUARTER).agg(
-        F.sum(F.col("now") * F.col("before")).alias("both"), F.sum(F.col("now") * F.col("now")).alias("now2"),
-        F.sum(F.col("before") * F.col("before")).alias("before2"), F.count_if(F.col("before") == 0).alias("n_new"),
-        F.count_if(F.col("now") == 0).alias("n_dropped"))
-    pairs = calls.select(*QUARTER).join(calls.select("symbol", (F.col("year") + 1).alias("year"), "quarter"), QUARTER)
-    length = F.sqrt(F.col("now2").cast("double") * F.col("before2"))
-    return pairs.join(sums, QUARTER, "left").select(
-        *QUARTER, F.when(length > 0, F.col("both") / length).alias("similarity"),
-        *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_new", "n_dropped")))
+    firsts = readable.groupBy(*QUARTER).agg(F.min(F.struct("file", "path")).alias("first")).select("first.path")
+    counts = F.map_from_entries(word_counts("text"))
+    calls = store(readable.join(firsts, "path", "left_semi").select(*QUARTER, counts.alias("now")), "wording_changes")
+    earlier = calls.select("symbol", (F.col("year") + 1).alias("year"), "quarter", F.col("now").alias("before"))
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0).cast("long"), lambda so_far, n: so_far + n)
+    squares = [total(F.transform(F.map_values(c), lambda n: n * n)) for c in ("now", "before")]
+    products = F.filter(F.map_values(F.map_zip_with("now", "before", lambda term, now, before: now * before)), lambda n: n.isNotNull())
+    pairs = calls.join(earlier, QUARTER).select(
+        *QUARTER, F.size("now").alias("n_now"), F.size("before").alias("n_before"), products.alias("both"),
+        F.sqrt(squares[0].cast("double") * squares[1]).alias("length"))
+    return pairs.select(
+        *QUARTER, F.when(F.col("length") > 0, total(F.col("both")) / F.col("length")).alias("similarity"),
+        *((F.col(c) - F.size("both")).cast("long").alias(name) for c, name in (("n_now", "n_new"), ("n_before", "n_dropped"))))
 
 
 def company_peers(documents: DataFrame, n: int = 10) -> DataFrame:

@@ -26,6 +26,12 @@ def cosine(a, b):
     return sum(x * b.get(w, 0) for w, x in a.items()) / length if length else None
 
 
+def test_wording_changes_moves_calls_not_words(spark):
+    docs = spark.createDataFrame([(f"/r/A/q1-{year}.md", "A", f"q1-{year}.md", "growth margin") for year in (2023, 2024)], DOC_DDL)
+    plan = wording.wording_changes(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" in plan and "Generate" not in plan and "Aggregate" not in plan
+
+
 def test_wording_changes(spark):
     given = [("A", "q1-2023.md", "Growth, growth 7 margin"), ("A", "Q1-2024.md", "margin GROWTH growth"), ("A", "q1-2024.md", "other text"),
              ("A", "q1-2025.md", "growth debt"), ("A", "q2-2025.md", "alone"), ("B", "q1-2023.md", "12 3"), ("B", "q1-2024.md", "new words"),
