@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
@@ -15,14 +14,10 @@ from callcorpus.operators.sizing import broadcast_if_small
 ARTICLE_SCHEMA = StructType([StructField("found", BooleanType()), StructField("text", StringType())])
 
 
-@F.pandas_udf(ARTICLE_SCHEMA)
-def _article_body(html: pd.Series) -> pd.DataFrame:
-    found, text = [], []
-    for page in html:
-        f, t = article_text(page) if page is not None else (False, None)
-        found.append(f)
-        text.append(t)
-    return pd.DataFrame({"found": found, "text": text})
+@F.udf(ARTICLE_SCHEMA, useArrow=False)
+def _article_body(html: str | None) -> tuple[bool, str | None]:
+    """Pages reach Python a hundred at a time this way, where an Arrow batch holds thousands of whole pages."""
+    return article_text(html)
 
 
 def latest_pages(article_pages: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 from datetime import datetime
 
+import pytest
+
 from callcorpus.operators import corpus as cp
 from callcorpus.operators import links as lk
 from callcorpus.operators import scoring as sc
+from callcorpus.plans import corpus as jobs
 from callcorpus.sources.transcript_tree import pick_latest_file, safe_folder, write_transcript_tree
 from table_rows import rows
 
@@ -84,3 +87,9 @@ def test_fetch_row_without_status_is_a_failure_not_a_missing_page(spark):
     pages = spark.createDataFrame([("u1", T, None, "<html>partial</html>", None)],
                                   "url string, fetched_at timestamp, http_status int, html string, error string")
     assert rows(cp.fetch_article_pages(urls, pages)) == [("u1", False, None, None)]
+
+
+@pytest.mark.parametrize("job", ["extract_article_text"])
+def test_pages_are_read_in_small_batches(spark, sf001, job):
+    plan = getattr(jobs, job)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
