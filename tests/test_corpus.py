@@ -89,7 +89,7 @@ def test_fetch_row_without_status_is_a_failure_not_a_missing_page(spark):
     assert rows(cp.fetch_article_pages(urls, pages)) == [("u1", False, None, None)]
 
 
-@pytest.mark.parametrize("job", ["extract_article_text", "fetch_failure_report"])
+@pytest.mark.parametrize("job", ["extract_article_text", "fetch_failure_report", "crawl_summary"])
 def test_pages_are_read_in_small_batches(spark, sf001, job):
     plan = getattr(jobs, job)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
