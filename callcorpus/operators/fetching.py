@@ -11,10 +11,12 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 FETCH_SCHEMA = "url string, ok boolean, html string, error string, started_at timestamp, ended_at timestamp"
+FETCHED = pa.schema([("url", pa.string()), ("ok", pa.bool_()), ("html", pa.string()), ("error", pa.string()),
+                     ("started_at", pa.timestamp("us", "UTC")), ("ended_at", pa.timestamp("us", "UTC"))])
 
 
 def fetch_pages(urls: DataFrame, fetcher_factory: Callable[[], Callable[[str, dict], str]], max_open: int = 10) -> DataFrame:
@@ -26,19 +28,19 @@ def fetch_pages(urls: DataFrame, fetcher_factory: Callable[[], Callable[[str, di
     wanted = urls.where(F.col("url") != "").dropDuplicates(["url"]).repartition(max_open)
     context = [c for c in urls.columns if c != "url"]
 
-    def fetch_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fetch = fetcher_factory()
-        for row in (row for batch in batches for row in batch.to_dict("records")):
+        # A context may hold whole pages, so each row becomes Python values only when its turn comes.
+        for row in (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows)):
             started, clock, html, error = time.time_ns() // 1000, time.monotonic_ns(), None, None
             try:
                 html = fetch(row["url"], {c: row[c] for c in context})
             except Exception as fault:
                 error = str(fault)
             ended = started + max(1, (time.monotonic_ns() - clock) // 1000)
-            times = pd.to_datetime([started, ended], unit="us", utc=True)
-            yield pd.DataFrame({"url": [row["url"]], "ok": [error is None], "html": [html], "error": [error],
-                                "started_at": times[:1], "ended_at": times[1:]})
-    return wanted.mapInPandas(fetch_all, FETCH_SCHEMA)
+            yield pa.RecordBatch.from_pylist([{"url": row["url"], "ok": error is None, "html": html, "error": error,
+                                               "started_at": started, "ended_at": ended}], FETCHED)
+    return wanted.mapInArrow(fetch_all, FETCH_SCHEMA)
 
 
 def snapshot_fetcher_factory(wait_seconds: float = 0.005) -> Callable[[], Callable[[str, dict], str]]:

@@ -38,3 +38,10 @@ def test_crawls_what_the_corpus_lacks(spark, sf001):
     assert set(got) == wanted
     known = {r.url: r for r in fetch_article_pages(spark, sf001).collect()}
     assert all((r.ok, r.html, r.error) == (known[u].ok, known[u].html, known[u].error) for u, r in got.items())
+
+
+def test_fetcher_gets_the_values_of_its_row(spark):
+    def factory():
+        return lambda url, context: repr(context["n"])
+    urls = spark.createDataFrame([("a", 1), ("b", None)], "url string, n int")
+    assert {r.url: r.html for r in fetch_pages(urls, factory, max_open=1).collect()} == {"a": "1", "b": "None"}
