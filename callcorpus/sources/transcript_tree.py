@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from callcorpus.sources.files import qualified, written_file
@@ -23,14 +23,16 @@ def safe_folder(folder):
 
 
 def _writer(root: str):
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rel = [f"{folder}/{file}" for folder, file in zip(pdf["folder"], pdf["file"])]
-            contents = [text.encode("utf-8") for text in pdf["text"]]
-            for name, data in zip(rel, contents):
-                with written_file(root, name) as out:
-                    out.write(data)
-            yield pd.DataFrame({"rel_path": rel, "n_bytes": pd.Series([len(d) for d in contents], dtype="int64")})
+    """Writes texts straight from the Arrow batch, so that none is held a second time."""
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, sizes = [], []
+            for folder, file, text in zip(*(batch.column(c) for c in ("folder", "file", "text"))):
+                names.append(f"{folder}/{file}")
+                sizes.append(text.as_buffer().size)
+                with written_file(root, names[-1]) as out:
+                    out.write(text.as_buffer())
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(sizes, pa.int64())], ["rel_path", "n_bytes"])
     return write
 
 
@@ -43,7 +45,7 @@ def write_transcript_tree(documents: DataFrame, root: str, partitions: int | Non
     """
     rows = documents.select("folder", "file", "text")
     rows = rows.repartition(partitions, "folder", "file") if partitions else rows.repartition("folder", "file")
-    return rows.mapInPandas(_writer(qualified(documents.sparkSession, root)), TREE_RESULT_SCHEMA)
+    return rows.mapInArrow(_writer(qualified(documents.sparkSession, root)), TREE_RESULT_SCHEMA)
 
 
 def pick_latest_file(documents: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 
 from callcorpus.operators import corpus as cp
 from callcorpus.operators import links as lk
 from callcorpus.operators import scoring as sc
 from callcorpus.plans import corpus as jobs
-from callcorpus.sources.transcript_tree import pick_latest_file, safe_folder, write_transcript_tree
+from callcorpus.sources.transcript_tree import _writer, pick_latest_file, safe_folder, write_transcript_tree
 from table_rows import rows
 
 T = datetime(2026, 5, 1)
@@ -93,3 +94,11 @@ def test_fetch_row_without_status_is_a_failure_not_a_missing_page(spark):
 def test_pages_are_read_in_small_batches(spark, sf001, job):
     plan = getattr(jobs, job)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
+def test_texts_are_written_from_their_batch(scratch):
+    batch = pa.RecordBatch.from_pydict({"folder": ["S", "T"], "file": ["q1-2024.md", "q2-2024.md"], "text": ["caf\u00e9", ""]})
+    written = next(_writer(f"file://{scratch}")(iter([batch])))
+    assert written.to_pydict() == {"rel_path": ["S/q1-2024.md", "T/q2-2024.md"], "n_bytes": [5, 0]}
+    with open(f"{scratch}/S/q1-2024.md", encoding="utf-8") as file:
+        assert file.read() == "caf\u00e9"
