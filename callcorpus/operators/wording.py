@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, GroupedData, Window, functions as F
 
 from callcorpus.functions.text import quarter_of_file, word_counts
 from callcorpus.operators.text_mining import company_term_weights
@@ -14,9 +14,9 @@ from callcorpus.session import store
 
 QUARTER = ["symbol", "year", "quarter"]
 #: Companies compared with each other in one task, on average.
-BLOCK = 500
+BLOCK = 2000
 #: Words whose weights are multiplied at a time.
-WORDS_AT_ONCE = 8192
+WORDS_AT_ONCE = 2048
 
 
 def wording_changes(documents: DataFrame) -> DataFrame:
@@ -52,55 +52,50 @@ def company_peers(documents: DataFrame, n: int = 10) -> DataFrame:
     The similarity is the cosine between the weights of all words, to 12 decimals; ties go to the smaller
     symbol, and companies without a common weighted word are no peers. The result is exact. Companies are
     dealt into blocks, each pair of blocks is compared once as a product of matrices, and only the best
-    of each block leave the task. Words of a single company count for its length alone and stay behind.
+    of each block leave the task. A block travels as one row for each word with the weights of its companies, which
+    takes much less room than its companies' words. Words of a single company count for its length alone and stay behind.
     """
     weights = company_term_weights(documents).where(F.col("folder").isNotNull() & (F.col("weight") > 0))
-    shared = F.col("df") > 1
-    vectors = store(weights.groupBy(F.col("folder").alias("symbol")).agg(
-        F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"),
-        F.collect_list(F.when(shared, F.struct(F.xxhash64("term").alias("term"), "weight"))).alias("v"))
-        .select("symbol", "length", F.col("v.term").alias("terms"), F.col("v.weight").alias("weights")), "company_peers")
-    blocks = -(-vectors.count() // BLOCK) or 1
+    weights = store(weights.select(F.col("folder").alias("symbol"), "term", "df", "weight"), "company_peers")
+    blocks = -(-weights.select("symbol").distinct().count() // BLOCK) or 1
     own = F.pmod(F.xxhash64("symbol"), F.lit(blocks)).cast("int")
-    met = (vectors.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-           .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("other"))
-
-    def best_of_blocks(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("symbol", ignore_index=True)
-        first = rows["own"] == rows["low"]
-        a, b = rows[first], rows[~first] if (rows["low"] != rows["high"]).any() else rows[first]
-        if not len(a) or not len(b):
+    companies = weights.groupBy("symbol").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length")).withColumn("own", own)
+    place = F.row_number().over(Window.partitionBy("own").orderBy("symbol")) - 1
+    companies = store(companies.withColumn("place", place), "company_peers")
+    words = (weights.where("df > 1").join(companies, "symbol").groupBy("own", "term").agg(F.collect_list(F.struct("place", "weight")).alias("v"))
+             .select(F.col("own").alias("own"), F.xxhash64("term").alias("term"), F.col("v.place").alias("places"), F.col("v.weight").alias("weights")))
+
+    def met(rows: DataFrame) -> GroupedData:
+        other = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        return other.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("other").groupBy("low", "high")
+
+    def best_of_blocks(key: tuple[int, int], words: pd.DataFrame, companies: pd.DataFrame) -> pd.DataFrame:
+        companies = companies.sort_values("place")
+        a, b = (companies[companies["own"] == block] for block in key)
+        if not len(a) or not len(b) or not len(words):
             return pd.DataFrame({"symbol": [], "peer": [], "similarity": []})
-        found = _cosines(a, b)
-        ways = [(a, b, found)] if a.index.equals(b.index) else [(a, b, found), (b, a, found.T)]
+        dots = _products(*(words[words["own"] == block] for block in key), len(a), len(b))
+        found = np.round(dots / a["length"].to_numpy()[:, None] / b["length"].to_numpy()[None, :], 12)
+        ways = [(a, b, found)] if key[0] == key[1] else [(a, b, found), (b, a, found.T)]
         return pd.concat([part for way in ways for part in _best(*way, n)])
 
-    best = met.groupBy("low", "high").applyInPandas(best_of_blocks, "symbol string, peer string, similarity double")
+    best = met(words).cogroup(met(companies)).applyInPandas(best_of_blocks, "symbol string, peer string, similarity double")
     order = Window.partitionBy("symbol").orderBy(F.desc("similarity"), "peer")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n).drop("rank")
 
 
-def _cosines(a: pd.DataFrame, b: pd.DataFrame) -> np.ndarray:
-    """Cosine of every row of ``a`` with every row of ``b``, over the words that both sides have."""
-    sides = [(np.repeat(np.arange(len(s)), s["terms"].map(len)), np.concatenate(s["terms"].to_list()),
-              np.concatenate(s["weights"].to_list())) for s in (a, b)]
-    common = np.intersect1d(sides[0][1], sides[1][1])
-    placed = []
-    for row, term, weight in sides:
-        known = np.isin(term, common)
-        place = np.searchsorted(common, term[known])
-        order = np.argsort(place, kind="stable")
-        placed.append((row[known][order], place[order], weight[known][order]))
-    dots = np.zeros((len(a), len(b)))
+def _products(a: pd.DataFrame, b: pd.DataFrame, n_a: int, n_b: int) -> np.ndarray:
+    """The product of every company of one block with every one of the other, over the words that both blocks have."""
+    common = a.merge(b, on="term").sort_values("term")
+    dots = np.zeros((n_a, n_b))
     for start in range(0, len(common), WORDS_AT_ONCE):
-        dense = []
-        for (row, place, weight), n_rows in zip(placed, dots.shape):
-            some = slice(*np.searchsorted(place, [start, start + WORDS_AT_ONCE]))
-            part = np.zeros((n_rows, WORDS_AT_ONCE))
-            part[row[some], place[some] - start] = weight[some]
+        some, dense = common.iloc[start:start + WORDS_AT_ONCE], []
+        for side, n_rows in (("_x", n_a), ("_y", n_b)):
+            places, part = some[f"places{side}"], np.zeros((n_rows, len(some)))
+            part[np.concatenate(places.to_list()), np.repeat(np.arange(len(some)), places.map(len))] = np.concatenate(some[f"weights{side}"].to_list())
             dense.append(part)
         dots += dense[0] @ dense[1].T
-    return np.round(dots / a["length"].to_numpy()[:, None] / b["length"].to_numpy()[None, :], 12)
+    return dots
 
 
 def _best(a: pd.DataFrame, b: pd.DataFrame, similarity: np.ndarray, n: int) -> Iterator[pd.DataFrame]:

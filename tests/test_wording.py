@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import regex
 
@@ -63,6 +64,13 @@ def test_company_peers_equal_all_pairs(spark, monkeypatch, block):
     assert wording.company_peers(docs.limit(0)).count() == 0
 
 
+def test_blocks_are_multiplied_by_their_common_words(monkeypatch):
+    monkeypatch.setattr(wording, "WORDS_AT_ONCE", 1)
+    a = pd.DataFrame({"term": [1, 2, 3], "places": [[0, 1], [1], [0]], "weights": [[1.0, 2.0], [3.0], [9.0]]})
+    b = pd.DataFrame({"term": [2, 1], "places": [[0], [2, 0]], "weights": [[5.0], [1.0, 4.0]]})
+    assert wording._products(a, b, 2, 3).tolist() == [[4, 0, 1], [23, 0, 2]]
+
+
 def test_evidence_passages(spark):
     rng = random.Random(2)
     seeds = [w for group in SEED_WORDS.values() for w in group]
