@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from callcorpus.functions.html import quote_page_links
 from callcorpus.functions.text import is_blank, piece_count, url_period
@@ -14,20 +12,14 @@ from callcorpus.operators.companies import SITE, quote_url
 # Section links are kept only when the href contains one of these (case-sensitive).
 TRANSCRIPT_MARKERS = ("earnings-call-transcript", "conference-call-transcript")
 
-PAGE_LINK_SCHEMA = "url string, has_gate boolean, origin string, pos int, href string"
+LINK_SCHEMA = StructType([StructField("origin", StringType()), StructField("pos", IntegerType()), StructField("href", StringType())])
+PAGE_LINK_SCHEMA = StructType([StructField("has_gate", BooleanType()), StructField("links", ArrayType(LINK_SCHEMA))])
 
 
-def _read_quote_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = []
-        for url, html in zip(pdf["url"], pdf["html"]):
-            has_gate, links = quote_page_links(html)
-            if not links:
-                rows.append((url, has_gate, None, None, None))
-            for origin, pos, href in links:
-                rows.append((url, has_gate, origin, pos, href))
-        yield pd.DataFrame(rows, columns=["url", "has_gate", "origin", "pos", "href"]).astype(
-            {"pos": "Int32", "has_gate": "bool"})
+@F.udf(PAGE_LINK_SCHEMA, useArrow=False)
+def _page_links(html: str) -> tuple[bool, list[tuple[str, int, str]]]:
+    """Pages reach Python a hundred at a time this way, where an Arrow batch holds thousands of whole pages."""
+    return quote_page_links(html)
 
 
 def usable_pages(quote_pages: DataFrame) -> DataFrame:
@@ -41,8 +33,9 @@ def read_quote_pages(quote_pages: DataFrame) -> DataFrame:
     Columns: url, has_gate (the page has an element with the transcript section id),
     origin, pos, href. The HTML is dropped here, before any shuffle.
     """
-    pages = usable_pages(quote_pages).select("url", "html")
-    return pages.mapInPandas(_read_quote_pages, PAGE_LINK_SCHEMA)
+    # Called non-deterministic, so that filters on the links stay above and no page is read twice.
+    pages = usable_pages(quote_pages).select("url", _page_links.asNondeterministic()("html").alias("p"))
+    return pages.select("url", "p.has_gate", F.explode_outer("p.links").alias("l")).select("url", "has_gate", "l.*")
 
 
 def extract_quote_links(quote_pages: DataFrame) -> DataFrame:

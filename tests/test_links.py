@@ -123,3 +123,8 @@ def test_csv_round_trip_keeps_quotes_spaces_and_nulls(spark, scratch):
     assert rows(back) == sorted(data, key=repr)
     header = spark.read.text(f"{scratch}/links").first()[0]
     assert header == "Company Symbol,Transcript Links,Number of Transcripts"
+
+
+def test_quote_pages_are_read_once_and_in_small_batches(spark, sf001):
+    text = plans.extract_quote_links(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert text.count("BatchEvalPython") == 1 and "MapInPandas" not in text and "ArrowEvalPython" not in text

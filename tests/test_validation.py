@@ -68,3 +68,9 @@ def test_spark_validation_matches_python_rules(spark):
         expected = check_answer(t)
         for k, v in expected.items():
             assert got[i][k] == v, (i, k)
+
+
+def test_answers_are_checked_in_small_batches(spark):
+    answers = spark.createDataFrame([(answer(),), (None,)], "response string")
+    text = validate_responses(answers)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in text and "ArrowEvalPython" not in text
