@@ -10,7 +10,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from callcorpus.llm.tokens import default_vocabulary, read_vocabulary, word_tokenizer
+from callcorpus.llm.tokens import TEXT_BYTES, default_vocabulary, read_vocabulary, word_tokenizer
 from callcorpus.llm.words import small_slices
 from callcorpus.session import store
 from callcorpus.sources.tables import read_table
@@ -27,9 +27,9 @@ def token_pieces(documents: DataFrame, vocabulary_path: str, capacity: int, end_
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_tokenizer(vocabulary).encode
-        for part in small_slices(batches):
+        for part in small_slices(batches, limit=TEXT_BYTES):
             rows = []
-            for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(part.column("text").fill_null("").to_pylist())):
+            for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(part.column("text"))):
                 ids += end
                 rows += [(doc_id, at // capacity, at, len(piece) // 4, zlib.crc32(piece))
                          for at in range(0, len(ids) // 4, capacity) for piece in [ids[4 * at:4 * (at + capacity)]]]

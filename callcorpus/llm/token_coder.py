@@ -8,9 +8,11 @@ be read alone.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
-STREAMS = 4096
+STREAMS = 16384  # at most 65536
 U = np.uint64
 TOP, LOW = U(1 << 48), U(1 << 32)
 SCALE_BITS = 31
@@ -32,6 +34,7 @@ class Model:
         self.below = np.arange(alphabet + 1)
         self.guesses = [np.zeros(alphabet, np.int32), np.zeros(SLOTS, np.int32)]  # 4 * id + times right in a row
         self.seen = np.tile([1, 1, 4, 0], 16)  # codes by both runs (16) and share: order 2, order 1, order 0, none
+        self.starts, self.lengths = np.zeros(64, np.int64), np.zeros(64, np.int64)  # of the shares, by the same places
 
     def predict(self, last: np.ndarray, before: np.ndarray) -> None:
         """Look up each stream's two predicted ids and set all shares."""
@@ -40,10 +43,10 @@ class Model:
         self.ids, self.runs = [f >> 2 for f in found], [f & 3 for f in found]
         self.case = 16 * self.runs[1] + 4 * self.runs[0]
         seen, total = self.seen.reshape(16, 4), self.below[-1]
-        second, first = np.maximum(1, ((1 << SCALE_BITS) - total - 2) * seen[:, :2].T // seen.sum(axis=1))
-        rest = ((1 << SCALE_BITS) - second - first) // total  # for each order-0 count
-        self.starts = np.stack([0 * second, second, second + first, rest], axis=1).ravel()
-        self.lengths = np.stack([second, first, rest, rest], axis=1).ravel()
+        starts, lengths = self.starts.reshape(16, 4), self.lengths.reshape(16, 4)
+        np.maximum(1, ((1 << SCALE_BITS) - total - 2) * seen[:, :2] // seen.sum(axis=1, keepdims=True), out=lengths[:, :2])
+        np.cumsum(lengths[:, :2], axis=1, out=starts[:, 1:3])
+        lengths[:, 2] = ((1 << SCALE_BITS) - starts[:, 2]) // total  # for each order-0 count
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and length of each id's code, in units of the whole range / 2**SCALE_BITS."""
@@ -51,8 +54,9 @@ class Model:
         self.share = self.case + np.where(self.hits[1], 0, 2 - self.hits[0])
         start, length = self.starts[self.share], self.lengths[self.share]
         other = np.flatnonzero(~(self.hits[0] | self.hits[1]))
-        start[other] += length[other] * self.below[ids[other]]
-        length[other] *= self.counts[ids[other]]
+        rare, share = ids[other], length[other]
+        start[other] += share * self.below[rare]
+        length[other] = share * self.counts[rare]
         return start.view(U), length.view(U)
 
     def find(self, value: np.ndarray) -> np.ndarray:
@@ -61,21 +65,25 @@ class Model:
         start = self.starts[self.case + 2]
         other = np.flatnonzero(value >= start)
         count = (value[other] - start[other]) // self.lengths[self.case[other] + 2]
-        ids[other] = np.searchsorted(self.below[1:-1], count, side="right")
+        top = (count >> max(0, int(self.below[-1]).bit_length() - 16)).astype(np.uint16)
+        order = np.argsort(top, kind="stable")  # searches are faster when each is near the last one
+        ids[other[order]] = np.searchsorted(self.below[1:-1], count[order], side="right")
         return ids
 
     def learn(self, ids: np.ndarray) -> None:
         """Take in the ids that ``interval`` was last asked for."""
         self.seen += np.bincount(self.share, minlength=64)
+        shifted = 4 * ids.astype(np.int32)
         for guesses, at, run, hit in zip(self.guesses, self.at, self.runs, self.hits):
-            guesses[at] = 4 * ids + np.minimum(run + 1, 3) * hit
+            guesses[at] = shifted + np.minimum(run + 1, 3) * hit
         self.waiting.append(ids)
         if len(self.waiting) == REFRESH:
-            self.counts += 16 * np.bincount(np.concatenate(self.waiting), minlength=len(self.counts))
+            np.add.at(self.counts, np.concatenate(self.waiting), 16)
             self.waiting = []
-            while self.counts.sum() > max(MOST, 2 * len(self.counts)):
-                self.counts = (self.counts + 1) >> 1
             np.cumsum(self.counts, out=self.below[1:])
+            while self.below[-1] > max(MOST, 2 * len(self.counts)):
+                self.counts = (self.counts + 1) >> 1
+                np.cumsum(self.counts, out=self.below[1:])
 
 
 def _layout(n: int) -> tuple[int, int]:
@@ -84,12 +92,22 @@ def _layout(n: int) -> tuple[int, int]:
     return -(-n // steps), steps
 
 
-def _shift(low: np.ndarray, span: np.ndarray) -> np.ndarray:
-    """Streams whose top 16 bits are settled, after cutting spans that lie across a border."""
-    settled = (low ^ (low + span)) < TOP
-    short = ~settled & (span < LOW)
-    span[short] = (~low[short] + U(1)) & (LOW - U(1))
-    return np.flatnonzero(settled | short)
+def _settled(low: np.ndarray, span: np.ndarray) -> Iterator[np.ndarray]:
+    """Streams whose top 16 bits are settled, after cutting spans that lie across a border.
+
+    They are shifted by 16 bits after each turn, until no stream has settled bits.
+    """
+    some, lows, spans = np.arange(len(low)), low, span
+    while len(some):
+        settled = (lows ^ (lows + spans)) < TOP
+        short = np.flatnonzero(~settled & (spans < LOW))
+        span[some[short]] = (~lows[short] + U(1)) & (LOW - U(1))
+        settled[short] = True
+        some = some[np.flatnonzero(settled)]
+        if len(some):
+            yield some
+            lows, spans = low[some] << U(16), span[some] << U(16)
+            low[some], span[some] = lows, spans
 
 
 def encode(ids: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,15 +126,13 @@ def encode(ids: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndarray]:
         part = span[:n] >> U(SCALE_BITS)
         low[:n] += part * start
         span[:n] = part * length
-        while len(some := _shift(low[:n], span[:n])):
-            owners.append(some)
+        for some in _settled(low[:n], span[:n]):
+            owners.append(some.astype(np.uint16))
             words.append((low[some] >> U(48)).astype(np.uint16))
-            low[some] <<= U(16)
-            span[some] <<= U(16)
         model.learn(now)
         before[:n], last[:n] = last[:n], now
     for shift in (48, 32, 16, 0):
-        owners.append(np.arange(streams))
+        owners.append(np.arange(streams, dtype=np.uint16))
         words.append((low >> U(shift)).astype(np.uint16))
     owner = np.concatenate(owners)
     return np.concatenate(words)[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=streams).astype(np.uint32)
@@ -124,14 +140,15 @@ def encode(ids: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndarray]:
 
 def decode(words: np.ndarray, sizes: np.ndarray, n_ids: int, alphabet: int) -> np.ndarray:
     """The ids that ``encode`` was given."""
-    out = np.zeros(n_ids, np.uint32)
     if not n_ids:
-        return out
-    streams, steps = _layout(n_ids)
+        return np.zeros(0, np.uint32)
+    streams = len(sizes)
+    steps = -(-n_ids // streams)
+    out = np.zeros((steps, streams), np.uint32)
     model, low, span = Model(alphabet), np.zeros(streams, U), np.full(streams, ~U(0))
     last, before = np.zeros(streams, np.int64), np.zeros(streams, np.int64)
     at = np.r_[0, np.cumsum(sizes[:-1], dtype=np.int64)]
-    words, code = np.r_[words, np.zeros(4, np.uint16)].astype(U), np.zeros(streams, U)
+    words, code = np.r_[words, np.zeros(4, np.uint16)], np.zeros(streams, U)
     for _ in range(4):
         code = code << U(16) | words[at]
         at += 1
@@ -143,12 +160,11 @@ def decode(words: np.ndarray, sizes: np.ndarray, n_ids: int, alphabet: int) -> n
         start, length = model.interval(now)
         low[:n] += part * start
         span[:n] = part * length
-        while len(some := _shift(low[:n], span[:n])):
-            code[some] = code[some] << U(16) | words[np.minimum(at[some], len(words) - 1)]
-            at[some] += 1
-            low[some] <<= U(16)
-            span[some] <<= U(16)
+        for some in _settled(low[:n], span[:n]):
+            place = at[some]
+            code[some] = code[some] << U(16) | words[np.minimum(place, len(words) - 1)]
+            at[some] = place + 1
         model.learn(now)
         before[:n], last[:n] = last[:n], now
-        out[step::steps] = now
-    return out
+        out[step, :n] = now
+    return out.T.ravel()[:n_ids]

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from callcorpus.llm import token_coder
-from callcorpus.llm.tokens import default_vocabulary, read_vocabulary, word_tokenizer
+from callcorpus.llm.tokens import TEXT_BYTES, default_vocabulary, read_vocabulary, word_tokenizer
 from callcorpus.llm.words import small_slices
 from callcorpus.session import new_run_dir, store
 from callcorpus.sources.files import opened_file, qualified, written_file
@@ -27,7 +27,7 @@ from callcorpus.sources.tables import read_table
 
 MARK = b"TOKBLK01"
 HEADER = struct.Struct("<8s6QII")  # mark, documents, ids, streams, words, alphabet, spare, two checksums
-BLOCK_IDS = 1_000_000
+BLOCK_IDS = 4_000_000
 
 
 def write_block(out: BinaryIO, doc_ids: list[int], texts_ids: list[bytes]) -> None:
@@ -67,8 +67,8 @@ def write_token_files(documents: DataFrame, vocabulary_path: str, folder: str, e
         path = f"{folder}/part-{part:06d}.tokens"
         doc_ids, ids, waiting = [], [], 0
         with written_file(path) as out:
-            for docs in small_slices(batches):
-                encoded = word_tokenizer(vocabulary).encode(docs.column("text").fill_null("").to_pylist())
+            for docs in small_slices(batches, limit=TEXT_BYTES):
+                encoded = word_tokenizer(vocabulary).encode(docs.column("text"))
                 for doc_id, text in zip(docs.column("doc_id").to_pylist(), encoded):
                     doc_ids.append(doc_id)
                     ids.append(text + end)

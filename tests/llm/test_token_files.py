@@ -2,6 +2,7 @@ import io
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -19,6 +20,15 @@ def test_coder_round_trip():
     assert 2 * len(words) < 2 * n
 
 
+def test_blocks_of_other_widths_are_read(monkeypatch):
+    ids = np.random.default_rng(1).integers(0, 90, 30_001).astype(np.uint32)
+    for streams in (1, 7, 100, 4096):
+        monkeypatch.setattr(token_coder, "STREAMS", streams)
+        written = token_coder.encode(ids, 90)
+        monkeypatch.undo()
+        assert (token_coder.decode(*written, len(ids), 90) == ids).all()
+
+
 def test_damage_is_noticed():
     out = io.BytesIO()
     write_block(out, [1, 2], [np.arange(50, dtype="<u4").tobytes(), b""])
@@ -54,3 +64,23 @@ def test_words_encode_as_whole_texts_do(name):
     expected = [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
     assert tokenizer.encode(texts) == expected
     assert tokenizer.encode(texts) == expected  # now from memory
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_random_texts_encode_as_the_library_does(name):
+    rng, path = np.random.default_rng(3), default_vocabulary(name)
+    parts = ["a", "the", "É", "ß", "×", "σ", "Σ", "é", "\u0301", "日", "7", "½", "'", "'s", "'LL", ",", ".", "|", "<", "_", "€", " ", " ", " ", "\n", "\n",
+             "\t", "\r\n", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "“", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = ["".join(rng.choice(parts, n)) for n in rng.integers(0, 25, 4000)]
+    plain = Tokenizer.from_file(path)
+    expected = [np.array(e.ids, "<u4").tobytes() for e in plain.encode_batch(texts, add_special_tokens=False)]
+    assert WordTokenizer(read_vocabulary(path)).encode(pa.array([*texts, None])) == [*expected, b""]
+
+
+def test_letters_go_straight_to_the_merge_model():
+    tokenizer = WordTokenizer(read_vocabulary(default_vocabulary("byte_bpe_50k.json")))
+    asked, encode = [], tokenizer._ids
+    tokenizer._ids = lambda text: asked.append(text) or encode(text)
+    tokenizer.encode(["Some words, some\nmore: déjà vu."])
+    assert not any(c.isalpha() for text in asked for c in text)
+    assert {" words", ",", "\n", "more", " déjà"} <= tokenizer.known.keys()
