@@ -14,6 +14,7 @@ from callcorpus.operators.sizing import broadcast_if_small
 
 OUTCOMES = ("ok", "error", "exhausted")
 LOG_COLUMNS = ["request_id", "account", "model", "ts", "ingested_at", "outcome", "prompt_chars", "latency_ms"]
+BODY_COLUMNS = [c for c in LOG_COLUMNS if c not in ("request_id", "ingested_at")]
 CATALOG_FIELDS = ["name", "requests_per_minute", "requests_per_day", "ranking", "top_k"]
 
 
@@ -38,6 +39,17 @@ def _catalog(catalog: DataFrame) -> DataFrame:
                                              "requests_per_day", "ranking", "entry_no"))
 
 
+def _checked_rows(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The raw rows with ``invalid_reason``, which is null when the row by itself is valid."""
+    names = _catalog(catalog).select(F.col("model").alias("_m"))
+    reason = (F.when(F.col("request_id").isNull() | F.col("account").isNull() | F.col("model").isNull()
+                     | F.col("ts").isNull() | F.col("ingested_at").isNull() | F.col("outcome").isNull(),
+                     F.lit("missing_field"))
+              .when(~F.col("outcome").isin(*OUTCOMES), F.lit("unknown_outcome"))
+              .when(F.col("_m").isNull(), F.lit("unknown_model")))
+    return log.join(names, F.col("model") == F.col("_m"), "left").withColumn("invalid_reason", reason).drop("_m")
+
+
 def judge_request_log(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every raw row with ``reason`` (null when usable) and ``copy_no`` (1 for the earliest
     ingested copy of its request_id, 2 for the others).
@@ -51,20 +63,12 @@ def judge_request_log(log: DataFrame, catalog: DataFrame) -> DataFrame:
     aggregate row, and AQE splits the skewed side of the join. Rows are numbered at the
     scan, so copies ingested at the same instant are told apart the same way on a rerun.
     """
-    names = _catalog(catalog).select(F.col("model").alias("_m"))
-    rows = (log.select(*LOG_COLUMNS).withColumn("_row", F.monotonically_increasing_id())
-            .join(names, F.col("model") == F.col("_m"), "left"))
-    reason = (F.when(F.col("request_id").isNull() | F.col("account").isNull() | F.col("model").isNull()
-                     | F.col("ts").isNull() | F.col("ingested_at").isNull() | F.col("outcome").isNull(),
-                     F.lit("missing_field"))
-              .when(~F.col("outcome").isin(*OUTCOMES), F.lit("unknown_outcome"))
-              .when(F.col("_m").isNull(), F.lit("unknown_model")))
-    rows = rows.withColumn("invalid_reason", reason).drop("_m")
+    rows = _checked_rows(log.select(*LOG_COLUMNS).withColumn("_row", F.monotonically_increasing_id()), catalog)
     # Rows without a request_id cannot be grouped; they are invalid on their own.
     no_id = rows.where(F.col("request_id").isNull()).select(
         *LOG_COLUMNS, F.col("invalid_reason").alias("reason"), F.lit(1).alias("copy_no"))
     with_id = rows.where(F.col("request_id").isNotNull())
-    body = F.struct("account", "model", "ts", "outcome", "prompt_chars", "latency_ms")
+    body = F.struct(*BODY_COLUMNS)
     per_request = with_id.groupBy("request_id").agg(
         F.max(F.col("invalid_reason").isNotNull()).alias("_any_invalid"),
         (F.min(body) != F.max(body)).alias("_conflict"),
@@ -77,6 +81,21 @@ def judge_request_log(log: DataFrame, catalog: DataFrame) -> DataFrame:
     return judged.select(*LOG_COLUMNS, final_reason.alias("reason"), copy_no.alias("copy_no")).unionByName(no_id)
 
 
+def usable_requests(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The earliest ingested copy of each usable request, as ``judge_request_log`` judges them.
+
+    Copies of a usable request differ in ingested_at alone, so one aggregate per request_id gives the
+    whole row and the log's rows are neither shuffled by themselves nor joined.
+    """
+    rows = _checked_rows(log.select(*LOG_COLUMNS), catalog).where(F.col("request_id").isNotNull())
+    body = F.struct(*BODY_COLUMNS)
+    requests = rows.groupBy("request_id").agg(
+        F.max(F.col("invalid_reason").isNotNull()).alias("any_invalid"),
+        F.min(body).alias("body"), F.max(body).alias("other_body"), F.min("ingested_at").alias("ingested_at"))
+    usable = requests.where(~F.col("any_invalid") & (F.col("body") == F.col("other_body")))
+    return usable.select("request_id", "body.*", "ingested_at").select(*LOG_COLUMNS)
+
+
 def split_judged_log(judged: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(clean, quarantine, dropped_repeats) of judged rows."""
     usable = F.col("reason").isNull()
@@ -89,7 +108,8 @@ def split_judged_log(judged: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
 def ingest_request_log(log: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(clean, quarantine, dropped_repeats) of the raw request log; every raw row lands in
     exactly one of them. Clean rows are the earliest-ingested copy of each usable request."""
-    return split_judged_log(judge_request_log(log, catalog))
+    _, quarantine, repeats = split_judged_log(judge_request_log(log, catalog))
+    return usable_requests(log, catalog), quarantine, repeats
 
 
 def _with_limits(clean: DataFrame, catalog: DataFrame) -> DataFrame:

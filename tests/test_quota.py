@@ -112,6 +112,27 @@ def test_ingest_keeps_first_copy_and_quarantines_conflicts(spark):
     assert clean.count() + quarantine.count() + repeats.count() == len(data)
 
 
+def test_clean_rows_are_those_judged_usable_and_need_one_shuffle(spark):
+    # Requests made up for the test: copies that agree, tie, differ only by a null or have an invalid copy, and one with many copies.
+    later = T0 + timedelta(minutes=1)
+    data = [(1, "a", "m1", T0, later, "ok", None, 1), (1, "a", "m1", T0, T0, "ok", None, 1),
+            (2, "a", "m1", T0, T0, "ok", 1, None), (2, "a", "m1", T0, T0, "ok", 1, None),
+            (3, "a", "m1", T0, T0, "ok", 1, None), (3, "a", "m1", T0, later, "ok", 1, 1),
+            (4, "a", "m1", T0, T0, "ok", 1, 1), (4, "a", "m1", T0, None, "ok", 1, 1),
+            (5, None, "m1", T0, T0, "ok", 1, 1), (None, "a", "m1", T0, T0, "ok", 1, 1),
+            (6, "", "m2", T0, T0, "", 1, 1), (7, "", "m2", T0, T0, "error", 0, 0)]
+    data += [(8, "b", "m3", T0, T0 + timedelta(seconds=i), "exhausted", 1, None) for i in range(300, 0, -1)]
+    raw = spark.createDataFrame(data, LOG_DDL).repartition(5)
+    clean, _, _ = qt.ingest_request_log(raw, catalog(spark))
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(request_id") == 1 and "SortMergeJoin" not in plan
+    judged, _, _ = qt.split_judged_log(qt.judge_request_log(raw, catalog(spark)))
+    assert clean.columns == judged.columns
+    assert rows(clean) == rows(judged)
+    assert [(r.request_id, r.ingested_at) for r in clean.orderBy("request_id").collect()] == [
+        (1, T0), (2, T0), (7, T0), (8, T0 + timedelta(seconds=1))]
+
+
 def test_sessions_split_on_silence_across_buckets(spark):
     # Gaps of 29 and 30 minutes, crossing hour buckets, and a second account.
     clean = log(spark, [("a", "m1", 0, "ok"), ("a", "m2", 29 * 60, "error"), ("a", "m1", 59 * 60, "ok"),
