quota_headroom: keep only the columns of the clean log that the replay uses

Symptom: headroom shuffled and stored request details that nothing after the cleaning reads.
Evidence: the clean log is checkpointed once, and a checkpoint computes all its columns: the shuffle that cleans the log wrote 168 MB with the arrival time of each request, which is in no later step.
Fix: the jobs that read the clean log several times select request, account, model, time and outcome before the checkpoint.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1272 -> 1114 s, shuffle 4.31 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 0.57 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 5348 -> 4057 s, shuffle 26.16 -> 13.53 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 3.44 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 705 -> 638 MB; with hot keys, at 1 GB of input CPU 1486 -> 1184 s, shuffle 4.25 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.58 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -15,6 +15,8 @@ from callcorpus.operators.sizing import broadcast_if_small
 OUTCOMES = ("ok", "error", "exhausted")
 LOG_COLUMNS = ["request_id", "account", "model", "ts", "ingested_at", "outcome", "prompt_chars", "latency_ms"]
 BODY_COLUMNS = [c for c in LOG_COLUMNS if c not in ("request_id", "ingested_at")]
+#: What usage, headroom and the choice of a model need to know of a request.
+REPLAY_COLUMNS = ["request_id", "account", "model", "ts", "outcome"]
 CATALOG_FIELDS = ["name", "requests_per_minute", "requests_per_day", "ranking", "top_k"]
 
 

@@ -19,10 +19,11 @@ from callcorpus.sources.tables import Tables
 def _clean(spark: SparkSession, data_dir: str, reused: bool = False) -> tuple[DataFrame, DataFrame]:
     """The clean log and the catalog. ``reused``: the job reads the clean log several times
     (the time of the last request, the replay, the account list), so it is checkpointed once
-    instead of being judged again from the raw log each time."""
+    instead of being judged again from the raw log each time. A checkpoint computes every column,
+    so only those that these jobs use are left in it."""
     t = Tables(spark, data_dir)
     clean, _, _ = qt.ingest_request_log(t.request_log, t.model_catalog)
-    return (materialize(clean) if reused else clean), t.model_catalog
+    return (materialize(clean.select(*qt.REPLAY_COLUMNS)) if reused else clean), t.model_catalog
 
 
 def latest_request_time(clean: DataFrame) -> datetime | None:

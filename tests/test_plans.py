@@ -4,7 +4,7 @@ column pruning reach the Parquet scan, and keys are skipped before any Python st
 from callcorpus.operators import links as lk
 from callcorpus.operators import quota as qt
 from callcorpus.operators import scoring as sc
-from callcorpus.plans import corpus, links
+from callcorpus.plans import corpus, links, quota
 
 
 def plan(df):
@@ -39,3 +39,10 @@ def test_catalog_join_is_broadcast_after_size_check(spark, sf001):
     catalog = spark.read.parquet(f"{sf001}/model_catalog.parquet")
     clean, _, _ = qt.ingest_request_log(log, catalog)
     assert "BroadcastHashJoin" in plan(clean) or "BroadcastExchange" in plan(clean)
+
+
+def test_kept_clean_log_has_only_what_model_choice_uses(spark, sf001):
+    for job in (quota.quota_headroom, quota.rank_models, quota.fallback_model, quota.select_scoring_model):
+        text = plan(job(spark, sf001))
+        kept = [line for line in text.splitlines() if "Scan ExistingRDD" in line and "request_id#" in line]
+        assert kept and not any(c in line for line in kept for c in ("ingested_at", "prompt_chars", "latency_ms"))

@@ -97,6 +97,18 @@ def test_headroom_expires_and_ranks(spark):
     assert fb == {"a": ("m2", "m3"), "b": ("m3", "m1")}
 
 
+def test_headroom_and_choice_over_a_raw_log_with_odd_rows(spark, scratch):
+    # Requests made up for the test: a repeated one, one without size or latency, and accounts with invalid rows only or none.
+    from callcorpus.plans import quota as plans
+    data = [(1, "a", "m1", T0, T0, "exhausted", 1, None), (1, "a", "m1", T0, T0, "exhausted", 1, None),
+            (2, "a", "m2", T0, T0, "ok", None, None), (3, "b", "gone", T0, T0, "ok", 1, 1), (4, None, "m1", T0, T0, "ok", 1, 1)]
+    spark.createDataFrame(data, LOG_DDL).write.parquet(f"{scratch}/request_log.parquet")
+    catalog(spark).write.parquet(f"{scratch}/model_catalog.parquet")
+    assert rows(plans.quota_headroom(spark, scratch)) == [
+        ("a", "m1", 0, 0, 0, False), ("a", "m2", 1, 24, 1, True), ("a", "m3", 2, 25, 2, True)]
+    assert rows(plans.select_scoring_model(spark, scratch)) == [("a", "m3"), ("b", "m1")]
+
+
 def test_ingest_keeps_first_copy_and_quarantines_conflicts(spark):
     data = [(1, "a", "m1", T0, T0 + timedelta(minutes=5), "ok", 1, 1),
             (1, "a", "m1", T0, T0 + timedelta(minutes=1), "ok", 1, 1),
