quota_usage: send each request's time through the ordering shuffle once

Symptom: replaying the quota windows shuffled, stored and sent to Python every request's time twice.
Evidence: the shuffle that orders requests for the replay wrote 75 MB, with the time as a timestamp and again as microseconds; Python read only the microseconds.
Fix: the rows are ordered by the microseconds and no longer hold the timestamp. The order and the results are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1142 -> 1017 s, shuffle 3.70 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.57 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 5172 -> 4355 s, shuffle 22.60 -> 13.47 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 3.44 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 705 -> 638 MB; with hot keys, at 1 GB of input CPU 1414 -> 1178 s, shuffle 3.65 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.58 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -123,7 +123,7 @@ USAGE_SCHEMA = ("request_id bigint, account string, model string, ts timestamp,
                 "requests_per_minute int, requests_per_day int")
 
 
-KEY_ORDER = ("account", "model", "ts", "request_id")
+KEY_ORDER = ("account", "model", "us", "request_id")  # us: ts in microseconds
 
 STATE = "state"
 STATE_COLUMNS = ["from_minute_start", "from_minute_used", "from_day_start", "from_day_used"]
@@ -180,7 +180,7 @@ def _replay_partition(batches: Iterator[pd.DataFrame], entries: dict | None = No
             cols["ms"][a:b], cols["mu"][a:b], cols["ds"][a:b], cols["du"][a:b] = ms, mu, ds, du
         if summary:
             continue
-        out = pdf[["request_id", "account", "model", "ts", "outcome", "requests_per_minute", "requests_per_day"]].copy()
+        out = pdf[["request_id", "account", "model", "outcome", "requests_per_minute", "requests_per_day"]].copy()
         out["ts"] = pd.to_datetime(ts, unit="us", utc=True)
         out["minute_start"] = pd.to_datetime(cols["ms"], unit="us", utc=True)
         out["minute_used"] = cols["mu"].astype("int32")
@@ -229,11 +229,11 @@ def quota_usage(clean: DataFrame, catalog: DataFrame, partitions: int | None = N
     """
     from callcorpus.session import materialize
     spark = clean.sparkSession
-    # Python gets times as microseconds, which mean the same in every session time zone.
-    rows = clean.select("request_id", "account", "model", "ts", "outcome", F.unix_micros("ts").alias("us"))
+    # Times travel once, as microseconds, which mean the same to Python in every session time zone.
+    rows = clean.select("request_id", "account", "model", F.unix_micros("ts").alias("us"), "outcome")
     if earlier is not None:
         rows = rows.unionByName(earlier.select(
-            F.lit(None).cast("long").alias("request_id"), "account", "model", "ts", F.lit(STATE).alias("outcome"), F.unix_micros("ts").alias("us"),
+            F.lit(None).cast("long").alias("request_id"), "account", "model", F.unix_micros("ts").alias("us"), F.lit(STATE).alias("outcome"),
             F.unix_micros("minute_start").alias(STATE_COLUMNS[0]), F.col("minute_used").alias(STATE_COLUMNS[1]),
             F.unix_micros("day_start").alias(STATE_COLUMNS[2]), F.col("day_used").alias(STATE_COLUMNS[3])), allowMissingColumns=True)
     rows = _with_limits(rows, catalog)

@@ -217,3 +217,15 @@ def test_busy_key_split_over_many_partitions_matches_row_by_row(spark):
 def test_replay_of_an_empty_log_is_empty(spark):
     clean = log(spark, [("a", "m1", 0, "ok")]).limit(0)
     assert qt.quota_usage(clean, catalog(spark)).count() == 0
+
+
+def test_replay_orders_rows_that_hold_their_time_once(spark):
+    # Requests made up for the test: equal times are told apart by request_id, and one is from before 1970.
+    clean = log(spark, [("a", "m1", 30, "ok"), ("a", "m1", 30, "exhausted"), ("a", "m1", 30, "ok"), ("a", "m1", -2_000_000_000, "ok")])
+    usage = qt.quota_usage(clean, catalog(spark), partitions=3)
+    plan = usage._jdf.queryExecution().executedPlan().toString()
+    kept = next(line for line in plan.splitlines() if "Scan ExistingRDD" in line)
+    assert "us#" in kept and "ts#" not in kept
+    assert [(u.request_id, u.ts, u.minute_used, u.day_used) for u in usage.orderBy("ts", "request_id").collect()] == [
+        (3, T0 - timedelta(seconds=2_000_000_000), 1, 1), (0, T0 + timedelta(seconds=30), 1, 1),
+        (1, T0 + timedelta(seconds=30), 2, 25), (2, T0 + timedelta(seconds=30), 3, 26)]
